@@ -83,3 +83,18 @@ def typed_measures(df):
 def empty_to_null(c: Column | str) -> Column:
     """An empty cell ('') becomes NULL; any other text is kept exactly."""
     return F.nullif(_col(c), F.lit(""))
+
+
+def decimal_sql(column: str, precision: int, scale: int) -> str:
+    """The same conversion as :func:`to_decimal`, written as DuckDB SQL for reference queries."""
+    return (f"TRY_CAST(replace({column}, '{MISSING_MARKER}', '{MISSING_REPLACEMENT}') "
+            f"AS DECIMAL({precision},{scale}))")
+
+
+# Distinct typed lines in DuckDB SQL: the input of the per-report analyses.
+TYPED_LINES_SQL = f"""
+SELECT DISTINCT file_id, product, banco, {decimal_sql('cartera', 10, 2)} AS monto,
+       {decimal_sql('participacion', 10, 4)} AS participacion,
+       {decimal_sql('ranking', 10, 2)} AS ranking, periodo, tipo_entidad
+FROM ranking_lines
+"""

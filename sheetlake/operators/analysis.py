@@ -129,3 +129,81 @@ def approx_balance_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFra
             .select("tipoproducto", "periodo",
                     F.col("_q")[0].cast("decimal(10,2)").alias("p50"),
                     F.col("_q")[1].cast("decimal(10,2)").alias("p90")))
+
+
+# Reference SQL (DuckDB, views named as the delivered tables).
+_FACT_SQL = """
+SELECT DISTINCT banco,
+       TRY_CAST(replace(cartera, '- - -', '0') AS DECIMAL(10,2)) AS monto,
+       TRY_CAST(replace(participacion, '- - -', '0') AS DECIMAL(10,4)) AS participacion,
+       TRY_CAST(replace(ranking, '- - -', '0') AS DECIMAL(10,2)) AS ranking,
+       periodo, product AS tipoproducto
+FROM ranking_lines
+"""
+
+_TYPED_SQL = """
+SELECT DISTINCT file_id, product, banco,
+       TRY_CAST(replace(cartera, '- - -', '0') AS DECIMAL(10,2)) AS monto,
+       TRY_CAST(replace(participacion, '- - -', '0') AS DECIMAL(10,4)) AS participacion,
+       TRY_CAST(replace(ranking, '- - -', '0') AS DECIMAL(10,2)) AS ranking, periodo, tipo_entidad
+FROM ranking_lines
+"""
+
+RECOMPUTED_SHARES_SQL = f"""
+WITH t AS ({_TYPED_SQL}),
+tot AS (SELECT file_id, periodo, sum(monto) AS total FROM t GROUP BY ALL)
+SELECT t.file_id, banco, t.periodo, tipo_entidad, monto, participacion AS reported,
+       CASE WHEN total <> 0 THEN
+         (sign(monto) * sign(total)
+          * ((2 * abs(monto * 100)::HUGEINT * 1000000 + abs(total * 100)::HUGEINT)
+             // (2 * abs(total * 100)::HUGEINT)))::DECIMAL(20,0) / 10000
+       END::DECIMAL(10,4) AS computed
+FROM t JOIN tot ON t.file_id = tot.file_id AND t.periodo IS NOT DISTINCT FROM tot.periodo
+WHERE banco IS NOT NULL AND monto IS NOT NULL
+"""
+
+RECOMPUTED_RANKS_SQL = f"""
+WITH t AS ({_TYPED_SQL})
+SELECT a.file_id, a.banco, a.periodo, a.tipo_entidad, a.monto, a.ranking AS reported,
+       CASE WHEN a.monto > 0 THEN (1 + (SELECT count(*) FROM t b
+         WHERE b.file_id = a.file_id AND b.periodo IS NOT DISTINCT FROM a.periodo
+           AND b.tipo_entidad IS NOT DISTINCT FROM a.tipo_entidad AND b.monto > a.monto))::INTEGER
+       END AS computed
+FROM t a WHERE a.banco IS NOT NULL
+"""
+
+TOP_INSTITUTIONS_SQL = f"""
+WITH best AS (SELECT tipoproducto, periodo, banco, max(monto) AS monto FROM ({_FACT_SQL})
+              WHERE banco IS NOT NULL AND periodo IS NOT NULL AND monto IS NOT NULL GROUP BY ALL)
+SELECT * FROM (SELECT *, (rank() OVER (PARTITION BY tipoproducto, periodo
+                                       ORDER BY monto DESC))::INTEGER AS place FROM best)
+WHERE place <= 10
+"""
+
+CATEGORY_TOTALS_SQL = f"""
+SELECT file_id, periodo, tipo_entidad, count(DISTINCT banco) AS institutions,
+       sum(monto)::DECIMAL(20,2) AS total_monto
+FROM ({_TYPED_SQL}) GROUP BY ALL
+"""
+
+MARKET_CONCENTRATION_SQL = f"""
+SELECT file_id, periodo, count(*) AS institutions,
+       sum(participacion * participacion)::DOUBLE AS hhi
+FROM (SELECT DISTINCT file_id, periodo, banco, participacion FROM ({_TYPED_SQL})
+      WHERE banco IS NOT NULL AND participacion IS NOT NULL)
+GROUP BY ALL
+"""
+
+LOAN_DEPOSIT_RATIO_SQL = f"""
+SELECT banco, periodo, loans, deposits, loans::DOUBLE / deposits::DOUBLE AS ratio FROM (
+  SELECT banco, periodo,
+         max(monto) FILTER (WHERE tipoproducto = 'colocaciones') AS loans,
+         max(monto) FILTER (WHERE tipoproducto = 'depositos') AS deposits
+  FROM ({_FACT_SQL}) WHERE banco IS NOT NULL AND periodo IS NOT NULL GROUP BY ALL)
+WHERE loans IS NOT NULL AND deposits > 0
+"""
+
+SINGLE_PRODUCT_INSTITUTIONS_SQL = f"""
+SELECT banco, min(tipoproducto) AS tipoproducto FROM ({_FACT_SQL})
+WHERE banco IS NOT NULL GROUP BY banco HAVING count(DISTINCT tipoproducto) = 1
+"""

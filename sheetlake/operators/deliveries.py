@@ -94,3 +94,39 @@ def arrival_counts(firsts: DataFrame) -> DataFrame:
     """Files per product and UTC day of first arrival."""
     return (firsts.groupBy("product", utc_day(F.col("first_arrival")).alias("day"))
             .agg(F.count(F.lit(1)).alias("files")))
+
+
+# Reference SQL (DuckDB, views named as the delivered tables; instants compared in UTC).
+_FIRSTS_SQL = """
+SELECT file_id, min(arrived_at) AS first_arrival, max(product) AS product,
+       max(format) AS format, max(path) AS path, max(report_month) AS report_month
+FROM report_files GROUP BY file_id
+"""
+
+_LAG_DAYS_SQL = ("(epoch_us(first_arrival) - epoch_us((report_month + INTERVAL 1 MONTH)::DATE::TIMESTAMP))"
+                 "::DOUBLE / 86400000000")
+
+REDELIVERED_FILES_SQL = """
+SELECT file_id, count(*) AS notices, count(DISTINCT arrived_at) AS arrivals,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM report_files GROUP BY file_id HAVING count(*) >= 2
+"""
+
+LATE_FILES_SQL = f"""
+SELECT file_id, path, report_month, first_arrival, floor({_LAG_DAYS_SQL})::INTEGER AS lag_days
+FROM ({_FIRSTS_SQL}) WHERE floor({_LAG_DAYS_SQL}) > 45
+"""
+
+MISSING_REPORTS_SQL = """
+WITH pairs AS (SELECT DISTINCT market, product FROM report_files WHERE market IS NOT NULL),
+months AS (SELECT unnest(generate_series(DATE '2019-01-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE
+           AS report_month)
+SELECT p.market, p.product, m.report_month FROM pairs p, months m
+WHERE NOT EXISTS (SELECT 1 FROM report_files r WHERE r.market = p.market
+                  AND r.product = p.product AND r.report_month = m.report_month)
+"""
+
+STREAM_ARRIVAL_COUNTS_SQL = f"""
+SELECT product, (first_arrival AT TIME ZONE 'UTC')::DATE AS day, count(*) AS files
+FROM ({_FIRSTS_SQL}) GROUP BY ALL
+"""

@@ -270,3 +270,136 @@ def first_last_periods(annotated: DataFrame) -> DataFrame:
         F.element_at(F.col("titles"), F.col("section_no")).alias("tipo_entidad"),
         cell(3 * first - 1).alias("first_cartera"), cell(3 * first + 1).alias("first_ranking"),
         cell(3 * last - 1).alias("last_cartera"), cell(3 * last + 1).alias("last_ranking"))
+
+
+# Reference SQL (DuckDB; lists are 1-based, so 0-based cell i is cells[i + 1]).
+_REPORT_SHEET_CTES = """
+notices AS (
+  SELECT file_id, max(product) AS product, max(sheet_name) AS report_sheet,
+         max(layout) AS layout
+  FROM report_files WHERE format = 'xls' GROUP BY file_id),
+info AS (
+  SELECT layout, max(skip_rows) AS skip_rows, max(header_row) AS header_row,
+         max(title_row) AS last_title_row
+  FROM report_layouts GROUP BY layout),
+sheet AS (
+  SELECT s.file_id, s.row_no, s.cells, n.product, n.layout
+  FROM sheet_rows s JOIN notices n ON s.file_id = n.file_id AND s.sheet_name = n.report_sheet),
+body AS (
+  SELECT sh.*, l.section_no FROM sheet sh
+  JOIN report_layouts l ON l.layout = sh.layout
+   AND sh.row_no BETWEEN l.title_row + 1 AND l.title_row + l.body_rows),
+hdr AS (
+  SELECT sh.file_id, sh.cells FROM sheet sh JOIN info i USING (layout)
+  WHERE sh.row_no = i.header_row),
+ttl AS (
+  SELECT sh.file_id, l.section_no, nullif(sh.cells[2], '') AS tipo_entidad FROM sheet sh
+  JOIN report_layouts l ON l.layout = sh.layout AND sh.row_no = l.title_row),
+readable AS (
+  SELECT sh.file_id FROM sheet sh JOIN info i USING (layout)
+  GROUP BY sh.file_id, i.last_title_row
+  HAVING max(len(sh.cells)) >= 14 AND bool_or(sh.row_no = i.last_title_row)),
+k AS (SELECT unnest([1, 2, 3, 4]) AS k)
+"""
+
+WORKBOOK_SCAN_SQL = f"WITH {_REPORT_SHEET_CTES} SELECT file_id, row_no, cells FROM sheet"
+
+SKIP_PREAMBLE_SQL = f"""WITH {_REPORT_SHEET_CTES}
+SELECT sh.file_id, sh.row_no - i.skip_rows AS grid_row, sh.cells
+FROM sheet sh JOIN info i USING (layout) WHERE sh.row_no >= i.skip_rows"""
+
+SLICE_SECTIONS_SQL = f"WITH {_REPORT_SHEET_CTES} SELECT file_id, row_no, section_no, cells FROM body"
+
+ATTACH_PERIOD_SQL = f"""WITH {_REPORT_SHEET_CTES}
+SELECT h.file_id, k.k AS period_no, nullif(h.cells[3 * k.k], '') AS periodo
+FROM hdr h CROSS JOIN k"""
+
+ATTACH_SECTION_TITLE_SQL = f"WITH {_REPORT_SHEET_CTES} SELECT file_id, section_no, tipo_entidad FROM ttl"
+
+UNPIVOT_PERIODS_SQL = f"""WITH {_REPORT_SHEET_CTES}
+SELECT b.file_id, b.row_no, k.k AS period_no, nullif(b.cells[2], '') AS banco,
+       nullif(b.cells[3 * k.k], '') AS cartera, nullif(b.cells[3 * k.k + 1], '') AS participacion,
+       nullif(b.cells[3 * k.k + 2], '') AS ranking
+FROM body b CROSS JOIN k"""
+
+EXTRACT_SECTIONS_SQL = f"""WITH {_REPORT_SHEET_CTES}
+SELECT b.file_id, nullif(b.cells[2], '') AS banco,
+       nullif(b.cells[3 * k.k], '') AS cartera, nullif(b.cells[3 * k.k + 1], '') AS participacion,
+       nullif(b.cells[3 * k.k + 2], '') AS ranking, nullif(h.cells[3 * k.k], '') AS periodo,
+       t.tipo_entidad, b.row_no, k.k AS period_no, b.section_no, b.product
+FROM body b CROSS JOIN k
+LEFT JOIN hdr h ON h.file_id = b.file_id
+LEFT JOIN ttl t ON t.file_id = b.file_id AND t.section_no = b.section_no
+WHERE b.file_id IN (SELECT file_id FROM readable)"""
+
+EXTRACT_DEPOSITS_SQL = f"""SELECT file_id, banco, cartera, participacion, ranking, periodo,
+       tipo_entidad, row_no, period_no FROM ({EXTRACT_SECTIONS_SQL}) WHERE product = 'depositos'"""
+
+EXTRACT_LOANS_SQL = f"""SELECT file_id, banco, cartera, participacion, ranking, periodo,
+       tipo_entidad, row_no, period_no FROM ({EXTRACT_SECTIONS_SQL}) WHERE product = 'colocaciones'"""
+
+REPORT_ORDER_SQL = f"""SELECT file_id,
+       (row_number() OVER (PARTITION BY file_id ORDER BY section_no, period_no, row_no) - 1)::INTEGER
+         AS ordinal, row_no, period_no
+FROM ({EXTRACT_SECTIONS_SQL})"""
+
+SHEET_SHAPE_CHECK_SQL = f"""WITH {_REPORT_SHEET_CTES},
+present AS (SELECT DISTINCT file_id, sheet_name FROM sheet_rows),
+shape AS (
+  SELECT sh.file_id, max(len(sh.cells)) AS width,
+         coalesce(bool_or(sh.row_no = i.last_title_row), false) AS has_last
+  FROM sheet sh LEFT JOIN info i USING (layout) GROUP BY sh.file_id)
+SELECT n.file_id, 'missing_sheet' AS problem FROM notices n
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.file_id = n.file_id AND p.sheet_name = n.report_sheet)
+UNION ALL SELECT file_id, 'too_narrow' FROM shape WHERE width < 14
+UNION ALL SELECT file_id, 'too_short' FROM shape WHERE NOT has_last"""
+
+LAYOUT_CHECK_SQL = """
+WITH s AS (SELECT DISTINCT layout, section_no, header_row, title_row,
+                  title_row + greatest(body_rows, 0) AS last_row FROM report_layouts)
+SELECT a.layout, a.section_no, 'overlap' AS problem FROM s a
+WHERE EXISTS (SELECT 1 FROM s b WHERE b.layout = a.layout AND b.section_no <> a.section_no
+              AND b.title_row <= a.last_row AND a.title_row <= b.last_row)
+UNION ALL
+SELECT layout, section_no, 'before_header' FROM s WHERE title_row <= header_row
+"""
+
+WORKBOOK_PROFILE_SQL = """
+WITH notices AS (
+  SELECT file_id, max(sheet_name) AS report_sheet FROM report_files WHERE format = 'xls'
+  GROUP BY file_id),
+per_sheet AS (
+  SELECT file_id, sheet_name, count(*) AS n, max(len(cells)) AS width FROM sheet_rows
+  GROUP BY ALL)
+SELECT n.file_id, count(p.sheet_name) AS sheets,
+       coalesce(bool_or(p.sheet_name = n.report_sheet), false) AS has_report_sheet,
+       coalesce(sum(p.n) FILTER (WHERE p.sheet_name = n.report_sheet), 0)::BIGINT AS report_rows,
+       max(p.width) FILTER (WHERE p.sheet_name = n.report_sheet)::INTEGER AS width
+FROM notices n LEFT JOIN per_sheet p ON p.file_id = n.file_id
+GROUP BY n.file_id
+"""
+
+_FIRST_LAST_SQL = f"""
+SELECT file_id, row_no, any_value(banco) AS banco, any_value(tipo_entidad) AS tipo_entidad,
+       any_value(product) AS product,
+       max(cartera) FILTER (WHERE period_no = 1) AS first_cartera,
+       max(ranking) FILTER (WHERE period_no = 1) AS first_ranking,
+       max(cartera) FILTER (WHERE period_no = 4) AS last_cartera,
+       max(ranking) FILTER (WHERE period_no = 4) AS last_ranking
+FROM ({EXTRACT_SECTIONS_SQL}) GROUP BY file_id, row_no"""
+
+RANK_MOVERS_SQL = f"""
+SELECT file_id, row_no, banco, tipo_entidad, first_rank, last_rank,
+       first_rank - last_rank AS places_gained
+FROM (SELECT *, TRY_CAST(replace(first_ranking, '- - -', '0') AS DECIMAL(10,2)) AS first_rank,
+             TRY_CAST(replace(last_ranking, '- - -', '0') AS DECIMAL(10,2)) AS last_rank
+      FROM ({_FIRST_LAST_SQL}))
+WHERE banco IS NOT NULL AND first_rank > 0 AND last_rank > 0 AND first_rank <> last_rank"""
+
+BALANCE_GROWTH_SQL = f"""
+SELECT file_id, row_no, banco, product, first_monto, last_monto,
+       last_monto::DOUBLE / first_monto::DOUBLE - 1 AS growth
+FROM (SELECT *, TRY_CAST(replace(first_cartera, '- - -', '0') AS DECIMAL(10,2)) AS first_monto,
+             TRY_CAST(replace(last_cartera, '- - -', '0') AS DECIMAL(10,2)) AS last_monto
+      FROM ({_FIRST_LAST_SQL}))
+WHERE banco IS NOT NULL AND first_monto > 0 AND last_monto IS NOT NULL"""
