@@ -62,3 +62,30 @@ def new_fact_rows(candidates: DataFrame, published: DataFrame) -> DataFrame:
     pub = published.select(*[F.col(c).alias(f"_p_{c}") for c in FACT_COLUMNS])
     cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in FACT_COLUMNS]
     return rows.join(pub, cond, "left_anti")
+
+
+# Reference SQL (DuckDB). Instants: the incremental cut and the as-of moment, in UTC.
+_FIRSTS_SQL = "SELECT file_id, min(arrived_at) AS first_arrival FROM report_files GROUP BY file_id"
+
+_MAPPED_SQL = f"""
+SELECT l.file_id, banco,
+       TRY_CAST(replace(cartera, '- - -', '0') AS DECIMAL(10,2)) AS monto,
+       TRY_CAST(replace(participacion, '- - -', '0') AS DECIMAL(10,4)) AS participacion,
+       TRY_CAST(replace(ranking, '- - -', '0') AS DECIMAL(10,2)) AS ranking,
+       periodo, product AS tipoproducto, f.first_arrival
+FROM ranking_lines l JOIN ({_FIRSTS_SQL}) f ON f.file_id = l.file_id
+"""
+
+LATEST_FACT_UPSERT_SQL = f"""
+SELECT banco, monto, participacion, ranking, periodo, tipoproducto, file_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY banco, periodo, tipoproducto
+    ORDER BY first_arrival DESC, file_id DESC, monto DESC NULLS LAST,
+             participacion DESC NULLS LAST, ranking DESC NULLS LAST) AS rn
+  FROM ({_MAPPED_SQL}) WHERE banco IS NOT NULL AND periodo IS NOT NULL)
+WHERE rn = 1
+"""
+
+FACT_AS_OF_SQL = f"""
+SELECT DISTINCT banco, monto, participacion, ranking, periodo, tipoproducto
+FROM ({_MAPPED_SQL}) WHERE first_arrival <= TIMESTAMPTZ '2023-06-30 23:59:59.999999+00'
+"""
