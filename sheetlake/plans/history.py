@@ -20,14 +20,15 @@ INCREMENTAL_CUT = datetime(2024, 1, 1, tzinfo=timezone.utc)
 AS_OF_MOMENT = datetime(2023, 6, 30, 23, 59, 59, 999999, tzinfo=timezone.utc)
 
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, path: str) -> None:
+def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, start: bool = False) -> None:
     """Merge candidate figures into the current-figures table stored at ``path``.
 
-    The merged result is checkpointed to the shared checkpoint folder before the table is
-    replaced, so the write never reads the files it overwrites.
+    With ``start`` the table is (re)started from this batch alone. The merged result is
+    checkpointed to the shared checkpoint folder before the table is replaced, so the
+    write never reads the files it overwrites.
     """
     best = H.latest_figures(batch)
-    if path_exists(spark, path):
+    if not start and path_exists(spark, path):
         merged = H.merge_latest(read_parquet(spark, path), best)
     else:
         merged = best
@@ -38,16 +39,16 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str) -> None:
 def latest_fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current figure per institution, period and product, newest delivery winning.
 
-    Deliveries are merged in arrival order -- files first arriving before the cut, then
-    the rest -- into a table in the functional zone. Merging is idempotent, so a rerun or
-    a redelivered file changes nothing.
+    The table in the functional zone starts from the files first arriving before the cut;
+    the later deliveries are then merged into it. Merging is idempotent, so a rerun or a
+    redelivered file changes nothing.
     """
     lake = Lake.of(spark)
     path = lake.path(FUNCTIONAL, "latest_figures")
     firsts = V.first_arrivals(T.report_files(spark, tables_dir))
     candidates = H.noticed_fact_rows(T.ranking_lines(spark, tables_dir), firsts)
     early = F.col("first_arrival") < F.lit(INCREMENTAL_CUT)
-    upsert_latest(spark, candidates.where(early), path)
+    upsert_latest(spark, candidates.where(early), path, start=True)
     upsert_latest(spark, candidates.where(~early), path)
     return read_parquet(spark, path).select(*H.LATEST_COLUMNS)
 
