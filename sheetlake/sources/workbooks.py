@@ -1,0 +1,179 @@
+"""Binary report workbooks from the raw zone, decoded into sheet rows on the executors.
+
+``binaryFile`` lists and reads the workbook files; ``mapInPandas`` decodes each file's
+bytes into one row per sheet row, ``(file_id, sheet_name, row_no, cells)``, the layout the
+grid operators start from. A workbook is one file, so one task decodes it; parallelism
+comes from many files.
+
+Two containers are recognised by their leading bytes:
+
+* legacy binary workbooks (OLE2 compound files, ``.xls``), decoded with the ``xlrd``
+  package when it is installed; text cells are read with a code-page override (``cp1252``
+  by default), as old workbooks often declare the wrong one;
+* Office Open XML workbooks (a zip of XML parts), decoded with the standard library.
+
+Numbers become text the way Python prints floats (``1500.5``, ``3.0``, ``1e-05``); empty
+cells become ``''``.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SHEET_ROWS_SCHEMA = "file_id bigint, sheet_name string, row_no int, cells array<string>"
+DEFAULT_CODE_PAGE = "cp1252"
+
+OLE2_MAGIC = b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1"
+ZIP_MAGIC = b"PK\x03\x04"
+
+_MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def number_text(value: float) -> str:
+    return repr(float(value))
+
+
+def legacy_sheets(content: bytes, code_page: str) -> Iterator[tuple[str, int, list[str]]]:
+    """Rows of every sheet of a legacy binary workbook (needs ``xlrd``)."""
+    try:
+        import xlrd
+    except ImportError as exc:
+        raise RuntimeError("decoding legacy .xls workbooks needs the xlrd package") from exc
+    book = xlrd.open_workbook(file_contents=content, encoding_override=code_page)
+    for sheet in book.sheets():
+        for r in range(sheet.nrows):
+            cells = []
+            for c in range(sheet.ncols):
+                cell = sheet.cell(r, c)
+                if cell.ctype in (xlrd.XL_CELL_NUMBER, xlrd.XL_CELL_DATE):
+                    cells.append(number_text(cell.value))
+                elif cell.ctype in (xlrd.XL_CELL_EMPTY, xlrd.XL_CELL_BLANK):
+                    cells.append("")
+                else:
+                    cells.append(str(cell.value))
+            yield sheet.name, r, cells
+
+
+def _column_index(ref: str) -> int:
+    n = 0
+    for ch in ref:
+        if ch.isalpha():
+            n = n * 26 + (ord(ch.upper()) - 64)
+        else:
+            break
+    return n - 1
+
+
+def open_xml_sheets(content: bytes) -> Iterator[tuple[str, int, list[str]]]:
+    """Rows of every sheet of an Office Open XML workbook, in workbook order."""
+    ns = {"m": _MAIN_NS}
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in names:
+            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = ["".join(t.text or "" for t in si.iter(f"{{{_MAIN_NS}}}t"))
+                      for si in root.findall("m:si", ns)]
+        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels.findall(f"{{{_PKG_REL_NS}}}Relationship")}
+        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        for sheet in book.find("m:sheets", ns).findall("m:sheet", ns):
+            target = targets[sheet.get(f"{{{_REL_NS}}}id")]
+            part = posixpath.normpath(posixpath.join("xl", target)) if not target.startswith("/") \
+                else target.lstrip("/")
+            data = ElementTree.fromstring(z.read(part)).find("m:sheetData", ns)
+            for row in data.findall("m:row", ns):
+                values: dict[int, str] = {}
+                for c in row.findall("m:c", ns):
+                    kind = c.get("t")
+                    if kind == "inlineStr":
+                        text = "".join(t.text or "" for t in c.iter(f"{{{_MAIN_NS}}}t"))
+                    else:
+                        v = c.find("m:v", ns)
+                        raw = v.text if v is not None and v.text is not None else ""
+                        if kind == "s":
+                            text = shared[int(raw)]
+                        elif kind in ("str", "e"):
+                            text = raw
+                        elif kind == "b":
+                            text = number_text(float(raw)) if raw else ""
+                        else:
+                            text = number_text(float(raw)) if raw else ""
+                    values[_column_index(c.get("r"))] = text
+                width = max(values) + 1 if values else 0
+                yield sheet.get("name"), int(row.get("r")) - 1, [values.get(i, "") for i in range(width)]
+
+
+def workbook_sheets(content: bytes, code_page: str = DEFAULT_CODE_PAGE):
+    """Rows of every sheet of a workbook, whichever container it is."""
+    if content.startswith(ZIP_MAGIC):
+        return open_xml_sheets(content)
+    if content.startswith(OLE2_MAGIC):
+        return legacy_sheets(content, code_page)
+    raise ValueError("not a workbook: unknown container")
+
+
+def decode_workbooks(binaries: DataFrame, code_page: str = DEFAULT_CODE_PAGE) -> DataFrame:
+    """Decode ``(file_id, content)`` rows into sheet rows, one workbook at a time per task."""
+
+    def decode(batches):
+        for batch in batches:
+            out = {"file_id": [], "sheet_name": [], "row_no": [], "cells": []}
+            for file_id, content in zip(batch["file_id"], batch["content"]):
+                try:
+                    rows = list(workbook_sheets(bytes(content), code_page))
+                except Exception as exc:
+                    raise ValueError(f"workbook {file_id} cannot be decoded: {exc}") from exc
+                for sheet_name, row_no, cells in rows:
+                    out["file_id"].append(int(file_id))
+                    out["sheet_name"].append(sheet_name)
+                    out["row_no"].append(row_no)
+                    out["cells"].append(cells)
+            yield pd.DataFrame(out)
+
+    return binaries.select("file_id", "content").mapInPandas(decode, SHEET_ROWS_SCHEMA)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
+def delivery_location() -> F.Column:
+    """Where a delivery lands under the raw root: its own folder, then the notice path.
+
+    Notice paths repeat when a report is delivered again under the same name, so each
+    delivery keeps its file id as the first folder.
+    """
+    return F.concat_ws("/", F.col("file_id").cast("string"), F.col("path"))
+
+
+def raw_workbooks(spark: SparkSession, raw_root: str, notices: DataFrame,
+                  location: F.Column | None = None) -> DataFrame:
+    """``(file_id, content)`` of every noticed workbook found under ``raw_root``.
+
+    ``location`` gives a notice's file path relative to the raw root (by default
+    :func:`delivery_location`); repeated notices of a file collapse first. Workbooks named
+    by a notice but absent from the raw zone give no rows.
+    """
+    root = qualified(spark, raw_root).rstrip("/")
+    files = (spark.read.format("binaryFile")
+             .option("recursiveFileLookup", "true")
+             .load(root)
+             .select(F.expr(f"substring(path, {len(root) + 2})").alias("rel_path"), "content"))
+    loc = location if location is not None else delivery_location()
+    wanted = (notices.where(F.col("format") == "xls")
+              .select("file_id", loc.alias("rel_path")).distinct())
+    return wanted.join(files, "rel_path").select("file_id", "content")

@@ -136,3 +136,13 @@ def test_dominated_pairs_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g string, x int, y int")
     got = {r.g: r.pairs for r in dominated_pair_counts(df, ["g"], "x", "y").collect()}
     assert got == {k: v for k, v in _brute_pairs(rows).items() if v > 0}
+
+
+def test_workbook_containers_are_recognised():
+    from sheetlake.sources import workbooks as W
+    with pytest.raises(ValueError, match="unknown container"):
+        list(W.workbook_sheets(b"plain text"))
+    import importlib.util
+    if importlib.util.find_spec("xlrd") is None:
+        with pytest.raises(RuntimeError, match="xlrd"):
+            list(W.workbook_sheets(W.OLE2_MAGIC + b"\x00" * 512))
