@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlake.functions.measures import empty_to_null
-from sheetlake.operators.sizing import broadcast_if_small
+from sheetlake.operators.sizing import CONFIG_BROADCAST_MAX_ROWS, broadcast_if_small
 
 PERIODS = (1, 2, 3, 4)
 MIN_WIDTH = 14            # cells 0-13 must exist for the four measure triples
@@ -98,9 +98,16 @@ def missing_report_sheets(sheet_rows: DataFrame, report_files: DataFrame) -> Dat
 
 
 def with_layout(report_rows: DataFrame, report_layouts: DataFrame) -> DataFrame:
-    """Attach each row's layout parameters and role; rows of unknown layouts drop out."""
-    info = broadcast_if_small(layout_info(report_layouts))
-    roles = broadcast_if_small(layout_roles(report_layouts))
+    """Attach each row's layout parameters and role; rows of unknown layouts drop out.
+
+    Both layout tables derive from the layout rows, and the roles table has exactly one
+    row per title row plus one per body row, so one size check bounds both.
+    """
+    info, roles = layout_info(report_layouts), layout_roles(report_layouts)
+    role_rows = report_layouts.agg(
+        F.sum(F.greatest(F.col("body_rows"), F.lit(0)) + 1).alias("n")).collect()[0]["n"] or 0
+    if role_rows <= CONFIG_BROADCAST_MAX_ROWS:
+        info, roles = F.broadcast(info), F.broadcast(roles)
     return (report_rows.join(info, "layout")
             .join(roles, ["layout", "row_no"], "left"))
 

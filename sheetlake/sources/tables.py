@@ -20,13 +20,33 @@ LINE_COLUMNS = ("file_id",) + RAW_COLUMNS + ("product",)
 PRODUCTS = ("colocaciones", "depositos")
 
 
+# Declared schemas of the delivered tables. Reading with a declared schema skips the
+# footer-reading job Spark otherwise runs to infer one, which matters over many files.
+SCHEMAS = {
+    "ranking_lines": "file_id bigint, product string, " + RAW_SCHEMA,
+    "sheet_rows": "file_id bigint, sheet_name string, row_no int, cells array<string>",
+    "delimited_texts": "file_id bigint, body string",
+    "report_files": ("file_id bigint, path string, format string, product string, market string, "
+                     "report_month date, sheet_name string, layout string, arrived_at timestamp, "
+                     "size_bytes bigint, checksum string"),
+    "report_layouts": ("layout string, product string, sheet_name string, skip_rows int, "
+                       "header_row int, section_no int, section_title string, title_row int, "
+                       "body_rows int"),
+    "target_columns": ("table_name string, position int, column_name string, data_type string, "
+                       "required boolean, source_folder string, load_order int"),
+}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one delivered table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
