@@ -27,26 +27,35 @@ def dominated_pair_counts(df: DataFrame, group_cols: list[str], x: str, y: str)
 
     Rows with NULL x or y are ignored. Groups without such a pair are omitted. Group
     columns may hold NULLs, which form their own group.
+
+    The rank of y is taken over the group's *distinct* y values and joined back, so no
+    step co-locates all rows of a group; the counting window is keyed by (group, level,
+    block), which spreads a hot group over its blocks.
     """
     keyed = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
              .select(*[F.col(c) for c in group_cols], F.col(x).alias("_x"), F.col(y).alias("_y")))
     by_group = Window.partitionBy(*group_cols)
-    ranked = keyed.withColumn(
-        "_r", (F.dense_rank().over(by_group.orderBy("_y")) - 1).cast("long"))
-    top = F.max("_r").over(by_group)
-    ranked = ranked.withColumn(
-        "_levels", F.when(top > 0, F.floor(F.log2(top)).cast("int") + 1).otherwise(F.lit(1)))
-
-    levels = F.explode(F.sequence(F.lit(0), F.col("_levels") - 1)).alias("_lev")
-    inserts = (ranked.select(*group_cols, "_x", "_r", levels, F.lit(1).alias("_kind"))
-               .withColumn("_blk", F.expr("shiftright(_r, _lev)")))
-    queries = (ranked.select(*group_cols, "_x", "_r", levels, F.lit(0).alias("_kind"))
-               .where(F.expr("(_r & shiftleft(1L, _lev)) != 0"))
-               .withColumn("_blk", F.expr("shiftright(_r, _lev) - 1")))
-    events = inserts.unionByName(queries).drop("_r")
+    values = keyed.select(*group_cols, "_y").distinct()
+    ranks = values.select(
+        *[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_y").alias("_gy"),
+        (F.dense_rank().over(by_group.orderBy("_y")) - 1).cast("long").alias("_r"),
+        (F.count(F.lit(1)).over(by_group) - 1).cast("long").alias("_top"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols] + [F.col("_y") == F.col("_gy")]
+    ranked = keyed.join(ranks, cond).select(
+        *group_cols, "_x", "_r",
+        F.when(F.col("_top") > 0, F.floor(F.log2(F.col("_top"))).cast("int") + 1)
+        .otherwise(F.lit(1)).alias("_levels"))
+    # per level: one insert, and one query when the level's bit of the rank is set
+    levels = ranked.select(*group_cols, "_x", "_r",
+                           F.explode(F.sequence(F.lit(0), F.col("_levels") - 1)).alias("_lev"))
+    exploded = (levels.select(*group_cols, "_x", "_r", "_lev",
+                              F.explode(F.array(F.lit(1), F.lit(0))).alias("_kind"))
+                .where((F.col("_kind") == 1) | (F.expr("_r & shiftleft(1L, _lev)") != 0))
+                .select(*group_cols, "_x", "_lev", "_kind",
+                        (F.expr("shiftright(_r, _lev)") - (1 - F.col("_kind"))).alias("_blk")))
     block = (Window.partitionBy(*group_cols, "_lev", "_blk").orderBy("_x", "_kind")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = (events.withColumn("_below", F.sum("_kind").over(block))
+    counted = (exploded.withColumn("_below", F.sum("_kind").over(block))
                .where(F.col("_kind") == 0))
     return (counted.groupBy(*group_cols)
             .agg(F.sum("_below").cast("bigint").alias("pairs"))
