@@ -410,3 +410,45 @@ FROM (SELECT *, TRY_CAST(replace(first_cartera, '- - -', '0') AS DECIMAL(10,2))
              TRY_CAST(replace(last_cartera, '- - -', '0') AS DECIMAL(10,2)) AS last_monto
       FROM ({_FIRST_LAST_SQL}))
 WHERE banco IS NOT NULL AND first_monto > 0 AND last_monto IS NOT NULL"""
+
+
+def report_completeness(report_rows: DataFrame, report_files: DataFrame,
+                        report_layouts: DataFrame) -> DataFrame:
+    """Per workbook and layout section: expected, present and blank body rows.
+
+    Every noticed workbook with a known layout gets one row per section of that layout,
+    so a missing sheet or a report cut short shows as fewer present rows than expected.
+    A body row is blank when its name and all twelve measure cells are empty.
+    """
+    notices = workbook_notices(report_files).select("file_id", "layout")
+    sections = broadcast_if_small(
+        report_layouts.select("layout", "section_no", F.col("body_rows").alias("expected_rows"))
+        .distinct())
+    expected = notices.join(sections, "layout").select("file_id", "section_no", "expected_rows")
+    annotated = with_layout(report_rows, report_layouts)
+    filled = F.exists(F.slice(F.col("cells"), 2, 13), lambda c: c != F.lit(""))
+    body = (annotated.where(F.col("role") == "body")
+            .groupBy("file_id", "section_no")
+            .agg(F.count(F.lit(1)).alias("present_rows"),
+                 F.count_if(~F.coalesce(filled, F.lit(False))).alias("blank_rows")))
+    titles = section_titles(annotated)
+    return (expected.join(body, ["file_id", "section_no"], "left")
+            .join(titles, ["file_id", "section_no"], "left")
+            .select("file_id", "section_no", "tipo_entidad",
+                    F.col("expected_rows").cast("int").alias("expected_rows"),
+                    F.coalesce("present_rows", F.lit(0)).alias("present_rows"),
+                    F.coalesce("blank_rows", F.lit(0)).alias("blank_rows")))
+
+
+REPORT_COMPLETENESS_SQL = f"""WITH {_REPORT_SHEET_CTES},
+present AS (
+  SELECT file_id, section_no, count(*) AS n,
+         count(*) FILTER (WHERE coalesce(len(list_filter(cells[2:14], lambda c: c <> '')), 0) = 0)
+           AS blanks
+  FROM body GROUP BY ALL)
+SELECT n.file_id, l.section_no, t.tipo_entidad, l.body_rows::INTEGER AS expected_rows,
+       coalesce(p.n, 0) AS present_rows, coalesce(p.blanks, 0) AS blank_rows
+FROM notices n JOIN report_layouts l ON l.layout = n.layout
+LEFT JOIN present p ON p.file_id = n.file_id AND p.section_no = l.section_no
+LEFT JOIN ttl t ON t.file_id = n.file_id AND t.section_no = l.section_no
+"""

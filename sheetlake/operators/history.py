@@ -89,3 +89,41 @@ FACT_AS_OF_SQL = f"""
 SELECT DISTINCT banco, monto, participacion, ranking, periodo, tipoproducto
 FROM ({_MAPPED_SQL}) WHERE first_arrival <= TIMESTAMPTZ '2023-06-30 23:59:59.999999+00'
 """
+
+
+def monthly_balances(candidates: DataFrame, month: F.Column) -> DataFrame:
+    """One balance per institution, product and month, the latest-arriving file winning.
+
+    ``month`` maps a row to the month its period label denotes; rows whose label denotes
+    no month, or without a name, are left out. Ties go to the larger file_id, then the
+    largest balance (NULLs last). An aggregate over an ordering struct, so hot keys are
+    combined map-side.
+    """
+    order = F.struct("first_arrival", "file_id", "monto")
+    return (candidates.withColumn("month", month)
+            .where(F.col("banco").isNotNull() & F.col("month").isNotNull())
+            .groupBy("banco", "tipoproducto", "month").agg(F.max(order).alias("_best"))
+            .select("banco", "tipoproducto", "month", "_best.monto", "_best.file_id"))
+
+INSTITUTION_MONTHLY_BALANCES_SQL = f"""
+WITH m AS (
+  SELECT *, CASE
+    WHEN regexp_matches(periodo, '^[0-9]+(\\.[0-9]+)?$') THEN date_trunc('month', DATE '1899-12-30'
+         + CAST(floor(CAST(periodo AS DOUBLE)) AS INTEGER))::DATE
+    WHEN regexp_matches(lower(trim(periodo)), '^([a-z]+)[- ]([0-9]{{4}})$') THEN make_date(
+      CAST(regexp_extract(lower(trim(periodo)), '^([a-z]+)[- ]([0-9]{{4}})$', 2) AS INTEGER),
+      CASE regexp_extract(lower(trim(periodo)), '^([a-z]+)[- ]([0-9]{{4}})$', 1)
+        WHEN 'ene' THEN 1 WHEN 'enero' THEN 1 WHEN 'feb' THEN 2 WHEN 'febrero' THEN 2
+        WHEN 'mar' THEN 3 WHEN 'marzo' THEN 3 WHEN 'abr' THEN 4 WHEN 'abril' THEN 4
+        WHEN 'may' THEN 5 WHEN 'mayo' THEN 5 WHEN 'jun' THEN 6 WHEN 'junio' THEN 6
+        WHEN 'jul' THEN 7 WHEN 'julio' THEN 7 WHEN 'ago' THEN 8 WHEN 'agosto' THEN 8
+        WHEN 'set' THEN 9 WHEN 'setiembre' THEN 9 WHEN 'oct' THEN 10 WHEN 'octubre' THEN 10
+        WHEN 'nov' THEN 11 WHEN 'noviembre' THEN 11 WHEN 'dic' THEN 12 WHEN 'diciembre' THEN 12
+      END, 1) END AS month
+  FROM ({_MAPPED_SQL}))
+SELECT banco, tipoproducto, month, monto, file_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY banco, tipoproducto, month
+    ORDER BY first_arrival DESC, file_id DESC, monto DESC NULLS LAST) AS rn
+  FROM m WHERE banco IS NOT NULL AND month IS NOT NULL)
+WHERE rn = 1
+"""

@@ -143,3 +143,10 @@ def balance_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
                    & F.col("last_monto").isNotNull())
             .withColumn("growth", F.col("last_monto").cast("double")
                         / F.col("first_monto").cast("double") - F.lit(1.0)))
+
+
+def report_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected, present and blank body rows per workbook section, to flag cut reports."""
+    files = T.report_files(spark, tables_dir)
+    rows = grid.report_sheet_rows(T.sheet_rows(spark, tables_dir), files)
+    return grid.report_completeness(rows, files, T.report_layouts(spark, tables_dir))

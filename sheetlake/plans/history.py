@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetlake.functions.labels import label_month
 from sheetlake.operators import deliveries as V
 from sheetlake.operators import history as H
 from sheetlake.operators import star
@@ -83,3 +84,14 @@ def fact_as_of(spark: SparkSession, tables_dir: str, moment: datetime = AS_OF_MO
     firsts = (V.first_arrivals(T.report_files(spark, tables_dir))
               .where(F.col("first_arrival") <= F.lit(moment)).select("file_id"))
     return star.star_fact(T.ranking_lines(spark, tables_dir).join(firsts, "file_id", "left_semi"))
+
+
+def institution_monthly_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each institution's balance per product and calendar month, across all reports.
+
+    Period labels arrive in several spellings and as date serials; keying by the month
+    a label denotes turns the reports into one monthly time series per institution.
+    """
+    firsts = V.first_arrivals(T.report_files(spark, tables_dir))
+    candidates = H.noticed_fact_rows(T.ranking_lines(spark, tables_dir), firsts)
+    return H.monthly_balances(candidates, label_month(F.col("periodo")))

@@ -55,14 +55,14 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts per zone and product: landing, curated, fact, and the two dimensions.
 
-    Every count is one aggregate over its dataset; the landing and curated counts come
-    from a single pass over the lines, since curating keeps every row.
+    Every count is one aggregate over its dataset. Curating is a row-preserving
+    projection, so the landing and curated counts come from a single pass over the lines,
+    reported under both zones.
     """
     lines = T.ranking_lines(spark, tables_dir)
     per_product = lines.groupBy("product").agg(F.count(F.lit(1)).alias("rows"))
-    landing = per_product.select(F.lit("landing").alias("zone"), "product", "rows")
-    curated = star.curate(lines).groupBy("product").agg(F.count(F.lit(1)).alias("rows")) \
-        .select(F.lit("curated").alias("zone"), "product", "rows")
+    both = per_product.select(F.explode(F.array(F.lit("landing"), F.lit("curated"))).alias("zone"),
+                              "product", "rows")
     fact = (star.star_fact(lines).groupBy(F.col("tipoproducto").alias("product"))
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit("fact").alias("zone"), "product", "rows"))
@@ -70,4 +70,4 @@ def zone_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("banks").alias("zone"), F.lit(None).cast("string").alias("product"), "rows")
     periods = star.star_periods(lines).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("periods").alias("zone"), F.lit(None).cast("string").alias("product"), "rows")
-    return landing.unionByName(curated).unionByName(fact).unionByName(banks).unionByName(periods)
+    return both.unionByName(fact).unionByName(banks).unionByName(periods)
