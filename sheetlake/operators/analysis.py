@@ -47,17 +47,25 @@ def recomputed_ranks(typed: DataFrame) -> DataFrame:
     """Ranks recomputed from balances within report, period and category.
 
     computed = 1 + rows with a strictly larger balance, for positive balances; ties share
-    a rank; NULL for NULL or non-positive balances.
+    a rank; NULL for NULL or non-positive balances. Rows are first counted per distinct
+    positive balance; the ranking window runs over those distinct values only and is
+    joined back, so no task ever holds all rows of a large group.
     """
     rows = typed.distinct()
-    positive = F.coalesce(F.col("monto") > 0, F.lit(False))
-    w = Window.partitionBy("file_id", "periodo", "tipo_entidad", positive.alias("_pos")) \
-        .orderBy(F.col("monto").desc())
-    ranked = rows.withColumn("_rank", F.rank().over(w))
-    return (ranked.where(F.col("banco").isNotNull())
+    group = ["file_id", "periodo", "tipo_entidad"]
+    counts = (rows.where(F.col("monto") > 0)
+              .groupBy(*group, "monto").agg(F.count(F.lit(1)).alias("_n")))
+    w = (Window.partitionBy(*group).orderBy(F.col("monto").desc())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = counts.select(*[F.col(c).alias(f"_k_{c}") for c in group],
+                          F.col("monto").alias("_k_monto"),
+                          (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("computed"))
+    cond = ([F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in group]
+            + [F.col("monto") == F.col("_k_monto")])
+    return (rows.where(F.col("banco").isNotNull())
+            .join(ranks, cond, "left")
             .select("file_id", "banco", "periodo", "tipo_entidad", "monto",
-                    F.col("ranking").alias("reported"),
-                    F.when(positive, F.col("_rank")).cast("int").alias("computed")))
+                    F.col("ranking").alias("reported"), "computed"))
 
 
 def top_institutions(fact: DataFrame, k: int = 10) -> DataFrame:

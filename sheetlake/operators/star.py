@@ -66,8 +66,8 @@ def curate(lines: DataFrame) -> DataFrame:
 def fact_lineage(lines: DataFrame) -> DataFrame:
     """Each distinct fact row with the ascending, distinct ids of the files that carry it.
 
-    Rows are first reduced to distinct (fact row, file) pairs, so the list per fact row is
-    bounded by the number of files, never by the number of repeated lines.
+    One aggregate: file ids are collected as a set with a map-side partial step, so the
+    list per fact row is bounded by the number of files, never by repeated lines.
     """
     mapped = lines.select(
         "banco",
@@ -77,9 +77,9 @@ def fact_lineage(lines: DataFrame) -> DataFrame:
         "periodo",
         F.col("product").alias("tipoproducto"),
         "file_id",
-    ).distinct()
+    )
     return (mapped.groupBy(*FACT_COLUMNS)
-            .agg(F.sort_array(F.collect_list("file_id")).alias("file_ids")))
+            .agg(F.sort_array(F.collect_set("file_id")).alias("file_ids")))
 
 
 def preview(fact: DataFrame, n: int = 10) -> DataFrame:
