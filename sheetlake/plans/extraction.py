@@ -82,14 +82,14 @@ RAW_FILE_COLUMN = "FILE_ID"
 RAW_TEXT_SCHEMA = T.RAW_SCHEMA + ", file_id bigint"
 
 
-def raw_text_frame(records: DataFrame) -> DataFrame:
+def raw_text_frame(records: DataFrame, *keep: str) -> DataFrame:
     """Long records in raw-text field order, headed as delivered report files are.
 
     The workbook's id follows as a seventh field: readers that bind six fields by
     position drop it, and the landing step uses it to keep each record's file.
     """
     return records.select(*[F.col(c).alias(h) for c, h in zip(T.RAW_COLUMNS, REPORT_HEADER)],
-                          F.col("file_id").alias(RAW_FILE_COLUMN))
+                          F.col("file_id").alias(RAW_FILE_COLUMN), *keep)
 
 
 def extract_product(spark: SparkSession, tables_dir: str, product: str,

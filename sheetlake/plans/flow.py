@@ -35,23 +35,23 @@ class FlowStopped(RuntimeError):
     """Raised when a run is asked to stop after a stage."""
 
 
+WORKBOOK_TEXT = "workbooks"
+
+
 def _raw(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
+    """Extract every workbook in one pass; the text lands in one folder per product."""
     sheets = T.sheet_rows(spark, tables_dir)
+    files = T.report_files(spark, tables_dir)
     layouts = T.report_layouts(spark, tables_dir)
-    for product in T.PRODUCTS:
-        files = T.report_files(spark, tables_dir).where(F.col("product") == product)
-        annotated = grid.with_layout(grid.report_sheet_rows(sheets, files), layouts)
-        write_delimited(raw_text_frame(grid.extract_sections(annotated)), lake.path(RAW, product))
-        write_parquet(grid.sheet_problems(sheets, files, layouts),
-                      lake.path(RAW, f"{product}_rejected"))
+    records = grid.extract_sections(grid.with_layout(grid.report_sheet_rows(sheets, files), layouts))
+    write_delimited(raw_text_frame(records, "product"),
+                    lake.path(RAW, WORKBOOK_TEXT), partition_by="product")
+    write_parquet(grid.sheet_problems(sheets, files, layouts), lake.path(RAW, "rejected"))
 
 
 def _landing(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
-    extracted = None
-    for product in T.PRODUCTS:
-        part = (read_delimited(spark, lake.path(RAW, product), RAW_TEXT_SCHEMA)
-                .withColumn("product", F.lit(product)).select(*T.LINE_COLUMNS))
-        extracted = part if extracted is None else extracted.unionByName(part)
+    extracted = read_delimited(spark, lake.path(RAW, WORKBOOK_TEXT),
+                               RAW_TEXT_SCHEMA + ", product string").select(*T.LINE_COLUMNS)
     products = (T.report_files(spark, tables_dir).groupBy("file_id")
                 .agg(F.max("product").alias("product")))
     delivered = (D.delimited_scan(T.delimited_texts(spark, tables_dir))

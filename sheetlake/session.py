@@ -41,15 +41,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: reuse the configured folder, fail if none."""
+    """Make ``DataFrame.checkpoint`` usable.
+
+    Reuses the checkpoint folder the session names; only when none is set, one is made
+    inside the lake root, which is itself a shared folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured or lake_root(spark) + "/checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -57,14 +59,13 @@ def lake_root(spark: SparkSession) -> str:
     """Root folder of the lake zones.
 
     Taken from ``sheetlake.lake.root`` when set, else a ``sheetlake`` folder inside the
-    cluster's shared checkpoint folder.
+    session's shared checkpoint folder, else one inside the catalog's warehouse folder
+    (``spark.sql.warehouse.dir``), which a cluster shares for its managed tables.
     """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a shared folder")
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/") + "/sheetlake"
 
 
