@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sheetlake.functions import measures as M
 from sheetlake.operators import grid
-from sheetlake.plans.lake import RAW, REPORT_HEADER, Lake, write_delimited, write_parquet
+from sheetlake.plans.lake import (RAW, REPORT_HEADER, Lake, read_delimited, write_delimited,
+                                  write_parquet)
 from sheetlake.sources import tables as T
 
 log = logging.getLogger(__name__)
@@ -79,17 +80,20 @@ def workbook_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RAW_FILE_COLUMN = "FILE_ID"
-RAW_TEXT_SCHEMA = T.RAW_SCHEMA + ", file_id bigint"
+RAW_TEXT_SCHEMA = T.RAW_SCHEMA + ", file_id bigint, row_no int, period_no int"
 
 
 def raw_text_frame(records: DataFrame, *keep: str) -> DataFrame:
     """Long records in raw-text field order, headed as delivered report files are.
 
-    The workbook's id follows as a seventh field: readers that bind six fields by
-    position drop it, and the landing step uses it to keep each record's file.
+    The workbook's id, sheet row and period number follow as trailing fields: readers
+    that bind six fields by position drop them, and the landing step uses the id to keep
+    each record's file.
     """
     return records.select(*[F.col(c).alias(h) for c, h in zip(T.RAW_COLUMNS, REPORT_HEADER)],
-                          F.col("file_id").alias(RAW_FILE_COLUMN), *keep)
+                          F.col("file_id").alias(RAW_FILE_COLUMN),
+                          F.col("row_no").alias("ROW_NO"), F.col("period_no").alias("PERIOD_NO"),
+                          *keep)
 
 
 def extract_product(spark: SparkSession, tables_dir: str, product: str,
@@ -97,7 +101,8 @@ def extract_product(spark: SparkSession, tables_dir: str, product: str,
     """Extract one product's workbooks and write them as raw-zone pipe-delimited text.
 
     Unreadable workbooks are written, with their problem, to ``<product>_rejected`` in the
-    raw zone and logged by file. Returns the long records of the readable workbooks.
+    raw zone and logged by file. Returns the long records of the readable workbooks, as
+    read back from the written text.
     """
     lake = lake or Lake.of(spark)
     files = T.report_files(spark, tables_dir).where(F.col("product") == product)
@@ -111,7 +116,8 @@ def extract_product(spark: SparkSession, tables_dir: str, product: str,
     write_parquet(problems, lake.path(RAW, f"{product}_rejected"))
     for row in spark.read.parquet(lake.path(RAW, f"{product}_rejected")).limit(50).collect():
         log.warning("workbook %s rejected: %s", row.file_id, row.problem)
-    return records
+    return (read_delimited(spark, lake.path(RAW, product), RAW_TEXT_SCHEMA)
+            .select("file_id", *T.RAW_COLUMNS, "row_no", "period_no"))
 
 
 def extract_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
