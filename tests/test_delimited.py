@@ -4,6 +4,8 @@ import csv
 import io
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sheetlake.plans import landing
 from sheetlake.plans.lake import read_delimited, write_delimited
@@ -87,3 +89,28 @@ def test_land_records_binds_product(spark, folder):
     expected = [(*r[:7], products.get(r[0])) for t in texts
                 for r in brute_force_records(t.file_id, t.body)]
     assert_same_rows(landed, expected)
+
+
+def _format_field(v):
+    if v is None:
+        return ""
+    if any(ch in v for ch in '|"\r\n'):
+        return '"' + v.replace('"', '""') + '"'
+    return v
+
+FIELD = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab Ñé|"\n\r-.1 ')), min_size=1,
+                                     max_size=8))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(*[FIELD] * 6), min_size=0, max_size=6), st.sampled_from(["\n", "\r\n"]),
+       st.booleans())
+def test_formatted_records_parse_back(spark, records, line_end, final_break):
+    # made-up records for the test, formatted as delivered files are
+    lines = ["BANCO|CARTERA|% DE PARTICIP.|LUGAR RANKING|Periodo|Tipo Entidad"]
+    lines += ["|".join(_format_field(v) for v in rec) for rec in records]
+    body = line_end.join(lines) + (line_end if final_break else "")
+    df = spark.createDataFrame([(1, body)], "file_id bigint, body string")
+    got = [tuple(r)[1:7] for r in D.delimited_scan(df).orderBy("line_no").collect()]
+    expected = [tuple(v if v else None for v in rec) for rec in records]
+    assert got == expected

@@ -12,6 +12,7 @@ from sheetlake.operators import star
 from sheetlake.operators.pairs import dominated_pair_counts
 from sheetlake.sources import tables as T
 from tests.compare import assert_same_rows
+from tests.conftest import dataset_dirs
 
 LINE_SCHEMA = "file_id bigint, " + T.RAW_SCHEMA + ", product string"
 
@@ -146,3 +147,16 @@ def test_workbook_containers_are_recognised():
     if importlib.util.find_spec("xlrd") is None:
         with pytest.raises(RuntimeError, match="xlrd"):
             list(W.workbook_sheets(W.OLE2_MAGIC + b"\x00" * 512))
+
+
+@pytest.mark.parametrize("folder", dataset_dirs())
+def test_extraction_ignores_input_order_and_partitioning(spark, folder):
+    from pyspark.sql import functions as F
+    files, layouts = T.report_files(spark, folder), T.report_layouts(spark, folder)
+    sheets = T.sheet_rows(spark, folder)
+    shuffled = sheets.orderBy(F.rand(7)).repartition(7)
+    plain = grid.report_order(grid.extract_sections(
+        grid.with_layout(grid.report_sheet_rows(sheets, files), layouts)))
+    mixed = grid.report_order(grid.extract_sections(
+        grid.with_layout(grid.report_sheet_rows(shuffled, files.repartition(3)), layouts)))
+    assert_same_rows(mixed, [tuple(r) for r in plain.collect()])
