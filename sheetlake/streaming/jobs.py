@@ -16,12 +16,42 @@ from sheetlake.streaming.notices import (batch_path, latest_version, notice_stre
                                          run_available, table_glob)
 
 
+# Landed lines are staged once in this many folders by a hash of the file id, so a batch
+# of new files reads only the folders that can hold them.
+FILE_BUCKETS = 256
+
+
+def file_bucket(file_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(file_id), F.lit(FILE_BUCKETS)).cast("int")
+
+
+def stage_lines_by_bucket(lines: DataFrame, path: str) -> None:
+    """Write landed lines once, partitioned by file bucket, for per-batch lookups."""
+    (lines.withColumn("file_bucket", file_bucket(F.col("file_id")))
+     .write.mode("overwrite").partitionBy("file_bucket").parquet(path))
+
+
+def lines_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines of the files in ``ids``.
+
+    When ``lines`` carries a ``file_bucket`` partition column (see
+    :func:`stage_lines_by_bucket`), the files' buckets are listed first -- at most
+    ``FILE_BUCKETS`` values -- and the scan is pruned to those folders.
+    """
+    if "file_bucket" not in lines.columns:
+        return lines.join(ids, "file_id", "left_semi")
+    buckets = [r[0] for r in ids.select(file_bucket(F.col("file_id"))).distinct().collect()]
+    return (lines.where(F.col("file_bucket").isin(buckets))
+            .join(ids, "file_id", "left_semi").drop("file_bucket"))
+
+
 def ingest_files(spark: SparkSession, notices_path: str, lines: DataFrame, out_path: str,
                  state_path: str, max_files_per_trigger: int | None = None) -> None:
     """Curate the lines of each newly notified file exactly once, appending per batch.
 
     State: ``<state>/ledger`` lists processed files per batch; ``<state>/checkpoint`` is
     the stream's progress. A notice of a file listed by an earlier batch is ignored.
+    Each batch reads only its new files' lines (see :func:`lines_of`).
     """
     ledger = f"{state_path}/ledger"
     schema = spark.read.parquet(notices_path).schema
@@ -31,7 +61,7 @@ def ingest_files(spark: SparkSession, notices_path: str, lines: DataFrame, out_p
         seen = read_before(spark, ledger, batch_id)
         if seen is not None:
             ids = ids.join(seen.select("file_id"), "file_id", "left_anti")
-        fresh = lines.join(ids, "file_id", "left_semi")
+        fresh = lines_of(lines, ids)
         write_parquet(star.curate(fresh), batch_path(out_path, batch_id))
         write_parquet(ids, batch_path(ledger, batch_id))
 
@@ -68,13 +98,14 @@ def track_latest(spark: SparkSession, notices_path: str, lines: DataFrame, out_p
 
         current = latest_version(spark, out_path, batch_id)
         if current is not None and not moved_ids.isEmpty():
-            moved_keys = (H.noticed_fact_rows(lines.join(moved_ids, "file_id", "left_semi"), firsts)
+            moved_keys = (H.noticed_fact_rows(lines_of(lines, moved_ids), firsts)
                           .select(*H.LATEST_KEY).distinct())
             recomputed = H.latest_figures(
-                H.noticed_fact_rows(lines, firsts).join(moved_keys, list(H.LATEST_KEY), "left_semi"))
+                H.noticed_fact_rows(lines.drop("file_bucket"), firsts)
+                .join(moved_keys, list(H.LATEST_KEY), "left_semi"))
             current = (current.join(moved_keys, list(H.LATEST_KEY), "left_anti")
                        .unionByName(recomputed))
-        batch_rows = H.noticed_fact_rows(lines.join(new_ids, "file_id", "left_semi"), firsts)
+        batch_rows = H.noticed_fact_rows(lines_of(lines, new_ids), firsts)
         merged = (H.merge_latest(current, H.latest_figures(batch_rows)) if current is not None
                   else H.latest_figures(batch_rows))
         write_parquet(merged, batch_path(out_path, batch_id))
@@ -115,8 +146,11 @@ def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the notice log and curate each notified file's lines exactly once."""
     state, run = _run_dirs(spark, "ingest")
-    out = Lake.of(spark, system="stream").path(CURATED, f"ingested/{run}")
-    ingest_files(spark, table_glob(tables_dir, "report_files"), T.ranking_lines(spark, tables_dir),
+    lake = Lake.of(spark, system="stream")
+    staged = lake.scratch(f"lines_by_bucket/{run}")
+    stage_lines_by_bucket(T.ranking_lines(spark, tables_dir), staged)
+    out = lake.path(CURATED, f"ingested/{run}")
+    ingest_files(spark, table_glob(tables_dir, "report_files"), read_parquet(spark, staged),
                  out, state)
     return read_parquet(spark, out).select(*T.LINE_COLUMNS)
 
@@ -124,8 +158,11 @@ def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latest_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the notice log and maintain the current figures table."""
     state, run = _run_dirs(spark, "latest")
-    out = Lake.of(spark, system="stream").path(FUNCTIONAL, f"latest_figures/{run}")
-    track_latest(spark, table_glob(tables_dir, "report_files"), T.ranking_lines(spark, tables_dir),
+    lake = Lake.of(spark, system="stream")
+    staged = lake.scratch(f"lines_by_bucket/{run}")
+    stage_lines_by_bucket(T.ranking_lines(spark, tables_dir), staged)
+    out = lake.path(FUNCTIONAL, f"latest_figures/{run}")
+    track_latest(spark, table_glob(tables_dir, "report_files"), read_parquet(spark, staged),
                  out, state)
     last = spark.read.parquet(out).agg(F.max("batch_id")).collect()[0][0]
     return read_parquet(spark, batch_path(out, last)).select(*H.LATEST_COLUMNS)

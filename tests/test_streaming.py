@@ -50,7 +50,8 @@ def test_stream_ingest_restart_neither_skips_nor_repeats(spark, duck_for):
     feed = base + "/feed"
     notices = T.report_files(spark, folder).withColumn(
         "_chunk", F.ntile(2).over(Window.orderBy("arrived_at", "file_id")))
-    lines = T.ranking_lines(spark, folder)
+    jobs.stage_lines_by_bucket(T.ranking_lines(spark, folder), f"{base}/lines")
+    lines = spark.read.parquet(f"{base}/lines")
     notices.where("_chunk = 1").drop("_chunk").coalesce(1).write.mode("append").parquet(feed)
     jobs.ingest_files(spark, feed, lines, f"{base}/out", f"{base}/state")
     # the same run again with nothing new, then the rest of the log
