@@ -104,7 +104,7 @@ def extract_product(spark: SparkSession, tables_dir: str, product: str,
     raw zone and logged by file. Returns the long records of the readable workbooks, as
     read back from the written text.
     """
-    lake = lake or Lake.of(spark)
+    lake = lake or Lake.of(spark, source=tables_dir)
     files = T.report_files(spark, tables_dir).where(F.col("product") == product)
     sheets = T.sheet_rows(spark, tables_dir)
     layouts = T.report_layouts(spark, tables_dir)

@@ -112,7 +112,7 @@ def run_flow(spark: SparkSession, tables_dir: str, lake: Lake, run_id: str,
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every stage from delivered files to published tables; return the stored fact."""
     import uuid
-    lake = Lake.of(spark, system="refresh")
+    lake = Lake.of(spark, system="refresh", source=tables_dir)
     run_flow(spark, tables_dir, lake, run_id=uuid.uuid4().hex)
     return read_parquet(spark, lake.path(FUNCTIONAL, FACT_FOLDER))
 
@@ -120,7 +120,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rerun_after_stop(spark: SparkSession, tables_dir: str, stop_after: str = "landing") -> DataFrame:
     """Stop a run after ``stop_after``, resume it, and count the functional datasets."""
     import uuid
-    lake = Lake.of(spark, system="restart")
+    lake = Lake.of(spark, system="restart", source=tables_dir)
     run_id = uuid.uuid4().hex
     try:
         run_flow(spark, tables_dir, lake, run_id, stop_after=stop_after)
@@ -155,7 +155,7 @@ def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the declared warehouse tables if absent and list their catalog columns."""
-    lake = Lake.of(spark)
+    lake = Lake.of(spark, source=tables_dir)
     specs = W.table_specs(T.target_columns(spark, tables_dir))
     W.create_tables(spark, specs, lake.root)
     return W.catalog_columns(spark, specs)
@@ -163,7 +163,7 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the star, then publish it unless a required column holds a NULL."""
-    lake = Lake.of(spark, system="publish")
+    lake = Lake.of(spark, system="publish", source=tables_dir)
     sources = _star_sources(spark, tables_dir, lake)
     specs = W.table_specs(T.target_columns(spark, tables_dir))
     return W.publish(spark, specs, sources, lake.root)

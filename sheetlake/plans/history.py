@@ -44,7 +44,7 @@ def latest_fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     the later deliveries are then merged into it. Merging is idempotent, so a rerun or a
     redelivered file changes nothing.
     """
-    lake = Lake.of(spark)
+    lake = Lake.of(spark, source=tables_dir)
     path = lake.path(FUNCTIONAL, "latest_figures")
     firsts = V.first_arrivals(T.report_files(spark, tables_dir))
     candidates = H.noticed_fact_rows(T.ranking_lines(spark, tables_dir), firsts)
@@ -69,7 +69,7 @@ def incremental_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines of files first arriving at or after the cut (or without a notice) and appends
     the rows not yet published. The result equals a full rebuild.
     """
-    lake = Lake.of(spark)
+    lake = Lake.of(spark, source=tables_dir)
     path = lake.path(FUNCTIONAL, "incremental_fact")
     firsts = V.first_arrivals(T.report_files(spark, tables_dir)).select("file_id", "first_arrival")
     lines = T.ranking_lines(spark, tables_dir).join(firsts, "file_id", "left")

@@ -13,6 +13,7 @@ stop leaves the same contents as one clean run.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,29 @@ PERIODS_FOLDER = "periodo"
 REPORT_HEADER = ("BANCO", "CARTERA", "% DE PARTICIP.", "LUGAR RANKING", "Periodo", "Tipo Entidad")
 
 
+def source_key(tables_dir: str) -> str:
+    """A folder name for one delivered-tables folder: its last part and a short digest."""
+    clean = tables_dir.rstrip("/")
+    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+    return f"{clean.rsplit('/', 1)[-1]}-{digest}"
+
+
 @dataclass(frozen=True)
 class Lake:
     root: str
     system: str = "banca"
 
     @classmethod
-    def of(cls, spark: SparkSession, system: str = "banca") -> "Lake":
-        return cls(lake_root(spark), system)
+    def of(cls, spark: SparkSession, system: str = "banca", source: str | None = None) -> "Lake":
+        """The lake of the session; with ``source``, the lake fed by that tables folder.
+
+        Each delivered-tables folder gets its own lake under the root, so jobs over
+        different deliveries never replace each other's datasets.
+        """
+        root = lake_root(spark)
+        if source:
+            root = f"{root}/{source_key(source)}"
+        return cls(root, system)
 
     def path(self, zone: str, name: str) -> str:
         return f"{self.root}/datalake/{zone}/{self.system}/{name}"

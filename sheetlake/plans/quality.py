@@ -20,7 +20,7 @@ def measure_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both outputs come from one pass: the flagged lines are written once and each side is
     read back from that dataset, so the conversion runs a single time.
     """
-    lake = Lake.of(spark)
+    lake = Lake.of(spark, source=tables_dir)
     accepted, quarantined = Q.quarantine_split(T.ranking_lines(spark, tables_dir))
     write_parquet(quarantined, lake.path(CURATED, "quarantine"))
     write_parquet(accepted, lake.path(CURATED, "accepted"))

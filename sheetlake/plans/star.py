@@ -13,7 +13,7 @@ from sheetlake.sources import tables as T
 
 def curate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the missing-value marker and store the curated zone, one folder per product."""
-    lake = Lake.of(spark)
+    lake = Lake.of(spark, source=tables_dir)
     path = lake.path(CURATED, "lines")
     (star.curate(T.ranking_lines(spark, tables_dir))
      .write.mode("overwrite").partitionBy("product").parquet(path))
@@ -24,23 +24,26 @@ def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.typed_records(T.ranking_lines(spark, tables_dir))
 
 
-def _store(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    path = Lake.of(spark).path(FUNCTIONAL, folder)
+def _store(spark: SparkSession, tables_dir: str, df: DataFrame, folder: str) -> DataFrame:
+    path = Lake.of(spark, source=tables_dir).path(FUNCTIONAL, folder)
     write_parquet(df, path)
     return read_parquet(spark, path)
 
 
 def star_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact from landed lines and store it in the functional zone."""
-    return _store(spark, star.star_fact(T.ranking_lines(spark, tables_dir)), FACT_FOLDER)
+    lines = T.ranking_lines(spark, tables_dir)
+    return _store(spark, tables_dir, star.star_fact(lines), FACT_FOLDER)
 
 
 def star_banks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, star.star_banks(T.ranking_lines(spark, tables_dir)), BANKS_FOLDER)
+    lines = T.ranking_lines(spark, tables_dir)
+    return _store(spark, tables_dir, star.star_banks(lines), BANKS_FOLDER)
 
 
 def star_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, star.star_periods(T.ranking_lines(spark, tables_dir)), PERIODS_FOLDER)
+    lines = T.ranking_lines(spark, tables_dir)
+    return _store(spark, tables_dir, star.star_periods(lines), PERIODS_FOLDER)
 
 
 def fact_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:

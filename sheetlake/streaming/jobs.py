@@ -137,16 +137,16 @@ def arrival_counts_from(spark: SparkSession, state_path: str) -> DataFrame:
     return V.arrival_counts(firsts)
 
 
-def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    lake = Lake.of(spark, system="stream")
+def _run_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    lake = Lake.of(spark, system="stream", source=tables_dir)
     run = uuid.uuid4().hex
     return lake.scratch(f"{name}/{run}"), run
 
 
 def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the notice log and curate each notified file's lines exactly once."""
-    state, run = _run_dirs(spark, "ingest")
-    lake = Lake.of(spark, system="stream")
+    state, run = _run_dirs(spark, tables_dir, "ingest")
+    lake = Lake.of(spark, system="stream", source=tables_dir)
     staged = lake.scratch(f"lines_by_bucket/{run}")
     stage_lines_by_bucket(T.ranking_lines(spark, tables_dir), staged)
     out = lake.path(CURATED, f"ingested/{run}")
@@ -157,8 +157,8 @@ def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_latest_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the notice log and maintain the current figures table."""
-    state, run = _run_dirs(spark, "latest")
-    lake = Lake.of(spark, system="stream")
+    state, run = _run_dirs(spark, tables_dir, "latest")
+    lake = Lake.of(spark, system="stream", source=tables_dir)
     staged = lake.scratch(f"lines_by_bucket/{run}")
     stage_lines_by_bucket(T.ranking_lines(spark, tables_dir), staged)
     out = lake.path(FUNCTIONAL, f"latest_figures/{run}")
@@ -170,6 +170,6 @@ def stream_latest_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the notice log and count files per product and UTC day of first arrival."""
-    state, _ = _run_dirs(spark, "arrivals")
+    state, _ = _run_dirs(spark, tables_dir, "arrivals")
     record_arrivals(spark, table_glob(tables_dir, "report_files"), state)
     return arrival_counts_from(spark, state)
