@@ -17,6 +17,15 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.star_fact(T.ranking_lines(spark, tables_dir))
 
 
+def _fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed fact rows before deduplication.
+
+    For reports built only from maxima, minima, distinct counts or membership, the
+    duplicates the fact removes change nothing, so those reports skip its shuffle.
+    """
+    return star.fact_rows(T.ranking_lines(spark, tables_dir))
+
+
 def recomputed_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.recomputed_shares(_typed(spark, tables_dir))
 
@@ -34,19 +43,19 @@ def market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.top_institutions(_fact(spark, tables_dir), 10)
+    return A.top_institutions(_fact_rows(spark, tables_dir), 10)
 
 
 def loan_deposit_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.loan_deposit_ratio(_fact(spark, tables_dir))
+    return A.loan_deposit_ratio(_fact_rows(spark, tables_dir))
 
 
 def single_product_institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.single_product_institutions(_fact(spark, tables_dir))
+    return A.single_product_institutions(_fact_rows(spark, tables_dir))
 
 
 def approx_distinct_institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_distinct_institutions(_fact(spark, tables_dir))
+    return A.approx_distinct_institutions(_fact_rows(spark, tables_dir))
 
 
 def approx_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

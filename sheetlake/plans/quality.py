@@ -40,7 +40,9 @@ def period_label_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restated_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.restated_figures(star.star_fact(T.ranking_lines(spark, tables_dir)))
+    """Distinct balance counts and extremes do not change when duplicate fact rows are
+    removed, so the typed rows are grouped directly, without the fact's own shuffle."""
+    return Q.restated_figures(star.fact_rows(T.ranking_lines(spark, tables_dir)))
 
 
 def bank_category_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
