@@ -18,7 +18,7 @@ from sheetlake.streaming.notices import (batch_path, latest_version, notice_stre
 
 # Landed lines are staged once in this many folders by a hash of the file id, so a batch
 # of new files reads only the folders that can hold them.
-FILE_BUCKETS = 256
+FILE_BUCKETS = 64
 
 
 def file_bucket(file_id: F.Column) -> F.Column:
