@@ -98,3 +98,12 @@ SELECT DISTINCT file_id, product, banco, {decimal_sql('cartera', 10, 2)} AS mont
        {decimal_sql('ranking', 10, 2)} AS ranking, periodo, tipo_entidad
 FROM ranking_lines
 """
+
+
+def stringify_cells(*columns: str) -> Column:
+    """Typed grid columns as one array of text cells; NULL cells become ''.
+
+    For grids read from sources that type their cells (numbers, dates); the grid
+    operators work on text cells exactly as decoded workbooks deliver them.
+    """
+    return F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])

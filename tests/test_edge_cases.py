@@ -160,3 +160,8 @@ def test_extraction_ignores_input_order_and_partitioning(spark, folder):
     mixed = grid.report_order(grid.extract_sections(
         grid.with_layout(grid.report_sheet_rows(shuffled, files.repartition(3)), layouts)))
     assert_same_rows(mixed, [tuple(r) for r in plain.collect()])
+
+
+def test_stringify_cells_gives_text_and_empty_for_null(spark):
+    df = spark.createDataFrame([(1.5, None, "x")], "a double, b int, c string")
+    assert df.select(star.M.stringify_cells("a", "b", "c")).collect()[0][0] == ["1.5", "", "x"]
