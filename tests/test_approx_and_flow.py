@@ -104,6 +104,8 @@ def test_full_refresh_and_restart_equal_one_clean_run(spark, folder):
     records = _flow_records(spark, folder)
     want_fact = [tuple(r) for r in S.star_fact(records).collect()]
     assert_same_rows(flow.full_refresh(spark, folder), want_fact)
+    # a second clean run under the same root replaces every zone with the same contents
+    assert_same_rows(flow.full_refresh(spark, folder), want_fact)
     counts = {r.dataset: r.rows for r in flow.rerun_after_stop(spark, folder, "curated").collect()}
     assert counts == {"captaciones_depositos": len(want_fact),
                       "bancos": S.star_banks(records).count(),

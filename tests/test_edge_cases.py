@@ -165,3 +165,28 @@ def test_extraction_ignores_input_order_and_partitioning(spark, folder):
 def test_stringify_cells_gives_text_and_empty_for_null(spark):
     df = spark.createDataFrame([(1.5, None, "x")], "a double, b int, c string")
     assert df.select(star.M.stringify_cells("a", "b", "c")).collect()[0][0] == ["1.5", "", "x"]
+
+
+def test_blank_section_title_is_null_not_previous(spark):
+    # made-up layout with two sections; the second title cell is blank
+    layouts = spark.createDataFrame(
+        [("L", "depositos", "S", 1, 1, 1, "Bancos", 2, 1), ("L", "depositos", "S", 1, 1, 2, "Otros", 4, 1)],
+        "layout string, product string, sheet_name string, skip_rows int, header_row int, "
+        "section_no int, section_title string, title_row int, body_rows int")
+    files = spark.createDataFrame([(1, "xls", "depositos", "S", "L")],
+                                  "file_id bigint, format string, product string, sheet_name string, "
+                                  "layout string")
+    body = ["", "Alfa"] + ["1.0"] * 12
+    rows = [(1, "S", 0, [""] * 14), (1, "S", 1, [""] * 14), (1, "S", 2, ["", "Bancos"] + [""] * 12),
+            (1, "S", 3, body), (1, "S", 4, [""] * 14), (1, "S", 5, body)]
+    annotated = grid.with_layout(grid.report_sheet_rows(_grid(spark, rows), files), layouts)
+    titles = {r.section_no: r.tipo_entidad for r in grid.section_titles(annotated).collect()}
+    assert titles == {1: "Bancos", 2: None}
+    out = grid.extract_sections(annotated).collect()
+    assert {(r.section_no, r.tipo_entidad) for r in out} == {(1, "Bancos"), (2, None)}
+
+
+def test_numbers_render_as_python_prints_them():
+    from sheetlake.sources.workbooks import number_text
+    assert [number_text(v) for v in (44742, 0.00001, 1500.5, 3)] == ["44742.0", "1e-05", "1500.5",
+                                                                       "3.0"]
