@@ -11,7 +11,8 @@ from sheetlake.functions.labels import label_month
 from sheetlake.operators import deliveries as V
 from sheetlake.operators import history as H
 from sheetlake.operators import star
-from sheetlake.plans.lake import FUNCTIONAL, Lake, path_exists, read_parquet, write_parquet
+from sheetlake.plans.lake import (FUNCTIONAL, Lake, committed_versions, read_parquet,
+                                  write_parquet)
 from sheetlake.session import ensure_checkpoint_dir
 from sheetlake.sources import tables as T
 
@@ -21,20 +22,25 @@ INCREMENTAL_CUT = datetime(2024, 1, 1, tzinfo=timezone.utc)
 AS_OF_MOMENT = datetime(2023, 6, 30, 23, 59, 59, 999999, tzinfo=timezone.utc)
 
 
+def current_figures(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest committed version of the current-figures table, if any."""
+    versions = committed_versions(spark, path)
+    return read_parquet(spark, f"{path}/version={versions[-1]}") if versions else None
+
+
 def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, start: bool = False) -> None:
     """Merge candidate figures into the current-figures table stored at ``path``.
 
-    With ``start`` the table is (re)started from this batch alone. The merged result is
-    checkpointed to the shared checkpoint folder before the table is replaced, so the
-    write never reads the files it overwrites.
+    Each merge writes a new whole version (``version=N``) next to the previous one, so a
+    crash during the write leaves the last committed version current. With ``start`` the
+    table is (re)started from this batch alone.
     """
     best = H.latest_figures(batch)
-    if not start and path_exists(spark, path):
-        merged = H.merge_latest(read_parquet(spark, path), best)
-    else:
-        merged = best
-    ensure_checkpoint_dir(spark)
-    write_parquet(merged.checkpoint(eager=True), path)
+    versions = committed_versions(spark, path)
+    current = current_figures(spark, path) if not start else None
+    merged = H.merge_latest(current, best) if current is not None else best
+    next_version = (versions[-1] + 1) if versions else 0
+    write_parquet(merged, f"{path}/version={next_version}")
 
 
 def latest_fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +57,7 @@ def latest_fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     early = F.col("first_arrival") < F.lit(INCREMENTAL_CUT)
     upsert_latest(spark, candidates.where(early), path, start=True)
     upsert_latest(spark, candidates.where(~early), path)
-    return read_parquet(spark, path).select(*H.LATEST_COLUMNS)
+    return current_figures(spark, path).select(*H.LATEST_COLUMNS)
 
 
 def publish_new_files(spark: SparkSession, lines: DataFrame, published_path: str) -> None:

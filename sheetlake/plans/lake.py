@@ -83,6 +83,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers under ``path`` (folders ``version=N``) whose write completed.
+
+    A version counts once Spark's job commit has left its ``_SUCCESS`` marker, so a write
+    interrupted by a crash is never read.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    versions = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(int(name.split("=", 1)[1]))
+    return sorted(versions)
+
+
 def write_delimited(df: DataFrame, path: str, header: bool = True,
                     partition_by: str | None = None) -> None:
     """Write pipe-delimited text that reads back unchanged.
