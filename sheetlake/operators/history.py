@@ -92,18 +92,28 @@ FROM ({_MAPPED_SQL}) WHERE first_arrival <= TIMESTAMPTZ '2023-06-30 23:59:59.999
 
 
 def monthly_balances(candidates: DataFrame, month: F.Column) -> DataFrame:
-    """One balance per institution, product and month, the latest-arriving file winning.
+    """One balance per market, institution, product and month, the latest file winning.
 
-    ``month`` maps a row to the month its period label denotes; rows whose label denotes
-    no month, or without a name, are left out. Ties go to the larger file_id, then the
-    largest balance (NULLs last). An aggregate over an ordering struct, so hot keys are
-    combined map-side.
+    The same name can be reported in several markets, so the market of the file's notice
+    is part of the key (files without a market form their own series). ``month`` maps a
+    row to the month its period label denotes; rows whose label denotes no month, or
+    without a name, are left out. Ties go to the larger file_id, then the largest balance
+    (NULLs last). An aggregate over an ordering struct, so hot keys are combined map-side.
     """
     order = F.struct("first_arrival", "file_id", "monto")
     return (candidates.withColumn("month", month)
             .where(F.col("banco").isNotNull() & F.col("month").isNotNull())
-            .groupBy("banco", "tipoproducto", "month").agg(F.max(order).alias("_best"))
-            .select("banco", "tipoproducto", "month", "_best.monto", "_best.file_id"))
+            .groupBy("market", "banco", "tipoproducto", "month").agg(F.max(order).alias("_best"))
+            .select("market", "banco", "tipoproducto", "month", "_best.monto", "_best.file_id"))
+
+_MAPPED_WITH_MARKET_SQL = """
+SELECT l.file_id, banco,
+       TRY_CAST(replace(cartera, '- - -', '0') AS DECIMAL(10,2)) AS monto,
+       periodo, product AS tipoproducto, f.first_arrival, f.market
+FROM ranking_lines l
+JOIN (SELECT file_id, min(arrived_at) AS first_arrival, max(market) AS market
+      FROM report_files GROUP BY file_id) f ON f.file_id = l.file_id
+"""
 
 INSTITUTION_MONTHLY_BALANCES_SQL = f"""
 WITH m AS (
@@ -120,9 +130,9 @@ WITH m AS (
         WHEN 'set' THEN 9 WHEN 'setiembre' THEN 9 WHEN 'oct' THEN 10 WHEN 'octubre' THEN 10
         WHEN 'nov' THEN 11 WHEN 'noviembre' THEN 11 WHEN 'dic' THEN 12 WHEN 'diciembre' THEN 12
       END, 1) END AS month
-  FROM ({_MAPPED_SQL}))
-SELECT banco, tipoproducto, month, monto, file_id FROM (
-  SELECT *, row_number() OVER (PARTITION BY banco, tipoproducto, month
+  FROM ({_MAPPED_WITH_MARKET_SQL}))
+SELECT market, banco, tipoproducto, month, monto, file_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY market, banco, tipoproducto, month
     ORDER BY first_arrival DESC, file_id DESC, monto DESC NULLS LAST) AS rn
   FROM m WHERE banco IS NOT NULL AND month IS NOT NULL)
 WHERE rn = 1

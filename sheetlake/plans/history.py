@@ -93,11 +93,12 @@ def fact_as_of(spark: SparkSession, tables_dir: str, moment: datetime = AS_OF_MO
 
 
 def institution_monthly_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each institution's balance per product and calendar month, across all reports.
+    """Each institution's balance per market, product and calendar month, across reports.
 
     Period labels arrive in several spellings and as date serials; keying by the month
     a label denotes turns the reports into one monthly time series per institution.
     """
     firsts = V.first_arrivals(T.report_files(spark, tables_dir))
-    candidates = H.noticed_fact_rows(T.ranking_lines(spark, tables_dir), firsts)
+    candidates = (H.noticed_fact_rows(T.ranking_lines(spark, tables_dir), firsts)
+                  .join(firsts.select("file_id", "market"), "file_id"))
     return H.monthly_balances(candidates, label_month(F.col("periodo")))
