@@ -23,7 +23,7 @@ from sheetlake.plans import warehouse as W
 from sheetlake.plans.extraction import RAW_TEXT_SCHEMA, raw_text_frame
 from sheetlake.plans.lake import (BANKS_FOLDER, CURATED, FACT_FOLDER, FUNCTIONAL, LANDING,
                                   PERIODS_FOLDER, RAW, Lake, path_exists, read_delimited,
-                                  read_parquet, write_delimited, write_parquet)
+                                  read_parquet, touch, write_delimited, write_parquet)
 from sheetlake.sources import delimited as D
 from sheetlake.sources import tables as T
 
@@ -102,7 +102,7 @@ def run_flow(spark: SparkSession, tables_dir: str, lake: Lake, run_id: str,
         if path_exists(spark, marker):
             continue
         _STAGE_FUNCS[stage](spark, tables_dir, lake)
-        spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").parquet(marker)
+        touch(spark, marker)
         done_now.append(stage)
         if stage == stop_after:
             raise FlowStopped(f"stopped after {stage}")

@@ -83,6 +83,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (like Spark's own ``_SUCCESS``), replacing any old one."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers under ``path`` (folders ``version=N``) whose write completed.
 
