@@ -30,17 +30,25 @@ def recomputed_shares(typed: DataFrame) -> DataFrame:
               .agg(F.sum("monto").alias("_total")))
     wanted = rows.where(F.col("banco").isNotNull() & F.col("monto").isNotNull())
     joined = _null_safe_join(wanted, totals, ["file_id", "periodo"])
-    cents = (F.col("monto") * 100).cast("decimal(38,0)")
-    total_cents = (F.col("_total") * 100).cast("decimal(38,0)")
-    num = F.abs(cents) * F.lit(1_000_000).cast("decimal(38,0)")
-    den = F.abs(total_cents)
-    q = F.expr("(2 * _num + _den) div (2 * _den)")
-    signed = F.when((F.col("monto") < 0) != (F.col("_total") < 0), -q).otherwise(q)
-    computed = (signed.cast("decimal(20,0)") / F.lit(10000)).try_cast("decimal(10,4)")
-    return (joined.withColumns({"_num": num, "_den": den})
-            .select("file_id", "banco", "periodo", "tipo_entidad", "monto",
-                    F.col("participacion").alias("reported"),
-                    F.when(F.col("_total") != 0, computed).alias("computed")))
+    return joined.select("file_id", "banco", "periodo", "tipo_entidad", "monto",
+                         F.col("participacion").alias("reported"),
+                         exact_share("monto", "_total").alias("computed"))
+
+
+def exact_share(amount: str, total: str) -> F.Column:
+    """100 * amount / total as decimal(10,4), rounded half away from zero; NULL for a 0 total.
+
+    Computed in integer arithmetic on cents -- 10^6 * |cents| / |total cents|, rounded --
+    so no intermediate decimal rounding can shift the fourth place. The division is
+    exact: the remainder is subtracted first, so the quotient is a whole number.
+    """
+    num = (F.abs((F.col(amount) * 100).cast("decimal(38,0)"))
+           * F.lit(1_000_000).cast("decimal(38,0)"))
+    den = F.abs((F.col(total) * 100).cast("decimal(38,0)"))
+    n, d = 2 * num + den, 2 * den
+    rounded = ((n - n % d) / d).cast("decimal(20,0)")
+    signed = F.when((F.col(amount) < 0) != (F.col(total) < 0), -rounded).otherwise(rounded)
+    return F.when(F.col(total) != 0, (signed / F.lit(10000)).try_cast("decimal(10,4)"))
 
 
 def recomputed_ranks(typed: DataFrame) -> DataFrame:
@@ -215,3 +223,32 @@ SINGLE_PRODUCT_INSTITUTIONS_SQL = f"""
 SELECT banco, min(tipoproducto) AS tipoproducto FROM ({_FACT_SQL})
 WHERE banco IS NOT NULL GROUP BY banco HAVING count(DISTINCT tipoproducto) = 1
 """
+
+
+def rank_history(monthly: DataFrame) -> DataFrame:
+    """Place, share and month-on-month change of each institution's monthly balance.
+
+    Input: one balance per (market, banco, tipoproducto, month). Within a (market,
+    tipoproducto, month) -- NULL market a group -- place = 1 + institutions with a strictly
+    larger balance and share = 100 * balance / total, exact to four places. prev_monto is
+    the institution's balance in its closest earlier month, and change the difference.
+    Places and totals are computed on distinct balances and per-group sums and joined
+    back, so no task holds a whole month of a large market; the lag runs over one
+    institution's own months.
+    """
+    group = ["market", "tipoproducto", "month"]
+    rows = monthly.where(F.col("monto").isNotNull())
+    counts = rows.groupBy(*group, "monto").agg(F.count(F.lit(1)).alias("_n"))
+    larger = (Window.partitionBy(*group).orderBy(F.col("monto").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    places = counts.select(*group, "monto",
+                           (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1)
+                           .cast("int").alias("place"))
+    totals = rows.groupBy(*group).agg(F.sum("monto").alias("_total"))
+    keyed = _null_safe_join(_null_safe_join(rows, places, group + ["monto"]), totals, group)
+    series = Window.partitionBy("market", "banco", "tipoproducto").orderBy("month")
+    prev = F.lag("monto").over(series)
+    return keyed.select(
+        "market", "banco", "tipoproducto", "month", "monto", "place",
+        exact_share("monto", "_total").alias("share"),
+        prev.alias("prev_monto"), (F.col("monto") - prev).alias("change"))

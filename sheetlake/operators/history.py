@@ -137,3 +137,22 @@ SELECT market, banco, tipoproducto, month, monto, file_id FROM (
   FROM m WHERE banco IS NOT NULL AND month IS NOT NULL)
 WHERE rn = 1
 """
+
+INSTITUTION_RANK_HISTORY_SQL = f"""
+WITH m AS (SELECT * FROM ({INSTITUTION_MONTHLY_BALANCES_SQL}) WHERE monto IS NOT NULL),
+t AS (SELECT market, tipoproducto, month, sum(monto) AS total FROM m GROUP BY ALL)
+SELECT m.market, m.banco, m.tipoproducto, m.month, m.monto,
+       (rank() OVER (PARTITION BY m.market, m.tipoproducto, m.month ORDER BY m.monto DESC))::INTEGER
+         AS place,
+       CASE WHEN t.total <> 0 THEN
+         (sign(m.monto) * sign(t.total)
+          * ((2 * abs(m.monto * 100)::HUGEINT * 1000000 + abs(t.total * 100)::HUGEINT)
+             // (2 * abs(t.total * 100)::HUGEINT)))::DECIMAL(20,0) / 10000
+       END::DECIMAL(10,4) AS share,
+       lag(m.monto) OVER (PARTITION BY m.market, m.banco, m.tipoproducto ORDER BY m.month)
+         AS prev_monto,
+       m.monto - lag(m.monto) OVER (PARTITION BY m.market, m.banco, m.tipoproducto
+                                    ORDER BY m.month) AS change
+FROM m JOIN t ON m.market IS NOT DISTINCT FROM t.market AND m.tipoproducto = t.tipoproducto
+  AND m.month = t.month
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.functions.labels import label_month
+from sheetlake.operators.analysis import rank_history
 from sheetlake.operators import deliveries as V
 from sheetlake.operators import history as H
 from sheetlake.operators import star
@@ -102,3 +103,8 @@ def institution_monthly_balances(spark: SparkSession, tables_dir: str) -> DataFr
     candidates = (H.noticed_fact_rows(T.ranking_lines(spark, tables_dir), firsts)
                   .join(firsts.select("file_id", "market"), "file_id"))
     return H.monthly_balances(candidates, label_month(F.col("periodo")))
+
+
+def institution_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly place, share and change of every institution, per market and product."""
+    return rank_history(institution_monthly_balances(spark, tables_dir))

@@ -190,3 +190,14 @@ def test_numbers_render_as_python_prints_them():
     from sheetlake.sources.workbooks import number_text
     assert [number_text(v) for v in (44742, 0.00001, 1500.5, 3)] == ["44742.0", "1e-05", "1500.5",
                                                                        "3.0"]
+
+
+def test_exact_share_rounds_half_away_from_zero(spark):
+    from sheetlake.operators.analysis import exact_share
+    rows = [("0.01", "20000.00"), ("0.01", "200000.00"), ("1.00", "3.00"), ("2.00", "3.00"),
+            ("-0.01", "20000.00"), ("5.00", "0.00"), ("1.00", "8.00")]
+    df = spark.createDataFrame(rows, "a string, t string").selectExpr(
+        "cast(a as decimal(10,2)) as a", "cast(t as decimal(20,2)) as t")
+    got = [r[0] for r in df.select(exact_share("a", "t")).collect()]
+    assert got == [Decimal("0.0001"), Decimal("0.0000"), Decimal("33.3333"), Decimal("66.6667"),
+                   Decimal("-0.0001"), None, Decimal("12.5000")]
