@@ -7,7 +7,7 @@ import pytest
 
 from sheetlake.operators import history as H
 from sheetlake.operators import star as S
-from sheetlake.plans import history, star
+from sheetlake.plans import history
 from tests.compare import assert_same_rows
 from tests.conftest import dataset_dirs
 
