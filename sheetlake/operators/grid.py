@@ -11,7 +11,8 @@ broadcast chosen by AQE when the notices are small). Layout roles, a small confi
 table, are broadcast and joined on ``(layout, row_no)``, which turns the range predicate
 "title_row < row_no <= title_row + body_rows" into an equi-join. Per-workbook facts
 (period labels, section titles, sheet width, presence of the last title row) come from
-one window partitioned by ``file_id``, which reuses the join's partitioning. A workbook's
+one window partitioned by ``(file_id, sheet_name)`` -- one report sheet per workbook --
+which reuses a sort-merge join's partitioning on the same keys. A workbook's
 report sheet is bounded by the spreadsheet format (at most 65,536 rows), so no window
 partition can grow with the data. Periods are expanded with ``inline`` on each row.
 """
