@@ -26,10 +26,14 @@ def build_session(app_name: str = "sheetlake", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
+    own = {k: v for k, v in (extra or {}).items() if not k.startswith("spark.")}
+    conf.update({k: v for k, v in (extra or {}).items() if k.startswith("spark.")})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for key, value in own.items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
