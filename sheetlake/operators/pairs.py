@@ -42,17 +42,23 @@ def dominated_pair_counts(df: DataFrame, group_cols: list[str], x: str, y: str)
         (F.count(F.lit(1)).over(by_group) - 1).cast("long").alias("_top"))
     cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols] + [F.col("_y") == F.col("_gy")]
     ranked = keyed.join(ranks, cond).select(
-        *group_cols, "_x", "_r",
+        *group_cols, "_x", "_r", "_top",
         F.when(F.col("_top") > 0, F.floor(F.log2(F.col("_top"))).cast("int") + 1)
         .otherwise(F.lit(1)).alias("_levels"))
-    # per level: one insert, and one query when the level's bit of the rank is set
-    levels = ranked.select(*group_cols, "_x", "_r",
+    # Per level: a query when the level's bit of the rank is set, aimed at the even block
+    # just below; and an insert only into even blocks that have a next block, since no
+    # query ever reads an odd block or the last one.
+    levels = ranked.select(*group_cols, "_x", "_r", "_top",
                            F.explode(F.sequence(F.lit(0), F.col("_levels") - 1)).alias("_lev"))
-    exploded = (levels.select(*group_cols, "_x", "_r", "_lev",
+    shifted = F.expr("shiftright(_r, _lev)")
+    queried = (F.expr("_r & shiftleft(1L, _lev)") != 0)
+    useful_insert = (((shifted % 2) == 0)
+                     & (shifted + 1 <= F.expr("shiftright(_top, _lev)")))
+    exploded = (levels.select(*group_cols, "_x", "_r", "_top", "_lev",
                               F.explode(F.array(F.lit(1), F.lit(0))).alias("_kind"))
-                .where((F.col("_kind") == 1) | (F.expr("_r & shiftleft(1L, _lev)") != 0))
+                .where(F.when(F.col("_kind") == 1, useful_insert).otherwise(queried))
                 .select(*group_cols, "_x", "_lev", "_kind",
-                        (F.expr("shiftright(_r, _lev)") - (1 - F.col("_kind"))).alias("_blk")))
+                        (shifted - (1 - F.col("_kind"))).alias("_blk")))
     block = (Window.partitionBy(*group_cols, "_lev", "_blk").orderBy("_x", "_kind")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = (exploded.withColumn("_below", F.sum("_kind").over(block))
