@@ -146,3 +146,32 @@ ORDER BY tipoproducto COLLATE "C" ASC NULLS FIRST, periodo COLLATE "C" ASC NULLS
          participacion ASC NULLS FIRST, ranking ASC NULLS FIRST
 LIMIT 10
 """
+
+NOTICED_CURATED_LINES_SQL = f"""
+SELECT * FROM ({CURATED_LINES_SQL}) WHERE file_id IN (SELECT file_id FROM report_files)
+"""
+
+ZONE_ROW_COUNTS_SQL = f"""
+SELECT 'landing' AS zone, product, count(*) AS rows FROM ranking_lines GROUP BY product
+UNION ALL SELECT 'curated', product, count(*) FROM ranking_lines GROUP BY product
+UNION ALL SELECT 'fact', tipoproducto, count(*) FROM ({STAR_FACT_SQL}) GROUP BY tipoproducto
+UNION ALL SELECT 'banks', NULL, count(*) FROM ({STAR_BANKS_SQL})
+UNION ALL SELECT 'periods', NULL, count(*) FROM ({STAR_PERIODS_SQL})
+"""
+
+_FACT_NULLS = " UNION ALL ".join(
+    f"SELECT 'captaciones_depositos' AS src, '{c}' AS col, count(*) FILTER (WHERE {c} IS NULL) AS n "
+    f"FROM ({STAR_FACT_SQL})" for c in FACT_COLUMNS)
+
+REQUIRED_COLUMNS_SQL = f"""
+WITH counts AS (
+  {_FACT_NULLS}
+  UNION ALL SELECT 'bancos', 'banco', count(*) FILTER (WHERE banco IS NULL) FROM ({STAR_BANKS_SQL})
+  UNION ALL SELECT 'bancos', 'tipo_entidad', count(*) FILTER (WHERE tipo_entidad IS NULL)
+            FROM ({STAR_BANKS_SQL})
+  UNION ALL SELECT 'periodo', 'periodo', count(*) FILTER (WHERE periodo IS NULL)
+            FROM ({STAR_PERIODS_SQL}))
+SELECT t.table_name, t.column_name, c.n AS null_values
+FROM target_columns t JOIN counts c ON c.src = t.source_folder AND c.col = t.column_name
+WHERE t.required
+"""
