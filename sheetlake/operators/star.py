@@ -175,3 +175,17 @@ SELECT t.table_name, t.column_name, c.n AS null_values
 FROM target_columns t JOIN counts c ON c.src = t.source_folder AND c.col = t.column_name
 WHERE t.required
 """
+
+PUBLISH_WAREHOUSE_SQL = f"""
+WITH nulls AS (SELECT table_name, sum(null_values)::BIGINT AS null_values
+               FROM ({REQUIRED_COLUMNS_SQL}) GROUP BY table_name),
+sizes AS (
+  SELECT 'captaciones_depositos' AS src, count(*) AS n FROM ({STAR_FACT_SQL})
+  UNION ALL SELECT 'bancos', count(*) FROM ({STAR_BANKS_SQL})
+  UNION ALL SELECT 'periodo', count(*) FROM ({STAR_PERIODS_SQL})),
+tables AS (SELECT DISTINCT table_name, source_folder FROM target_columns),
+ok AS (SELECT bool_and(null_values = 0) AS published FROM nulls)
+SELECT t.table_name, n.null_values, ok.published,
+       CASE WHEN ok.published THEN s.n END::BIGINT AS loaded_rows
+FROM tables t JOIN nulls n USING (table_name) JOIN sizes s ON s.src = t.source_folder, ok
+"""
