@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 22
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -107,3 +108,32 @@ def inside_text(words: Words, length: int) -> np.ndarray:
     text = words.text_of_word()
     n = max(0, len(text) - length + 1)
     return text[:n] == text[length - 1:length - 1 + n]
+
+
+def small_parts(texts: pa.Array | pa.ChunkedArray, limit: int = PIECE_BYTES // 2):
+    """Consecutive slices of a column, each of few bytes unless one text alone is larger."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    if not len(texts):
+        return
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(sizes, before + limit, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
+def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Window hashes and the text of each; a text shorter than one window is a window itself."""
+    text = words.text_of_word()
+    at = np.flatnonzero(inside_text(words, length))
+    hashes, owners = [window_hashes(words.hashes, length)[at]], [text[at]]
+    sizes = np.diff(words.starts)
+    for size in range(1, length):
+        short = np.flatnonzero(sizes == size)
+        if len(short):
+            hashes.append(window_hashes(words.hashes, size)[words.starts[short]])
+            owners.append(short)
+    return np.concatenate(hashes), np.concatenate(owners)
