@@ -124,11 +124,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     crowded = bands.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
     bands = checkpointed(bands.join(crowded.select("band", "key"), ["band", "key"], "left_semi")
                          .withColumn("class_id", F.col("doc_id")))
-    texts = docs.where("text is not null")
+    texts = checkpointed(docs.where("text is not null").join(bands.select("doc_id").distinct(), "doc_id", "left_semi"))
     passes = 0
     while True:
         order = F.xxhash64("class_id", F.lit(passes)) if passes else F.lit(0)
-        members = bands.groupBy("band", "key", "class_id").agg(F.min("doc_id").alias("doc_id"))
+        members = (bands.groupBy("band", "key", "class_id")
+                   .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(passes)), "doc_id")).alias("one"))
+                   .select("band", "key", "class_id", "one.doc_id"))
         leaders = members.groupBy("band", "key").agg(F.min(F.struct(order, "class_id", "doc_id")).alias("leader"))
         pairs = (members.join(leaders, ["band", "key"]).where("class_id <> leader.class_id")
                  .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"),
@@ -143,6 +145,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         bands, copies = (checkpointed(df.join(merged, "class_id", "left")
                                       .withColumn("class_id", F.coalesce("label", "class_id")).drop("label"))
                          for df in (bands, copies))
+        open_groups = bands.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+        bands = checkpointed(bands.join(open_groups.where("low <> high").select("band", "key"),
+                                        ["band", "key"], "left_semi"))
         passes += 1
     return (signed.select("doc_id", "copy").join(copies.select("copy", "class_id"), "copy", "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "doc_id")).alias("class_id")))
