@@ -68,18 +68,6 @@ def clean_measures(df, columns=MEASURE_COLUMNS):
     return df.withColumns({c: replace_marker(c) for c in columns})
 
 
-def typed_measures(df):
-    """Add ``monto``, ``participacion`` and ``ranking`` as exact decimals from the text columns.
-
-    ``participacion`` and ``ranking`` are replaced in place; ``cartera`` becomes ``monto``.
-    """
-    return df.withColumns({
-        "monto": balance("cartera"),
-        "participacion": share("participacion"),
-        "ranking": rank("ranking"),
-    }).drop("cartera")
-
-
 def empty_to_null(c: Column | str) -> Column:
     """An empty cell ('') becomes NULL; any other text is kept exactly."""
     return F.nullif(_col(c), F.lit(""))
@@ -98,12 +86,3 @@ SELECT DISTINCT file_id, product, banco, {decimal_sql('cartera', 10, 2)} AS mont
        {decimal_sql('ranking', 10, 2)} AS ranking, periodo, tipo_entidad
 FROM ranking_lines
 """
-
-
-def stringify_cells(*columns: str) -> Column:
-    """Typed grid columns as one array of text cells; NULL cells become ''.
-
-    For grids read from sources that type their cells (numbers, dates); the grid
-    operators work on text cells exactly as decoded workbooks deliver them.
-    """
-    return F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])

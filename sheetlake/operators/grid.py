@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlake.functions.measures import empty_to_null
-from sheetlake.operators.sizing import CONFIG_BROADCAST_MAX_ROWS, broadcast_if_small
 
 PERIODS = (1, 2, 3, 4)
 MIN_WIDTH = 14            # cells 0-13 must exist for the four measure triples
@@ -101,21 +100,16 @@ def missing_report_sheets(sheet_rows: DataFrame, report_files: DataFrame) -> Dat
 def with_layout(report_rows: DataFrame, report_layouts: DataFrame) -> DataFrame:
     """Attach each row's layout parameters and role; rows of unknown layouts drop out.
 
-    Both layout tables derive from the layout rows, and the roles table has exactly one
-    row per title row plus one per body row, so one size check bounds both.
+    Spark broadcasts the layout tables while they are below its broadcast threshold.
     """
     info, roles = layout_info(report_layouts), layout_roles(report_layouts)
-    role_rows = report_layouts.agg(
-        F.sum(F.greatest(F.col("body_rows"), F.lit(0)) + 1).alias("n")).collect()[0]["n"] or 0
-    if role_rows <= CONFIG_BROADCAST_MAX_ROWS:
-        info, roles = F.broadcast(info), F.broadcast(roles)
     return (report_rows.join(info, "layout")
             .join(roles, ["layout", "row_no"], "left"))
 
 
 def skip_preamble(report_rows: DataFrame, report_layouts: DataFrame) -> DataFrame:
     """Drop each sheet's preamble rows and renumber from zero, per workbook."""
-    info = broadcast_if_small(layout_info(report_layouts))
+    info = layout_info(report_layouts)
     return (report_rows.join(info, "layout")
             .where(F.col("row_no") >= F.col("skip_rows"))
             .select("file_id", (F.col("row_no") - F.col("skip_rows")).alias("grid_row"), "cells"))
@@ -214,7 +208,7 @@ def sheet_problems(sheet_rows: DataFrame, report_files: DataFrame,
     """
     missing = missing_report_sheets(sheet_rows, report_files).select(
         "file_id", F.lit("missing_sheet").alias("problem"))
-    info = broadcast_if_small(layout_info(report_layouts))
+    info = layout_info(report_layouts)
     per_sheet = (report_sheet_rows(sheet_rows, report_files)
                  .join(info, "layout", "left")
                  .groupBy("file_id")
@@ -422,7 +416,7 @@ def report_completeness(report_rows: DataFrame, report_files: DataFrame,
     A body row is blank when its name and all twelve measure cells are empty.
     """
     notices = workbook_notices(report_files).select("file_id", "layout")
-    sections = broadcast_if_small(
+    sections = (
         report_layouts.select("layout", "section_no", F.col("body_rows").alias("expected_rows"))
         .distinct())
     expected = notices.join(sections, "layout").select("file_id", "section_no", "expected_rows")

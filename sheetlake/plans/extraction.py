@@ -22,11 +22,13 @@ def _annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grid of every delivered workbook's report sheet; workbooks lacking it are logged."""
+    """Grid of every delivered workbook's report sheet.
+
+    Workbooks lacking it are written, all of them, to ``missing_report_sheets`` in the raw zone.
+    """
+    write_parquet(missing_sheets(spark, tables_dir),
+                  Lake.of(spark, source=tables_dir).path(RAW, "missing_report_sheets"))
     sheets, files = T.sheet_rows(spark, tables_dir), T.report_files(spark, tables_dir)
-    missing = grid.missing_report_sheets(sheets, files)
-    for row in missing.limit(20).collect():
-        log.warning("workbook %s has no report sheet %r", row.file_id, row.report_sheet)
     return grid.report_sheet_rows(sheets, files).select("file_id", "row_no", "cells")
 
 
@@ -101,7 +103,7 @@ def extract_product(spark: SparkSession, tables_dir: str, product: str,
     """Extract one product's workbooks and write them as raw-zone pipe-delimited text.
 
     Unreadable workbooks are written, with their problem, to ``<product>_rejected`` in the
-    raw zone and logged by file. Returns the long records of the readable workbooks, as
+    raw zone, and their number is logged. Returns the long records of the readable workbooks, as
     read back from the written text.
     """
     lake = lake or Lake.of(spark, source=tables_dir)
@@ -113,9 +115,10 @@ def extract_product(spark: SparkSession, tables_dir: str, product: str,
                .select("file_id", *T.RAW_COLUMNS, "row_no", "period_no"))
     write_delimited(raw_text_frame(records), lake.path(RAW, product))
     problems = grid.sheet_problems(sheets, files, layouts)
-    write_parquet(problems, lake.path(RAW, f"{product}_rejected"))
-    for row in spark.read.parquet(lake.path(RAW, f"{product}_rejected")).limit(50).collect():
-        log.warning("workbook %s rejected: %s", row.file_id, row.problem)
+    rejected = lake.path(RAW, f"{product}_rejected")
+    write_parquet(problems, rejected)
+    if count := spark.read.parquet(rejected).count():
+        log.warning("%d workbooks of %s rejected, listed in %s", count, product, rejected)
     return (read_delimited(spark, lake.path(RAW, product), RAW_TEXT_SCHEMA)
             .select("file_id", *T.RAW_COLUMNS, "row_no", "period_no"))
 

@@ -22,8 +22,9 @@ from sheetlake.operators import grid, star
 from sheetlake.plans import warehouse as W
 from sheetlake.plans.extraction import RAW_TEXT_SCHEMA, raw_text_frame
 from sheetlake.plans.lake import (BANKS_FOLDER, CURATED, FACT_FOLDER, FUNCTIONAL, LANDING,
-                                  PERIODS_FOLDER, RAW, Lake, path_exists, read_delimited,
-                                  read_parquet, touch, write_delimited, write_parquet)
+                                  PERIODS_FOLDER, RAW, Lake, close_run, open_run, path_exists,
+                                  read_delimited, read_parquet, touch, write_delimited,
+                                  write_parquet)
 from sheetlake.sources import delimited as D
 from sheetlake.sources import tables as T
 
@@ -110,23 +111,28 @@ def run_flow(spark: SparkSession, tables_dir: str, lake: Lake, run_id: str,
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every stage from delivered files to published tables; return the stored fact."""
-    import uuid
+    """Run every stage from delivered files to published tables; return the stored fact.
+
+    A run that stopped, in this process or another, is taken up after its last whole stage.
+    """
     lake = Lake.of(spark, system="refresh", source=tables_dir)
-    run_flow(spark, tables_dir, lake, run_id=uuid.uuid4().hex)
+    run_id = open_run(spark, lake.scratch("open"))
+    run_flow(spark, tables_dir, lake, run_id)
+    close_run(spark, lake.scratch("open"), run_id)
     return read_parquet(spark, lake.path(FUNCTIONAL, FACT_FOLDER))
 
 
 def rerun_after_stop(spark: SparkSession, tables_dir: str, stop_after: str = "landing") -> DataFrame:
     """Stop a run after ``stop_after``, resume it, and count the functional datasets."""
-    import uuid
     lake = Lake.of(spark, system="restart", source=tables_dir)
-    run_id = uuid.uuid4().hex
+    run_id = open_run(spark, lake.scratch("open"))
     try:
         run_flow(spark, tables_dir, lake, run_id, stop_after=stop_after)
     except FlowStopped:
         pass
+    run_id = open_run(spark, lake.scratch("open"))
     run_flow(spark, tables_dir, lake, run_id)
+    close_run(spark, lake.scratch("open"), run_id)
     counts = None
     for folder in FUNCTIONAL_FOLDERS:
         c = read_parquet(spark, lake.path(FUNCTIONAL, folder)).agg(
@@ -158,7 +164,7 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake.of(spark, source=tables_dir)
     specs = W.table_specs(T.target_columns(spark, tables_dir))
     W.create_tables(spark, specs, lake.root)
-    return W.catalog_columns(spark, specs)
+    return W.catalog_columns(spark, specs, lake.root)
 
 
 def publish_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

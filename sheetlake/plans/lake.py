@@ -14,9 +14,11 @@ stop leaves the same contents as one clean run.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetlake.session import lake_root
 
@@ -91,24 +93,50 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under ``path`` (folders ``version=N``) whose write completed.
+def _children(spark: SparkSession, path: str):
+    """The file system, and the folders and files directly under ``path`` (none if absent)."""
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, list(fs.listStatus(base)) if fs.exists(base) else []
+
+
+def numbered(spark: SparkSession, path: str, name: str, complete: bool = True) -> list[int]:
+    """Numbers N of the folders ``<name>=N`` under ``path``, in order.
 
-    A version counts once Spark's job commit has left its ``_SUCCESS`` marker, so a write
-    interrupted by a crash is never read.
+    A folder is complete once its ``_SUCCESS`` marker is there, so with ``complete`` a write
+    interrupted by a crash is never seen.
     """
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    versions = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+    fs, children = _children(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(int(c.getPath().getName().partition("=")[2]) for c in children
+                  if c.isDirectory() and c.getPath().getName().startswith(f"{name}=")
+                  and (not complete or fs.exists(marker(c.getPath(), "_SUCCESS"))))
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers under ``path`` (folders ``version=N``) whose write completed."""
+    return numbered(spark, path, "version")
+
+
+def open_run(spark: SparkSession, path: str) -> str:
+    """The id of the run left open under ``path`` by a process that stopped, else of a new one."""
+    _, children = _children(spark, path)
+    names = sorted(c.getPath().getName() for c in children if not c.getPath().getName().startswith("."))
+    if names:
+        return names[0]
+    run_id = uuid.uuid4().hex
+    touch(spark, f"{path}/{run_id}")
+    return run_id
+
+
+def close_run(spark: SparkSession, path: str, run_id: str) -> None:
+    """Remove the mark that keeps a run open, at its end."""
+    fs, _ = _children(spark, path)
+    fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{run_id}"), False)
+
+
+# Stands for a quoted empty field between parsing and the mapping back to an empty string.
+_EMPTY = "\u0001"
 
 
 def write_delimited(df: DataFrame, path: str, header: bool = True,
@@ -138,18 +166,23 @@ def read_delimited(spark: SparkSession, path: str, schema: str, header: bool = T
                    multiline: bool = True) -> DataFrame:
     """Read pipe-delimited text by position into a declared schema (never inferred).
 
+    An empty field is NULL; a quoted one (``""``) is an empty string.
+
     ``multiline`` keeps quoted line breaks inside one value; such files cannot be split,
     so parallelism comes from many part files. Turn it off for one large file known to
     hold no quoted line breaks.
     """
-    return (spark.read.schema(schema)
+    read = (spark.read.schema(schema)
             .option("header", header)
             .option("sep", "|")
             .option("quote", '"')
             .option("escape", '"')
+            .option("emptyValue", _EMPTY)
             .option("multiLine", multiline)
             .option("enforceSchema", True)
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+    return read.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c))
+                             for c, kind in read.dtypes if kind == "string"})

@@ -1,59 +1,25 @@
-"""The star built in SQL over named views, for teams that keep their logic as SQL text.
-
-The curated lines of each product are registered as session views (``tb_colocaciones``,
-``tb_depositos``) and the fact and both dimensions are plain ``spark.sql`` statements over
-them. Catalyst plans them exactly like the DataFrame jobs: column pruning into the scan,
-one partial and one final aggregate for each ``UNION`` and ``DISTINCT``.
-"""
+"""The fact as one SQL statement over a named view, for teams that keep their logic as SQL text."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetlake.operators import star
 from sheetlake.sources import tables as T
 
-# View name per product.
-PRODUCT_VIEWS = {"colocaciones": "tb_colocaciones", "depositos": "tb_depositos"}
+CURATED_VIEW = "curated_lines"
 
-# The fact: typed measures tagged with their product, deduplicated across both products.
-FACT_SQL = """
-SELECT banco,
-       try_cast(cartera AS DECIMAL(10,2)) AS monto,
-       try_cast(participacion AS DECIMAL(10,4)) AS participacion,
-       try_cast(ranking AS DECIMAL(10,2)) AS ranking,
-       periodo, 'colocaciones' AS tipoproducto
-FROM tb_colocaciones
-UNION
-SELECT banco,
+TYPED_FACT_SQL = f"""
+SELECT DISTINCT banco,
        try_cast(cartera AS DECIMAL(10,2)) AS monto,
        try_cast(participacion AS DECIMAL(10,4)) AS participacion,
        try_cast(ranking AS DECIMAL(10,2)) AS ranking,
-       periodo, 'depositos' AS tipoproducto
-FROM tb_depositos
+       periodo, product AS tipoproducto
+FROM {CURATED_VIEW}
 """
 
-BANKS_SQL = """
-SELECT DISTINCT c.banco, c.tipo_entidad
-FROM (SELECT * FROM tb_colocaciones UNION SELECT * FROM tb_depositos) AS c
-"""
-
-PERIODS_SQL = """
-SELECT DISTINCT c.periodo
-FROM (SELECT * FROM tb_colocaciones UNION SELECT * FROM tb_depositos) AS c
-"""
-
-
-def register_curated_views(spark: SparkSession, lines: DataFrame) -> None:
-    """Curate the lines and name each product's rows as a session view."""
-    curated = star.curate(lines)
-    for product, view in PRODUCT_VIEWS.items():
-        (curated.where(F.col("product") == product).select(*T.RAW_COLUMNS)
-         .createOrReplaceTempView(view))
-
 
 def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published fact, written as SQL over the curated product views."""
-    register_curated_views(spark, T.ranking_lines(spark, tables_dir))
-    return spark.sql(FACT_SQL)
+    """The published fact, written as SQL over the curated lines of all products."""
+    star.curate(T.ranking_lines(spark, tables_dir)).createOrReplaceTempView(CURATED_VIEW)
+    return spark.sql(TYPED_FACT_SQL)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.operators import star
 from sheetlake.plans.lake import (BANKS_FOLDER, CURATED, FACT_FOLDER, FUNCTIONAL, PERIODS_FOLDER,
-                                  Lake, read_parquet, write_parquet)
+                                  Lake, path_exists, read_parquet, write_parquet)
 from sheetlake.sources import tables as T
 
 
@@ -56,21 +58,23 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts per zone and product: landing, curated, fact, and the two dimensions.
+    """Row counts per zone and product of what is stored: landed lines, curated lines, the star.
 
-    Every count is one aggregate over its dataset. Curating is a row-preserving
-    projection, so the landing and curated counts come from a single pass over the lines,
-    reported under both zones.
+    Zones that were never stored are built first; stored ones are counted as they are, so a
+    row lost on the way shows as a difference.
     """
-    lines = T.ranking_lines(spark, tables_dir)
-    per_product = lines.groupBy("product").agg(F.count(F.lit(1)).alias("rows"))
-    both = per_product.select(F.explode(F.array(F.lit("landing"), F.lit("curated"))).alias("zone"),
-                              "product", "rows")
-    fact = (star.star_fact(lines).groupBy(F.col("tipoproducto").alias("product"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit("fact").alias("zone"), "product", "rows"))
-    banks = star.star_banks(lines).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("banks").alias("zone"), F.lit(None).cast("string").alias("product"), "rows")
-    periods = star.star_periods(lines).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("periods").alias("zone"), F.lit(None).cast("string").alias("product"), "rows")
-    return both.unionByName(fact).unionByName(banks).unionByName(periods)
+    lake = Lake.of(spark, source=tables_dir)
+    jobs = {lake.path(CURATED, "lines"): curate_records, lake.path(FUNCTIONAL, FACT_FOLDER): star_fact,
+            lake.path(FUNCTIONAL, BANKS_FOLDER): star_banks, lake.path(FUNCTIONAL, PERIODS_FOLDER): star_periods}
+    for path, job in jobs.items():
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            job(spark, tables_dir)
+    curated, fact, banks, periods = (read_parquet(spark, path) for path in jobs)
+    rows = F.count("*").alias("rows")
+    by_product = (("landing", T.ranking_lines(spark, tables_dir), "product"), ("curated", curated, "product"),
+                  ("fact", fact, "tipoproducto"))
+    counts = [df.groupBy(F.col(column).alias("product")).agg(rows).select(F.lit(zone).alias("zone"), "product", "rows")
+              for zone, df, column in by_product]
+    counts += [df.agg(rows).select(F.lit(zone).alias("zone"), F.lit(None).cast("string").alias("product"), "rows")
+               for zone, df in (("banks", banks), ("periods", periods))]
+    return reduce(DataFrame.unionByName, counts)

@@ -5,6 +5,11 @@ flag, functional-zone folder, load order). Spark's Parquet tables accept ``NOT N
 DDL but do not enforce it, so required columns are checked here, on all three results,
 before any table is touched: one NULL anywhere refuses the whole load and leaves every
 table as it was.
+
+A load writes all tables into one new folder, ``warehouse/version=N``, marks it complete and
+only then points the catalog's tables at it. The folders outlive the process: a later one,
+whose catalog may be empty, takes up the newest complete version. A load that stopped half
+way is never read.
 """
 
 from __future__ import annotations
@@ -15,11 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from sheetlake.plans.lake import numbered, touch
 from sheetlake.session import warehouse_database
 
-# Configuration tables are collected to the driver only below this size.
-MAX_DECLARED_COLUMNS = 10_000
-
 
 class SchemaMismatch(RuntimeError):
     """An existing catalog table does not have the declared columns."""
@@ -45,9 +48,7 @@ class TableSpec:
 
 
 def table_specs(target_columns: DataFrame) -> list[TableSpec]:
-    """Declared tables in load order (a small configuration table, size-checked)."""
-    if target_columns.limit(MAX_DECLARED_COLUMNS + 1).count() > MAX_DECLARED_COLUMNS:
-        raise ValueError("target column declarations exceed the configuration size bound")
+    """Declared tables in load order, from the configuration table of their columns."""
     rows = target_columns.distinct().collect()
     by_table: dict[str, list] = {}
     for r in rows:
@@ -79,35 +80,59 @@ def required_null_counts(specs: list[TableSpec], sources: dict[str, DataFrame])
     return out
 
 
-def _qualified(spark: SparkSession, name: str) -> str:
-    return f"{warehouse_database(spark)}.{name}"
-
-
-def ensure_database(spark: SparkSession, location_root: str) -> str:
-    db = warehouse_database(spark)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location_root}/warehouse/{db}.db'")
-    return db
+def _versions(location_root: str) -> str:
+    return f"{location_root}/warehouse"
 
 
 def create_tables(spark: SparkSession, specs: list[TableSpec], location_root: str) -> None:
-    """Create each declared table if absent; fail, naming it, if an existing one differs."""
-    ensure_database(spark, location_root)
+    """Create each declared table if absent, over the newest complete version's files.
+
+    Fails, naming the table, if an existing table or existing files have other columns than
+    declared. Without any complete version, an empty one is written first.
+    """
+    versions = _versions(location_root)
+    complete = numbered(spark, versions, "version")
+    if not complete:
+        complete = [write_version(spark, specs, {}, location_root)]
+    database = warehouse_database(spark, location_root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location_root}/databases/{database}'")
     for spec in specs:
-        full = _qualified(spark, spec.name)
+        table, folder = f"{database}.{spec.name}", f"{versions}/version={complete[-1]}/{spec.name}"
         declared = [(c, t) for c, t, _ in spec.columns]
-        if spark.catalog.tableExists(full):
-            actual = [(f.name, f.dataType.simpleString()) for f in spark.table(full).schema]
+        known = spark.catalog.tableExists(table)
+        for found in ([spark.table(table)] if known else []) + [spark.read.parquet(folder)]:
+            actual = [(f.name, f.dataType.simpleString()) for f in found.schema]
             if actual != declared:
-                raise SchemaMismatch(f"table {full} has columns {actual}, declared {declared}")
+                raise SchemaMismatch(f"table {table} has columns {actual}, declared {declared}")
+        if known:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
         else:
-            spark.sql(f"CREATE TABLE {full} ({spec.ddl()}) USING parquet")
+            spark.sql(f"CREATE TABLE {table} ({spec.ddl()}) USING parquet LOCATION '{folder}'")
 
 
-def catalog_columns(spark: SparkSession, specs: list[TableSpec]) -> DataFrame:
+def write_version(spark: SparkSession, specs: list[TableSpec], sources: dict[str, DataFrame],
+                  location_root: str) -> int:
+    """Write every table into a new version folder and mark it complete; returns its number.
+
+    A table without a source is written empty.
+    """
+    versions = _versions(location_root)
+    number = max(numbered(spark, versions, "version", complete=False), default=0) + 1
+    for spec in specs:
+        rows = sources.get(spec.source_folder)
+        if rows is None:
+            rows = spark.createDataFrame([], spec.ddl())
+        rows.select(*spec.column_names).write.parquet(f"{versions}/version={number}/{spec.name}")
+    touch(spark, f"{versions}/version={number}/_SUCCESS")
+    return number
+
+
+def catalog_columns(spark: SparkSession, specs: list[TableSpec], location_root: str) -> DataFrame:
     """The columns of each declared table as the catalog reports them."""
-    rows = []
+    rows, database = [], warehouse_database(spark, location_root)
     for spec in specs:
-        for i, f in enumerate(spark.table(_qualified(spark, spec.name)).schema, start=1):
+        for i, f in enumerate(spark.table(f"{database}.{spec.name}").schema, start=1):
             rows.append((spec.name, i, f.name, f.dataType.simpleString()))
     schema = "table_name string, position int, column_name string, data_type string"
     return spark.createDataFrame(rows, schema)
@@ -125,8 +150,8 @@ def publish(spark: SparkSession, specs: list[TableSpec], sources: dict[str, Data
             location_root: str) -> DataFrame:
     """Check, then create and load every table in load order; report per table.
 
-    Loads replace a table's rows (``INSERT OVERWRITE``); columns are selected by name in
-    the table's order first, because ``insertInto`` binds by position.
+    Tables that exist with other columns than declared refuse the load before anything is
+    written.
     """
     nulls = {r.table_name: r.n for r in required_null_counts(specs, sources)
              .groupBy("table_name").agg(F.sum("null_values").alias("n")).collect()}
@@ -134,10 +159,9 @@ def publish(spark: SparkSession, specs: list[TableSpec], sources: dict[str, Data
     loaded: dict[str, int | None] = {s.name: None for s in specs}
     if ok:
         create_tables(spark, specs, location_root)
-        for spec in specs:
-            full = _qualified(spark, spec.name)
-            (sources[spec.source_folder].select(*spec.column_names)
-             .write.insertInto(full, overwrite=True))
-            loaded[spec.name] = spark.table(full).count()
+        write_version(spark, specs, sources, location_root)
+        create_tables(spark, specs, location_root)
+        database = warehouse_database(spark, location_root)
+        loaded = {s.name: spark.table(f"{database}.{s.name}").count() for s in specs}
     rows = [(s.name, int(nulls.get(s.name) or 0), ok, loaded[s.name]) for s in specs]
     return spark.createDataFrame(rows, PUBLISH_SCHEMA)

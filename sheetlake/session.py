@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 LAKE_ROOT_CONF = "sheetlake.lake.root"
@@ -63,15 +65,21 @@ def lake_root(spark: SparkSession) -> str:
     """Root folder of the lake zones.
 
     Taken from ``sheetlake.lake.root`` when set, else a ``sheetlake`` folder inside the
-    session's shared checkpoint folder, else one inside the catalog's warehouse folder
-    (``spark.sql.warehouse.dir``), which a cluster shares for its managed tables.
+    session's shared checkpoint folder, else one in the user's home folder on the default
+    file system, which all machines of a cluster share.
     """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_dir(spark)
+    if not base:
+        configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(configuration)
+        base = files.getHomeDirectory().toString()
     return base.rstrip("/") + "/sheetlake"
 
 
-def warehouse_database(spark: SparkSession) -> str:
-    return spark.conf.get(WAREHOUSE_DB_CONF, "dwh")
+def warehouse_database(spark: SparkSession, location_root: str) -> str:
+    """The configured database, else one of its own for each lake, so deliveries stay apart."""
+    own = "dwh_" + hashlib.sha1(location_root.encode("utf-8")).hexdigest()[:10]
+    return spark.conf.get(WAREHOUSE_DB_CONF, own)

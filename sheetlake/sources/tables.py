@@ -17,8 +17,6 @@ RAW_COLUMNS = ("banco", "cartera", "participacion", "ranking", "periodo", "tipo_
 RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS)
 LINE_COLUMNS = ("file_id",) + RAW_COLUMNS + ("product",)
 
-PRODUCTS = ("colocaciones", "depositos")
-
 
 # Declared schemas of the delivered tables. Reading with a declared schema skips the
 # footer-reading job Spark otherwise runs to infer one, which matters over many files.

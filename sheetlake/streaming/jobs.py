@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.operators import deliveries as V
 from sheetlake.operators import history as H
 from sheetlake.operators import star
-from sheetlake.plans.lake import CURATED, FUNCTIONAL, Lake, read_parquet, write_parquet
+from sheetlake.plans.lake import (CURATED, FUNCTIONAL, Lake, close_run, open_run, path_exists,
+                                  read_parquet, write_parquet)
 from sheetlake.sources import tables as T
 from sheetlake.streaming.notices import (batch_path, latest_version, notice_stream, read_before,
                                          run_available, table_glob)
@@ -26,8 +25,11 @@ def file_bucket(file_id: F.Column) -> F.Column:
 
 
 def stage_lines_by_bucket(lines: DataFrame, path: str) -> None:
-    """Write landed lines once, partitioned by file bucket, for per-batch lookups."""
-    (lines.withColumn("file_bucket", file_bucket(F.col("file_id")))
+    """Write landed lines once, partitioned by file bucket, for per-batch lookups.
+
+    Rows are first gathered by bucket, so each folder gets few files; large buckets are split.
+    """
+    (lines.withColumn("file_bucket", file_bucket(F.col("file_id"))).hint("rebalance", "file_bucket")
      .write.mode("overwrite").partitionBy("file_bucket").parquet(path))
 
 
@@ -86,7 +88,7 @@ def track_latest(spark: SparkSession, notices_path: str, lines: DataFrame, out_p
         batch_first = batch.groupBy("file_id").agg(F.min("arrived_at").alias("first_arrival"))
         before = read_before(spark, arrivals, batch_id)
         write_parquet(batch_first, batch_path(arrivals, batch_id))
-        everything = spark.read.parquet(arrivals).where(F.col("batch_id") <= batch_id)
+        everything = read_before(spark, arrivals, batch_id + 1)
         firsts = everything.groupBy("file_id").agg(F.min("first_arrival").alias("first_arrival"))
         if before is not None:
             prev = before.groupBy("file_id").agg(F.min("first_arrival").alias("prev"))
@@ -131,45 +133,49 @@ def record_arrivals(spark: SparkSession, notices_path: str, state_path: str,
 
 def arrival_counts_from(spark: SparkSession, state_path: str) -> DataFrame:
     """Files per product and UTC day of first arrival, over every recorded batch."""
-    recorded = spark.read.parquet(f"{state_path}/arrivals")
+    recorded = read_before(spark, f"{state_path}/arrivals")
     firsts = recorded.groupBy("file_id").agg(F.min("first_arrival").alias("first_arrival"),
                                              F.max("product").alias("product"))
     return V.arrival_counts(firsts)
 
 
-def _run_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    lake = Lake.of(spark, system="stream", source=tables_dir)
-    run = uuid.uuid4().hex
-    return lake.scratch(f"{name}/{run}"), run
+def _staged_lines(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """The landed lines by file bucket; a resumed run finds them staged."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        stage_lines_by_bucket(T.ranking_lines(spark, tables_dir), path)
+    return read_parquet(spark, path)
 
 
 def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the notice log and curate each notified file's lines exactly once."""
-    state, run = _run_dirs(spark, tables_dir, "ingest")
+    """Stream the notice log and curate each notified file's lines exactly once.
+
+    A stream that stopped goes on from its saved progress, in this process or another.
+    """
     lake = Lake.of(spark, system="stream", source=tables_dir)
-    staged = lake.scratch(f"lines_by_bucket/{run}")
-    stage_lines_by_bucket(T.ranking_lines(spark, tables_dir), staged)
+    run = open_run(spark, lake.scratch("ingest_open"))
+    lines = _staged_lines(spark, tables_dir, lake.scratch(f"ingest/{run}/lines"))
     out = lake.path(CURATED, f"ingested/{run}")
-    ingest_files(spark, table_glob(tables_dir, "report_files"), read_parquet(spark, staged),
-                 out, state)
-    return read_parquet(spark, out).select(*T.LINE_COLUMNS)
+    ingest_files(spark, table_glob(tables_dir, "report_files"), lines, out, lake.scratch(f"ingest/{run}"))
+    close_run(spark, lake.scratch("ingest_open"), run)
+    return read_before(spark, out).select(*T.LINE_COLUMNS)
 
 
 def stream_latest_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the notice log and maintain the current figures table."""
-    state, run = _run_dirs(spark, tables_dir, "latest")
+    """Stream the notice log and maintain the current figures table; resumes like the ingest."""
     lake = Lake.of(spark, system="stream", source=tables_dir)
-    staged = lake.scratch(f"lines_by_bucket/{run}")
-    stage_lines_by_bucket(T.ranking_lines(spark, tables_dir), staged)
+    run = open_run(spark, lake.scratch("latest_open"))
+    lines = _staged_lines(spark, tables_dir, lake.scratch(f"latest/{run}/lines"))
     out = lake.path(FUNCTIONAL, f"latest_figures/{run}")
-    track_latest(spark, table_glob(tables_dir, "report_files"), read_parquet(spark, staged),
-                 out, state)
-    last = spark.read.parquet(out).agg(F.max("batch_id")).collect()[0][0]
-    return read_parquet(spark, batch_path(out, last)).select(*H.LATEST_COLUMNS)
+    track_latest(spark, table_glob(tables_dir, "report_files"), lines, out, lake.scratch(f"latest/{run}"))
+    close_run(spark, lake.scratch("latest_open"), run)
+    return latest_version(spark, out).select(*H.LATEST_COLUMNS)
 
 
 def stream_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the notice log and count files per product and UTC day of first arrival."""
-    state, _ = _run_dirs(spark, tables_dir, "arrivals")
+    lake = Lake.of(spark, system="stream", source=tables_dir)
+    run = open_run(spark, lake.scratch("arrivals_open"))
+    state = lake.scratch(f"arrivals/{run}")
     record_arrivals(spark, table_glob(tables_dir, "report_files"), state)
+    close_run(spark, lake.scratch("arrivals_open"), run)
     return arrival_counts_from(spark, state)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetlake.plans.lake import path_exists
+from sheetlake.plans.lake import numbered
 
 
 def table_glob(folder: str, name: str) -> str:
@@ -38,21 +37,15 @@ def batch_path(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
 
 
-def read_before(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
-    """Ledger entries written by batches before ``batch_id`` (None when there are none)."""
-    if not path_exists(spark, base):
+def read_before(spark: SparkSession, base: str, batch_id: int | None = None) -> DataFrame | None:
+    """What whole batches before ``batch_id`` wrote, or all whole batches; None without any."""
+    batches = [b for b in numbered(spark, base, "batch_id") if batch_id is None or b < batch_id]
+    if not batches:
         return None
-    df = spark.read.parquet(base)
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    return spark.read.option("basePath", base).parquet(*[batch_path(base, b) for b in batches]).drop("batch_id")
 
 
-def latest_version(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
-    """The table version written by the latest batch before ``batch_id``."""
-    if not path_exists(spark, base):
-        return None
-    versions = spark.read.parquet(base)
-    last = (versions.where(F.col("batch_id") < batch_id)
-            .agg(F.max("batch_id")).collect()[0][0])
-    if last is None:
-        return None
-    return spark.read.parquet(batch_path(base, last))
+def latest_version(spark: SparkSession, base: str, batch_id: int | None = None) -> DataFrame | None:
+    """The table version written by the latest whole batch before ``batch_id``, or by the last one."""
+    batches = [b for b in numbered(spark, base, "batch_id") if batch_id is None or b < batch_id]
+    return spark.read.parquet(batch_path(base, batches[-1])) if batches else None

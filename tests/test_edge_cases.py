@@ -162,11 +162,6 @@ def test_extraction_ignores_input_order_and_partitioning(spark, folder):
     assert_same_rows(mixed, [tuple(r) for r in plain.collect()])
 
 
-def test_stringify_cells_gives_text_and_empty_for_null(spark):
-    df = spark.createDataFrame([(1.5, None, "x")], "a double, b int, c string")
-    assert df.select(star.M.stringify_cells("a", "b", "c")).collect()[0][0] == ["1.5", "", "x"]
-
-
 def test_blank_section_title_is_null_not_previous(spark):
     # made-up layout with two sections; the second title cell is blank
     layouts = spark.createDataFrame(
