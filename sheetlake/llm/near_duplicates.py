@@ -53,7 +53,7 @@ def prob_minhash(hashes: np.ndarray, owners: np.ndarray, texts: int, size: int =
         times, draw, found = np.zeros(len(active)), 0, []
         while len(active):
             draw += 1
-            bits = mix(hashes[active] + np.uint64(draw) * np.uint64(0x9E3779B97F4A7C15))
+            bits = mix(hashes[active] + np.uint64(draw * 0x9E3779B97F4A7C15 % (1 << 64)))
             times = times - np.log(((bits >> np.uint64(11)) + 0.5) / (1 << 53)) / weights[active]
             soon = times <= until[owners[active]]
             active, times, bits = active[soon], times[soon], bits[soon]
