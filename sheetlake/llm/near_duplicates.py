@@ -8,8 +8,8 @@ components are taken are never drawn.
 
 Exact copies are first put together. Documents that agree in a whole band are candidates;
 within each group of candidates all are compared with one leader, never with each other, and
-verified by the Jaccard similarity of their shingle sets. Groups that still hold several
-classes are compared again with another leader until a pass finds no new link.
+verified by the Jaccard similarity of their shingle sets. Classes that still share a group
+are compared with several other leaders, until a pass finds no new link.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COMPONENTS = 64
 BAND_ROWS = 4
+LATER_LEADERS = 8
 
 
 def prob_minhash(hashes: np.ndarray, owners: np.ndarray, texts: int, size: int = COMPONENTS) -> np.ndarray:
@@ -127,11 +128,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     texts = checkpointed(docs.where("text is not null").join(bands.select("doc_id").distinct(), "doc_id", "left_semi"))
     passes = 0
     while True:
-        order = F.xxhash64("class_id", F.lit(passes)) if passes else F.lit(0)
+        orders = ([F.xxhash64("class_id", F.lit(passes * LATER_LEADERS + i)) for i in range(LATER_LEADERS)]
+                  if passes else [F.lit(0).cast("bigint")])
         members = (bands.groupBy("band", "key", "class_id")
                    .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(passes)), "doc_id")).alias("one"))
                    .select("band", "key", "class_id", "one.doc_id"))
-        leaders = members.groupBy("band", "key").agg(F.min(F.struct(order, "class_id", "doc_id")).alias("leader"))
+        first = [F.min(F.struct(order.alias("order"), "class_id", "doc_id")) for order in orders]
+        leaders = (members.groupBy("band", "key").agg(F.array(*first).alias("leaders"))
+                   .select("band", "key", F.explode("leaders").alias("leader")))
         pairs = (members.join(leaders, ["band", "key"]).where("class_id <> leader.class_id")
                  .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"),
                          F.col("leader.class_id").alias("class_a"), F.col("class_id").alias("class_b")).distinct())
