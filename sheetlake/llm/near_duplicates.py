@@ -8,8 +8,8 @@ components are taken are never drawn.
 
 Exact copies are first put together. Documents that agree in a whole band are candidates;
 within each group of candidates all are compared with one leader, never with each other, and
-verified by the Jaccard similarity of their shingle sets. Classes that still share a group
-are compared with several other leaders, until a pass finds no new link.
+verified by the Jaccard similarity of their shingle sets. Classes that still share a group of
+three or more are compared with several other leaders, until a pass joins nothing in it.
 """
 
 from __future__ import annotations
@@ -143,15 +143,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         both = one.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         links = checkpointed(both.where(_jaccard("text_a", "text_b") >= similarity)
                              .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-        if links.isEmpty():
+        bands = bands.withColumn("moved", F.lit(False))
+        if not links.isEmpty():
+            merged = components(links).select(F.col("node").alias("class_id"), "label")
+            bands, copies = (df.join(merged, "class_id", "left").withColumn("moved", F.col("label").isNotNull())
+                             .withColumn("class_id", F.coalesce("label", "class_id")).drop("label")
+                             for df in (bands, copies))
+            bands, copies = checkpointed(bands), checkpointed(copies.drop("moved"))
+        groups = bands.groupBy("band", "key").agg(
+            (F.min("class_id") < F.max("class_id")).alias("several"), F.count("*").alias("members"),
+            F.bool_or("moved").alias("moved"))
+        unsettled = F.col("moved") if passes else F.col("members") > 2
+        bands = checkpointed(bands.drop("moved").join(groups.where(F.col("several") & unsettled).select("band", "key"),
+                                                      ["band", "key"], "left_semi"))
+        if bands.isEmpty():
             break
-        merged = components(links).select(F.col("node").alias("class_id"), "label")
-        bands, copies = (checkpointed(df.join(merged, "class_id", "left")
-                                      .withColumn("class_id", F.coalesce("label", "class_id")).drop("label"))
-                         for df in (bands, copies))
-        open_groups = bands.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-        bands = checkpointed(bands.join(open_groups.where("low <> high").select("band", "key"),
-                                        ["band", "key"], "left_semi"))
         passes += 1
     return (signed.select("doc_id", "copy").join(copies.select("copy", "class_id"), "copy", "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "doc_id")).alias("class_id")))
