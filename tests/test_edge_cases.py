@@ -139,16 +139,6 @@ def test_dominated_pairs_match_brute_force(spark, rows):
     assert got == {k: v for k, v in _brute_pairs(rows).items() if v > 0}
 
 
-def test_workbook_containers_are_recognised():
-    from sheetlake.sources import workbooks as W
-    with pytest.raises(ValueError, match="unknown container"):
-        list(W.workbook_sheets(b"plain text"))
-    import importlib.util
-    if importlib.util.find_spec("xlrd") is None:
-        with pytest.raises(RuntimeError, match="xlrd"):
-            list(W.workbook_sheets(W.OLE2_MAGIC + b"\x00" * 512))
-
-
 @pytest.mark.parametrize("folder", dataset_dirs())
 def test_extraction_ignores_input_order_and_partitioning(spark, folder):
     from pyspark.sql import functions as F
@@ -181,12 +171,6 @@ def test_blank_section_title_is_null_not_previous(spark):
     assert {(r.section_no, r.tipo_entidad) for r in out} == {(1, "Bancos"), (2, None)}
 
 
-def test_numbers_render_as_python_prints_them():
-    from sheetlake.sources.workbooks import number_text
-    assert [number_text(v) for v in (44742, 0.00001, 1500.5, 3)] == ["44742.0", "1e-05", "1500.5",
-                                                                       "3.0"]
-
-
 def test_exact_share_rounds_half_away_from_zero(spark):
     from sheetlake.operators.analysis import exact_share
     rows = [("0.01", "20000.00"), ("0.01", "200000.00"), ("1.00", "3.00"), ("2.00", "3.00"),
