@@ -8,7 +8,8 @@ components are taken are never drawn.
 
 Exact copies are first put together. Documents that agree in a whole band are candidates;
 within each group of candidates all are compared with one leader, never with each other, and
-verified by the Jaccard similarity of their shingle sets. Classes that still share a group of
+verified by the Jaccard similarity of their shingle sets, unless the sizes of the sets alone
+rule it out. Classes that still share a group of
 three or more are compared with several other leaders, until a pass joins nothing in it.
 """
 
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from sheetlake.llm.blocks import checkpointed, documents
 from sheetlake.llm.components import components
@@ -33,18 +34,22 @@ BAND_ROWS = 4
 LATER_LEADERS = 8
 
 
-def prob_minhash(hashes: np.ndarray, owners: np.ndarray, texts: int, size: int = COMPONENTS) -> np.ndarray:
-    """Signatures (one row per text) of weighted elements; a text without elements gets zeros.
-
-    ``size`` is a power of two. Repeated elements of one text add up to its weight.
-    """
+def weighted(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct elements, their texts, and how often the text repeats them."""
     order = np.lexsort((hashes, owners))
     hashes, owners = hashes[order], owners[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
     first = np.flatnonzero(new)
-    weights = np.diff(np.append(first, len(hashes))).astype(float)
-    hashes, owners = hashes[first], owners[first]
+    return hashes[first], owners[first], np.diff(np.append(first, len(hashes))).astype(float)
+
+
+def prob_minhash(hashes: np.ndarray, owners: np.ndarray, weights: np.ndarray, texts: int,
+                 size: int = COMPONENTS) -> np.ndarray:
+    """Signatures (one row per text) of weighted elements; a text without elements gets zeros.
+
+    ``size`` is a power of two. Elements are distinct within a text.
+    """
     total = np.bincount(owners, weights, texts)
     signatures = np.zeros((texts, size), np.uint64)
     open_texts = total > 0
@@ -71,14 +76,16 @@ def prob_minhash(hashes: np.ndarray, owners: np.ndarray, texts: int, size: int =
     return signatures
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """One hash per band of each text's signature; none for a text without words."""
+@F.arrow_udf(StructType().add("bands", ArrayType(LongType())).add("shingles", LongType()))
+def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """One hash per band of each text's signature (none without words), and its distinct shingles."""
     for texts in batches:
-        keys, sizes = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+        keys, sizes, counts = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)], [np.empty(0, np.int64)]
         for part in small_parts(texts):
             words = hash_words(part)
-            signature = prob_minhash(*shingles(words, SHINGLE_WORDS), len(part))
+            hashes, owners, weights = weighted(*shingles(words, SHINGLE_WORDS))
+            counts.append(np.bincount(owners, minlength=len(part)))
+            signature = prob_minhash(hashes, owners, weights, len(part))
             band = np.zeros((len(part), COMPONENTS // BAND_ROWS), np.uint64)
             for row in range(BAND_ROWS):
                 band = mix(band * np.uint64(31) + signature[:, row::BAND_ROWS])
@@ -86,7 +93,8 @@ def _bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             keys.append(band[filled].ravel())
             sizes.append(filled * band.shape[1])
         ends = np.cumsum(np.concatenate(sizes))
-        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(keys).view(np.int64))
+        bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(keys).view(np.int64))
+        yield pa.StructArray.from_arrays([bands, pa.array(np.concatenate(counts), pa.int64())], ["bands", "shingles"])
 
 
 @F.arrow_udf(DoubleType())
@@ -116,12 +124,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     without ``doc_id`` are left out; rows that share one are one document with several texts.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    signed = checkpointed(docs.select("doc_id", F.md5("text").alias("copy"), _bands("text").alias("bands")))
+    signed = checkpointed(docs.select("doc_id", F.md5("text").alias("copy"), _signed("text").alias("signed"))
+                          .select("doc_id", "copy", "signed.*"))
     filled = signed.where(F.size("bands") > 0)
     copies = checkpointed(filled.groupBy("copy").agg(F.min("doc_id").alias("original"))
                           .withColumn("class_id", F.col("original")))
     originals = filled.join(copies.select("copy", F.col("original").alias("doc_id")), ["copy", "doc_id"], "left_semi")
-    bands = checkpointed(originals.select("doc_id", F.posexplode("bands").alias("band", "key")))
+    bands = checkpointed(originals.select("doc_id", "shingles", F.posexplode("bands").alias("band", "key")))
     crowded = bands.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
     bands = checkpointed(bands.join(crowded.select("band", "key"), ["band", "key"], "left_semi")
                          .withColumn("class_id", F.col("doc_id")))
@@ -131,12 +140,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         orders = ([F.xxhash64("class_id", F.lit(passes * LATER_LEADERS + i)) for i in range(LATER_LEADERS)]
                   if passes else [F.lit(0).cast("bigint")])
         members = (bands.groupBy("band", "key", "class_id")
-                   .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(passes)), "doc_id")).alias("one"))
-                   .select("band", "key", "class_id", "one.doc_id"))
-        first = [F.min(F.struct(order.alias("order"), "class_id", "doc_id")) for order in orders]
+                   .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(passes)), "doc_id", "shingles")).alias("one"))
+                   .select("band", "key", "class_id", "one.doc_id", "one.shingles"))
+        first = [F.min(F.struct(order.alias("order"), "class_id", "doc_id", "shingles")) for order in orders]
         leaders = (members.groupBy("band", "key").agg(F.array(*first).alias("leaders"))
                    .select("band", "key", F.explode("leaders").alias("leader")))
-        pairs = (members.join(leaders, ["band", "key"]).where("class_id <> leader.class_id")
+        near_size = (F.least("shingles", "leader.shingles")
+                     >= similarity * F.greatest("shingles", "leader.shingles"))
+        pairs = (members.join(leaders, ["band", "key"]).where(F.expr("class_id <> leader.class_id") & near_size)
                  .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"),
                          F.col("leader.class_id").alias("class_a"), F.col("class_id").alias("class_b")).distinct())
         one = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")

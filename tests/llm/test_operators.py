@@ -90,7 +90,7 @@ def test_signatures_estimate_probability_jaccard():
     agree = []
     for shift in range(40):
         hashes = np.concatenate([left, right]) * np.uint64(7919) + np.uint64(shift << 40)
-        a, b = near_duplicates.prob_minhash(hashes, np.repeat([0, 1], 300), 2)
+        a, b = near_duplicates.prob_minhash(hashes, np.repeat([0, 1], 300), np.ones(600), 2)
         agree.append((a == b).mean())
     assert abs(np.mean(agree) - 240 / 360) < 0.04
 
