@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetlake.operators.running import null_safe_join, total_before
+
 PRODUCT_LOANS = "colocaciones"
 PRODUCT_DEPOSITS = "depositos"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL (group keys may be NULL)."""
-    right = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                         *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
-    return left.join(right, cond).drop(*[f"_r_{k}" for k in keys])
-
-
 def recomputed_shares(typed: DataFrame) -> DataFrame:
     """Each institution's share recomputed from balances of its report and period.
 
@@ -29,7 +23,7 @@ def recomputed_shares(typed: DataFrame) -> DataFrame:
     totals = (rows.groupBy("file_id", "periodo")
               .agg(F.sum("monto").alias("_total")))
     wanted = rows.where(F.col("banco").isNotNull() & F.col("monto").isNotNull())
-    joined = _null_safe_join(wanted, totals, ["file_id", "periodo"])
+    joined = null_safe_join(wanted, totals, ["file_id", "periodo"])
     return joined.select("file_id", "banco", "periodo", "tipo_entidad", "monto",
                          F.col("participacion").alias("reported"),
                          exact_share("monto", "_total").alias("computed"))
@@ -55,19 +49,17 @@ def recomputed_ranks(typed: DataFrame) -> DataFrame:
     """Ranks recomputed from balances within report, period and category.
 
     computed = 1 + rows with a strictly larger balance, for positive balances; ties share
-    a rank; NULL for NULL or non-positive balances. Rows are first counted per distinct
-    positive balance; the ranking window runs over those distinct values only and is
-    joined back, so no task ever holds all rows of a large group.
+    a rank; NULL for NULL or non-positive balances. Rows are counted per distinct positive
+    balance, the counts of larger balances are added up in two bounded steps, and the ranks
+    are joined back, so no task ever holds all rows of a large group.
     """
     rows = typed.distinct()
     group = ["file_id", "periodo", "tipo_entidad"]
     counts = (rows.where(F.col("monto") > 0)
               .groupBy(*group, "monto").agg(F.count(F.lit(1)).alias("_n")))
-    w = (Window.partitionBy(*group).orderBy(F.col("monto").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.select(*[F.col(c).alias(f"_k_{c}") for c in group],
-                          F.col("monto").alias("_k_monto"),
-                          (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("computed"))
+    ranks = total_before(counts, group, "monto", "_n", "_larger", descending=True).select(
+        *[F.col(c).alias(f"_k_{c}") for c in group], F.col("monto").alias("_k_monto"),
+        (F.col("_larger") + 1).cast("int").alias("computed"))
     cond = ([F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in group]
             + [F.col("monto") == F.col("_k_monto")])
     return (rows.where(F.col("banco").isNotNull())
@@ -239,13 +231,10 @@ def rank_history(monthly: DataFrame) -> DataFrame:
     group = ["market", "tipoproducto", "month"]
     rows = monthly.where(F.col("monto").isNotNull())
     counts = rows.groupBy(*group, "monto").agg(F.count(F.lit(1)).alias("_n"))
-    larger = (Window.partitionBy(*group).orderBy(F.col("monto").desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    places = counts.select(*group, "monto",
-                           (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1)
-                           .cast("int").alias("place"))
+    places = total_before(counts, group, "monto", "_n", "_larger", descending=True).select(
+        *group, "monto", (F.col("_larger") + 1).cast("int").alias("place"))
     totals = rows.groupBy(*group).agg(F.sum("monto").alias("_total"))
-    keyed = _null_safe_join(_null_safe_join(rows, places, group + ["monto"]), totals, group)
+    keyed = null_safe_join(null_safe_join(rows, places, group + ["monto"]), totals, group)
     series = Window.partitionBy("market", "banco", "tipoproducto").orderBy("month")
     prev = F.lag("monto").over(series)
     return keyed.select(

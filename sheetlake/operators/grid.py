@@ -205,20 +205,22 @@ def sheet_problems(sheet_rows: DataFrame, report_files: DataFrame,
     missing_sheet: no rows under the report sheet name.
     too_narrow:    the widest report-sheet row has fewer than 14 cells.
     too_short:     no row at the last section's title row (also when the layout is unknown).
+
+    All three come from one scan of the sheet rows, joined to the notices.
     """
-    missing = missing_report_sheets(sheet_rows, report_files).select(
-        "file_id", F.lit("missing_sheet").alias("problem"))
-    info = layout_info(report_layouts)
-    per_sheet = (report_sheet_rows(sheet_rows, report_files)
-                 .join(info, "layout", "left")
-                 .groupBy("file_id")
-                 .agg(F.max(F.size("cells")).alias("width"),
-                      F.max(F.col("row_no") == F.col("last_title_row")).alias("has_last_title")))
-    shaped = per_sheet.select("file_id", F.explode(F.array_compact(F.array(
+    rows = sheet_rows.select("file_id", F.col("sheet_name").alias("report_sheet"), "row_no",
+                             F.size("cells").alias("cells"), F.lit(True).alias("present"))
+    shapes = (workbook_notices(report_files)
+              .join(layout_info(report_layouts), "layout", "left")
+              .join(rows, ["file_id", "report_sheet"], "left")
+              .groupBy("file_id")
+              .agg(F.max("present").alias("present"), F.max("cells").alias("width"),
+                   F.max(F.col("row_no") == F.col("last_title_row")).alias("has_last_title")))
+    return shapes.select("file_id", F.explode(F.array_compact(F.array(
+        F.when(F.col("present").isNull(), F.lit("missing_sheet")),
         F.when(F.col("width") < MIN_WIDTH, F.lit("too_narrow")),
-        F.when(~F.coalesce(F.col("has_last_title"), F.lit(False)), F.lit("too_short")),
+        F.when(F.col("present") & ~F.coalesce(F.col("has_last_title"), F.lit(False)), F.lit("too_short")),
     ))).alias("problem"))
-    return missing.unionByName(shaped)
 
 
 def layout_problems(report_layouts: DataFrame) -> DataFrame:

@@ -9,47 +9,38 @@ hot group). Instead, y is replaced by its dense rank r within the group and the
 * a row with rank r *queries* block (L, (r >> L) - 1) for each bit L set in r. Those
   blocks are disjoint and together cover exactly the ranks 0 .. r-1.
 
-Within each (group, level, block), a running count of inserted rows ordered by x -- with
-queries placed before inserts of equal x -- gives the number of rows in the block with a
-strictly smaller x. Summing over a row's query blocks counts the rows it dominates. The
-work is O(n log n) rows and every step is a shuffle, an aggregate or a window that Spark
-can spill, so no group must fit in memory.
+Inserts and queries are counted per (group, level, block) and distinct x. The running total
+of inserts at smaller x, times the queries at x, summed over all blocks, is the number of
+dominated pairs. The work is O(n log n) rows, and both running totals are taken in bounded
+steps (see ``total_before``), so no task holds a whole group or block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetlake.operators.running import null_safe_join, total_before
+
 
 def dominated_pair_counts(df: DataFrame, group_cols: list[str], x: str, y: str) -> DataFrame:
     """Per group, the number of unordered pairs where one row exceeds the other in x and y.
 
     Rows with NULL x or y are ignored. Groups without such a pair are omitted. Group
     columns may hold NULLs, which form their own group.
-
-    The rank of y is taken over the group's *distinct* y values and joined back, so no
-    step co-locates all rows of a group; the counting window is keyed by (group, level,
-    block), which spreads a hot group over its blocks.
     """
     keyed = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
              .select(*[F.col(c) for c in group_cols], F.col(x).alias("_x"), F.col(y).alias("_y")))
-    by_group = Window.partitionBy(*group_cols)
-    values = keyed.select(*group_cols, "_y").distinct()
-    ranks = values.select(
-        *[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_y").alias("_gy"),
-        (F.dense_rank().over(by_group.orderBy("_y")) - 1).cast("long").alias("_r"),
-        (F.count(F.lit(1)).over(by_group) - 1).cast("long").alias("_top"))
-    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols] + [F.col("_y") == F.col("_gy")]
-    ranked = keyed.join(ranks, cond).select(
-        *group_cols, "_x", "_r", "_top",
-        F.when(F.col("_top") > 0, F.floor(F.log2(F.col("_top"))).cast("int") + 1)
-        .otherwise(F.lit(1)).alias("_levels"))
+    values = keyed.select(*group_cols, "_y").distinct().withColumn("_one", F.lit(1))
+    ranks = total_before(values, group_cols, "_y", "_one", "_r").drop("_one")
+    tops = values.groupBy(*group_cols).agg((F.count(F.lit(1)) - 1).alias("_top"))
+    ranked = null_safe_join(null_safe_join(keyed, ranks, [*group_cols, "_y"]), tops, group_cols)
+    last_level = F.when(F.col("_top") > 0, F.floor(F.log2(F.col("_top"))).cast("int")).otherwise(F.lit(0))
     # Per level: a query when the level's bit of the rank is set, aimed at the even block
     # just below; and an insert only into even blocks that have a next block, since no
     # query ever reads an odd block or the last one.
     levels = ranked.select(*group_cols, "_x", "_r", "_top",
-                           F.explode(F.sequence(F.lit(0), F.col("_levels") - 1)).alias("_lev"))
+                           F.explode(F.sequence(F.lit(0), last_level)).alias("_lev"))
     shifted = F.expr("shiftright(_r, _lev)")
     queried = (F.expr("_r & shiftleft(1L, _lev)") != 0)
     useful_insert = (((shifted % 2) == 0)
@@ -59,10 +50,10 @@ def dominated_pair_counts(df: DataFrame, group_cols: list[str], x: str, y: str)
                 .where(F.when(F.col("_kind") == 1, useful_insert).otherwise(queried))
                 .select(*group_cols, "_x", "_lev", "_kind",
                         (shifted - (1 - F.col("_kind"))).alias("_blk")))
-    block = (Window.partitionBy(*group_cols, "_lev", "_blk").orderBy("_x", "_kind")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = (exploded.withColumn("_below", F.sum("_kind").over(block))
-               .where(F.col("_kind") == 0))
-    return (counted.groupBy(*group_cols)
-            .agg(F.sum("_below").cast("bigint").alias("pairs"))
+    block = [*group_cols, "_lev", "_blk"]
+    events = exploded.groupBy(*block, "_x").agg(
+        F.sum("_kind").alias("_inserts"), F.sum(1 - F.col("_kind")).alias("_queries"))
+    return (total_before(events, block, "_x", "_inserts", "_below")
+            .groupBy(*group_cols)
+            .agg(F.sum(F.col("_below") * F.col("_queries")).cast("bigint").alias("pairs"))
             .where(F.col("pairs") > 0))

@@ -2,14 +2,17 @@
 
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sheetlake.functions import labels as L
 from sheetlake.operators import grid
 from sheetlake.operators import star
 from sheetlake.operators.pairs import dominated_pair_counts
+from sheetlake.operators.running import total_before
 from sheetlake.sources import tables as T
 from tests.compare import assert_same_rows
 from tests.conftest import dataset_dirs
@@ -139,9 +142,20 @@ def test_dominated_pairs_match_brute_force(spark, rows):
     assert got == {k: v for k, v in _brute_pairs(rows).items() if v > 0}
 
 
+def test_running_total_of_one_large_group_matches_a_direct_count(spark):
+    cents = np.arange(1_000_000) * 7919 % 400_000 - 1000
+    rows = spark.range(1_000_000).select(
+        F.lit(None).cast("string").alias("g"),
+        ((F.col("id") * 7919 % 400_000 - 1000) / 100).cast("decimal(10,2)").alias("v"))
+    counts = rows.groupBy("g", "v").agg(F.count("*").alias("n"))
+    found = (total_before(counts, ["g"], "v", "n", "larger", descending=True)
+             .select((F.col("v") * 100).cast("bigint").alias("cents"), "larger").toPandas())
+    assert len(found) == 400_000
+    assert (found["larger"] == len(cents) - np.searchsorted(np.sort(cents), found["cents"], "right")).all()
+
+
 @pytest.mark.parametrize("folder", dataset_dirs())
 def test_extraction_ignores_input_order_and_partitioning(spark, folder):
-    from pyspark.sql import functions as F
     files, layouts = T.report_files(spark, folder), T.report_layouts(spark, folder)
     sheets = T.sheet_rows(spark, folder)
     shuffled = sheets.orderBy(F.rand(7)).repartition(7)

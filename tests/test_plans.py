@@ -47,6 +47,10 @@ def test_extraction_scans_sheets_once_and_stays_in_the_jvm(spark, folder):
         assert python_node not in plan
 
 
+def test_sheet_problems_come_from_one_scan(spark, folder):
+    assert plan_text(extraction.sheet_shape_check(spark, folder)).count("sheet_rows.parquet") == 1
+
+
 def test_star_fact_is_one_partial_and_final_aggregate(spark, folder):
     from sheetlake.operators import star as S
     from sheetlake.sources import tables as T
