@@ -22,19 +22,15 @@ def sentinel_profile(lines: DataFrame) -> DataFrame:
             .where(F.col("sentinel_values") > 0))
 
 
-def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines into (accepted, quarantined).
+def flag_unreadable(lines: DataFrame) -> DataFrame:
+    """Add ``bad_column``, the first measure in report order whose text cannot become its decimal.
 
-    A line is quarantined when a measure's text is present but cannot become its decimal;
-    ``bad_column`` names the first such measure in report order.
+    It is NULL when every measure is readable or absent.
     """
     converters = {"cartera": M.balance, "participacion": M.share, "ranking": M.rank}
     checks = [F.when(F.col(c).isNotNull() & conv(c).isNull(), F.lit(c))
               for c, conv in converters.items()]
-    flagged = lines.withColumn("bad_column", F.coalesce(*checks))
-    accepted = flagged.where(F.col("bad_column").isNull()).drop("bad_column")
-    quarantined = flagged.where(F.col("bad_column").isNotNull())
-    return accepted, quarantined
+    return lines.withColumn("bad_column", F.coalesce(*checks))
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:

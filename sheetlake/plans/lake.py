@@ -68,9 +68,9 @@ class Lake:
         return f"{self.root}/work/{self.system}/{name}"
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace a zone dataset whole."""
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace a zone dataset whole, in one folder per value of the partition columns."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

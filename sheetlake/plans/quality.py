@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetlake.operators import quality as Q
 from sheetlake.operators import star
@@ -17,14 +18,13 @@ def sentinel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def measure_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside lines whose measures cannot be typed; pass the rest on unchanged.
 
-    Both outputs come from one pass: the flagged lines are written once and each side is
-    read back from that dataset, so the conversion runs a single time.
+    The flagged lines are written once, in the folders ``quarantined=true`` and
+    ``quarantined=false`` of ``checked_lines``, so one scan and one conversion give both sides.
     """
-    lake = Lake.of(spark, source=tables_dir)
-    accepted, quarantined = Q.quarantine_split(T.ranking_lines(spark, tables_dir))
-    write_parquet(quarantined, lake.path(CURATED, "quarantine"))
-    write_parquet(accepted, lake.path(CURATED, "accepted"))
-    return read_parquet(spark, lake.path(CURATED, "quarantine"))
+    path = Lake.of(spark, source=tables_dir).path(CURATED, "checked_lines")
+    flagged = Q.flag_unreadable(T.ranking_lines(spark, tables_dir))
+    write_parquet(flagged.withColumn("quarantined", F.col("bad_column").isNotNull()), path, "quarantined")
+    return read_parquet(spark, path).where("quarantined = 'true'").select(*flagged.columns)
 
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
