@@ -9,8 +9,10 @@ components are taken are never drawn.
 Exact copies are first put together. Documents that agree in a whole band are candidates;
 within each group of candidates all are compared with one leader, never with each other, and
 verified by the Jaccard similarity of their shingle sets, unless the sizes of the sets alone
-rule it out. Classes that still share a group of
-three or more are compared with several other leaders, until a pass joins nothing in it.
+rule it out. A quarter of the bands goes first: it joins most copies, so that the other bands
+compare whole classes instead of meeting the same documents again. Classes that still share a
+group of three or more are then compared with several other leaders, a few times at least and
+until a pass joins nothing in it.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COMPONENTS = 64
 BAND_ROWS = 4
+FIRST_BANDS = 4
 LATER_LEADERS = 8
+SURE_PASSES = 3
 
 
 def weighted(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,11 +139,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     bands = checkpointed(bands.join(crowded.select("band", "key"), ["band", "key"], "left_semi")
                          .withColumn("class_id", F.col("doc_id")))
     texts = checkpointed(docs.where("text is not null").join(bands.select("doc_id").distinct(), "doc_id", "left_semi"))
+    early = F.col("band") < FIRST_BANDS
     passes = 0
     while True:
         orders = ([F.xxhash64("class_id", F.lit(passes * LATER_LEADERS + i)) for i in range(LATER_LEADERS)]
-                  if passes else [F.lit(0).cast("bigint")])
-        members = (bands.groupBy("band", "key", "class_id")
+                  if passes > 1 else [F.lit(0).cast("bigint")])
+        compared = bands.where(early if passes == 0 else ~early) if passes < 2 else bands
+        members = (compared.groupBy("band", "key", "class_id")
                    .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(passes)), "doc_id", "shingles")).alias("one"))
                    .select("band", "key", "class_id", "one.doc_id", "one.shingles"))
         first = [F.min(F.struct(order.alias("order"), "class_id", "doc_id", "shingles")) for order in orders]
@@ -164,7 +170,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         groups = bands.groupBy("band", "key").agg(
             (F.min("class_id") < F.max("class_id")).alias("several"), F.count("*").alias("members"),
             F.bool_or("moved").alias("moved"))
-        unsettled = F.col("moved") if passes else F.col("members") > 2
+        unsettled = F.col("moved") if passes >= SURE_PASSES else F.col("members") > 2
+        if passes == 0:
+            unsettled |= ~early
         bands = checkpointed(bands.drop("moved").join(groups.where(F.col("several") & unsettled).select("band", "key"),
                                                       ["band", "key"], "left_semi"))
         if bands.isEmpty():
