@@ -10,9 +10,10 @@ fitted on labelled documents that the models had not seen, turns the difference
 from __future__ import annotations
 
 import math
+import pickle
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import nlargest
 
 import pandas as pd
@@ -82,8 +83,9 @@ def train(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING
 
     The sample is chosen by a hash of the id, the same in every run; texts that repeat count
     once. Half of it trains a first pair of models whose evidence on the other half fits the
-    curve; the final models learn from both halves. Returns (models, slope, offset), or None
-    when either class has no document to learn from.
+    curve; the final models learn from both halves. Both pairs are fitted in tasks, so that the
+    driver only passes on their pickled tables. Returns (models, slope, offset), or None when
+    either class has no document to learn from.
     """
     spark = docs.sparkSession
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
@@ -96,24 +98,35 @@ def train(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING
               .withColumn("part", F.pmod(F.hash("doc_id"), F.lit(2))).persist())
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w{1,64}"), F.lit(0)))
     counted = (sample.select("toxic", "part", F.explode(words).alias("word"))
-               .groupBy("toxic", "part", "word").count().collect())
-    counts: dict = {(kind, part): {} for kind in (0, 1) for part in (0, 1)}
-    for kind, part, word, n in counted:
-        counts[kind, part][word] = n
-    if not (counts[1, 0] or counts[1, 1]) or not (counts[0, 0] or counts[0, 1]):
+               .groupBy("toxic", "part", "word").agg(F.count("*").alias("n")))
+    halves = F.when(F.col("part") == 0, F.array(F.lit("first"), F.lit("final"))).otherwise(F.array(F.lit("final")))
+    models = {row.name: bytes(row.model) for row in
+              counted.withColumn("name", F.explode(halves)).groupBy("name")
+              .applyInPandas(_fit, "name string, model binary").collect()}
+    if "final" not in models:
         sample.unpersist()
         return None
-    total: dict = {0: defaultdict(int), 1: defaultdict(int)}
-    for (kind, _), found in counts.items():
-        for word, n in found.items():
-            total[kind][word] += n
-    first = spark.sparkContext.broadcast(ClassRatio(counts[1, 0], counts[0, 0]))
-    rows = _with_evidence(sample.where("part = 1"), first).select("evidence", "toxic").collect()
+    rows = []
+    if "first" in models:
+        first = spark.sparkContext.broadcast(models["first"])
+        rows = _with_evidence(sample.where("part = 1"), first).select("evidence", "toxic").collect()
     sample.unpersist()
     slope, offset = 1.0, -6.0
     if {r.toxic for r in rows} == {0, 1}:
         slope, offset = logistic_curve([r.evidence for r in rows], [r.toxic for r in rows])
-    return ClassRatio(total[1], total[0]), max(slope, 1e-3), offset
+    return models["final"], max(slope, 1e-3), offset
+
+
+def _fit(rows: pd.DataFrame) -> pd.DataFrame:
+    """The models of one group of word counts, pickled; no row unless both classes have words."""
+    toxic, ordinary = (rows[rows["toxic"] == kind].groupby("word")["n"].sum().to_dict() for kind in (1, 0))
+    models = [pickle.dumps(ClassRatio(toxic, ordinary))] if toxic and ordinary else []
+    return pd.DataFrame({"name": rows["name"].iloc[:len(models)], "model": models})
+
+
+@lru_cache(maxsize=1)
+def _loaded(model: bytes) -> ClassRatio:
+    return pickle.loads(model)
 
 
 def _with_evidence(docs: DataFrame, model) -> DataFrame:
@@ -121,7 +134,7 @@ def _with_evidence(docs: DataFrame, model) -> DataFrame:
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         memo: dict[str, float] = {}
         for texts in batches:
-            yield pd.Series(evidence(texts, model.value, memo), dtype="float64")
+            yield pd.Series(evidence(texts, _loaded(model.value), memo), dtype="float64")
     return docs.withColumn("evidence", measure("text"))
 
 
