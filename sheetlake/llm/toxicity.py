@@ -1,10 +1,11 @@
 """Toxicity of documents, from class-conditional Kneser-Ney models trained on labelled rows.
 
 A toxic document is mostly ordinary prose, so its likelihood over all words hardly differs
-from that of a clean one. The two models are therefore compared on the document's most
-telling words: the log-likelihoods of the ``TELLING_WORDS`` words that speak most for the
-toxic model, divided by their number, whatever the length of the text. A logistic curve,
-fitted on labelled documents that the models had not seen, turns the difference into a score.
+from that of a clean one. Each word therefore counts by how far its log-likelihood ratio
+exceeds a margin that ordinary words seldom reach, on a logarithmic scale, so that many mild
+words weigh as much as a few strong ones. The sum is divided by the length of the text: every
+further ordinary word lowers it. A logistic curve turns it into a score. Margin and curve are
+fitted on labelled documents that the models had not seen.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import pickle
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import nlargest
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,8 @@ from sheetlake.llm.char_models import ClassRatio
 from sheetlake.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 1500
-TELLING_WORDS = 2
+MARGINS = (2.0, 2.5, 3.0, 3.5, 4.0)
+ADDED_WORDS = 100
 REJECT_AT = 0.7
 _WORD = re.compile(r"\w+")
 _MEMO_WORDS = 400_000
@@ -37,20 +38,28 @@ def held_out(doc_id: Column | str) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id), F.lit(3)) == 1
 
 
-def evidence(texts: pd.Series, model: ClassRatio, memo: dict[str, float]) -> list[float]:
-    """Length-normalised log-likelihood ratio of each text's most telling words; 0 without words."""
+def evidence(texts: pd.Series, model: ClassRatio, memo: dict[str, float],
+             margins: tuple[float, ...]) -> list[list[float]]:
+    """For each text and margin, the mean over all words of what speaks for the toxic model, in percent.
+
+    ``ADDED_WORDS`` ordinary words are added to every text, so that one chance hit does not
+    decide about a short one.
+    """
     found = []
+    lowest = min(margins)
     for text in texts:
-        ratios = []
-        for word in _WORD.findall((text or "").lower()):
+        words = _WORD.findall((text or "").lower())
+        telling = []
+        for word in words:
             ratio = memo.get(word)
             if ratio is None:
                 if len(memo) >= _MEMO_WORDS:
                     memo.clear()
                 ratio = memo[word] = model.of(word[:_LONGEST_WORD])
-            ratios.append(ratio)
-        telling = nlargest(TELLING_WORDS, ratios)
-        found.append(sum(telling) / len(telling) if telling else 0.0)
+            if ratio > lowest:
+                telling.append(ratio)
+        found.append([100 * sum(math.log1p(ratio - margin) for ratio in telling if ratio > margin)
+                      / (len(words) + ADDED_WORDS) for margin in margins])
     return found
 
 
@@ -78,13 +87,18 @@ def logistic_curve(values: list[float], labels: list[int], rounds: int = 100) ->
     return slope, offset
 
 
+def log_loss(values: list[float], labels: list[int], slope: float, offset: float) -> float:
+    """How badly a logistic curve predicts the labels."""
+    return sum(math.log1p(math.exp(min(500.0, (1 - 2 * y) * (slope * x + offset)))) for x, y in zip(values, labels))
+
+
 def train(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS):
     """Fit the models on at most ``training_documents`` labelled documents of each class.
 
     The sample is chosen by a hash of the id, the same in every run; texts that repeat count
-    once. Half of it trains a first pair of models whose evidence on the other half fits the
-    curve; the final models learn from both halves. Both pairs are fitted in tasks, so that the
-    driver only passes on their pickled tables. Returns (models, slope, offset), or None when
+    once. Half of it trains a first pair of models whose evidence on the other half fits a
+    curve for every margin, of which the best is taken; the final models learn from both halves. Both pairs are fitted in tasks, so that the
+    driver only passes on their pickled tables. Returns (models, margin, slope, offset), or None when
     either class has no document to learn from.
     """
     spark = docs.sparkSession
@@ -109,12 +123,17 @@ def train(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING
     rows = []
     if "first" in models:
         first = spark.sparkContext.broadcast(models["first"])
-        rows = _with_evidence(sample.where("part = 1"), first).select("evidence", "toxic").collect()
+        rows = _with_evidence(sample.where("part = 1"), first, MARGINS).select("evidence", "toxic").collect()
     sample.unpersist()
-    slope, offset = 1.0, -6.0
-    if {r.toxic for r in rows} == {0, 1}:
-        slope, offset = logistic_curve([r.evidence for r in rows], [r.toxic for r in rows])
-    return models["final"], max(slope, 1e-3), offset
+    margin, slope, offset = 3.0, 4.0, -5.0
+    labelled = [r.toxic for r in rows]
+    if set(labelled) == {0, 1}:
+        fitted = []
+        for values, tried in zip(zip(*(r.evidence for r in rows)), MARGINS):
+            curve = logistic_curve(values, labelled)
+            fitted.append((log_loss(values, labelled, *curve), tried, *curve))
+        _, margin, slope, offset = min(fitted)
+    return models["final"], margin, max(slope, 1e-3), offset
 
 
 def _fit(rows: pd.DataFrame) -> pd.DataFrame:
@@ -129,12 +148,12 @@ def _loaded(model: bytes) -> ClassRatio:
     return pickle.loads(model)
 
 
-def _with_evidence(docs: DataFrame, model) -> DataFrame:
-    @F.pandas_udf("double")
+def _with_evidence(docs: DataFrame, model, margins: tuple[float, ...]) -> DataFrame:
+    @F.pandas_udf("array<double>")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         memo: dict[str, float] = {}
         for texts in batches:
-            yield pd.Series(evidence(texts, _loaded(model.value), memo), dtype="float64")
+            yield pd.Series(evidence(texts, _loaded(model.value), memo, margins), dtype="object")
     return docs.withColumn("evidence", measure("text"))
 
 
@@ -150,9 +169,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame,
     trained = train(docs, labels, training_documents)
     if trained is None:
         return docs.withColumn("score", F.lit(0.0))
-    model, slope, offset = trained
-    scored = _with_evidence(docs, docs.sparkSession.sparkContext.broadcast(model))
-    return scored.withColumn("score", 1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).drop("evidence")
+    model, margin, slope, offset = trained
+    scored = _with_evidence(docs, docs.sparkSession.sparkContext.broadcast(model), (margin,))
+    return scored.withColumn("score", 1 / (1 + F.exp(-(F.col("evidence")[0] * slope + offset)))).drop("evidence")
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,6 +201,21 @@ def test_held_out_toxicity(spark, corpus):
     assert {r.score for r in odd.collect()} == {0.0}
 
 
+def test_toxicity_counts_every_word_in_every_language(spark):
+    tables = f"{data_root()}/sf0.1"
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
+    known = docs.join(labels, "doc_id").where(toxicity.held_out("doc_id"))
+    clean = [r.text for r in known.where("toxic = 0 and text is not null").orderBy("doc_id").limit(1000).collect()]
+    long = spark.createDataFrame([(-1 - i, " ".join(clean[i::5]), "long") for i in range(5)], docs.schema)
+    scored = toxicity.score_toxicity(docs.unionByName(long), labels).withColumn("hit", F.col("score") >= toxicity.REJECT_AT)
+    assert not any(r.hit for r in scored.where("lang = 'long'").collect())
+    rows = scored.join(known.select("doc_id", "toxic"), "doc_id").collect()
+    assert np.mean([r.hit for r in rows if r.toxic == 0]) < 0.01
+    assert np.mean([r.hit for r in rows if r.toxic == 1 and r.lang == "en"]) > 0.9
+    assert np.mean([r.hit for r in rows if r.toxic == 1 and r.lang != "en"]) > 0.6
+
+
 def test_held_out_languages(spark, corpus):
     known = spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "lang")
     found = languages.languages_of_documents(spark, corpus).join(known, "doc_id").where("held_out").collect()
