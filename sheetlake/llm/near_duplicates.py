@@ -11,8 +11,10 @@ within each group of candidates all are compared with one leader, never with eac
 verified by the Jaccard similarity of their shingle sets, unless the sizes of the sets alone
 rule it out. A quarter of the bands goes first: it joins most copies, so that the other bands
 compare whole classes instead of meeting the same documents again. Classes that still share a
-group of three or more are then compared with several other leaders, a few times at least and
-until a pass joins nothing in it.
+group of three or more are compared with several other leaders, a few times. What is still
+unlike by then is searched exactly: two sets of the wanted similarity share an element among
+the first few of each, in any order common to all sets. With rare shingles first, few texts
+share one, and all pairs that do are verified.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ COMPONENTS = 64
 BAND_ROWS = 4
 FIRST_BANDS = 4
 LATER_LEADERS = 8
-SURE_PASSES = 3
+LEADER_PASSES = 4
+FREQUENCY_SLOTS = 1 << 16
 
 
 def weighted(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,24 +104,87 @@ def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([bands, pa.array(np.concatenate(counts), pa.int64())], ["bands", "shingles"])
 
 
+def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct five-word shingles of each text."""
+    for part in small_parts(texts):
+        hashes, owners = shingles(hash_words(part), SHINGLE_WORDS)
+        order = np.argsort(owners, kind="stable")
+        bounds = np.searchsorted(owners[order], np.arange(len(part) + 1))
+        hashes = hashes[order]
+        yield from (np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:]))
+
+
 @F.arrow_udf(DoubleType())
 def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Similarity of the two texts' sets of five-word shingles."""
     found = []
-    sides = [[], []]
-    for sets, texts in zip(sides, (left, right)):
-        for part in small_parts(texts):
-            hashes, owners = shingles(hash_words(part), SHINGLE_WORDS)
-            order = np.argsort(owners, kind="stable")
-            bounds = np.searchsorted(owners[order], np.arange(len(part) + 1))
-            hashes = hashes[order]
-            sets.extend(np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:]))
-    for a, b in zip(*sides):
+    for a, b in zip(_shingle_sets(left), _shingle_sets(right)):
         common = len(np.intersect1d(a, b, assume_unique=True))
         found.append(common / max(1, len(a) + len(b) - common))
     return pa.array(found, pa.float64())
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a partition's texts fall into each slot."""
+    counts = np.zeros(FREQUENCY_SLOTS, np.int64)
+    for batch in batches:
+        for elements in _shingle_sets(batch["text"]):
+            np.add.at(counts, _slots(elements), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"slot": used, "n": counts[used]})
+
+
+def _exact_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of documents of different classes that can reach ``similarity``.
+
+    ``members`` has ``doc_id``, ``class_id``, ``shingles`` (their number) and ``text``.
+    """
+    frequency = np.zeros(FREQUENCY_SLOTS, np.int64)
+    for row in (members.select("text").mapInArrow(_slot_counts, "slot bigint, n bigint")
+                .groupBy("slot").agg(F.sum("n").alias("n")).collect()):
+        frequency[row.slot] = row.n
+    shared = members.sparkSession.sparkContext.broadcast(frequency)
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def rarest(texts: pa.Array) -> pa.Array:
+        found = []
+        for elements in _shingle_sets(texts):
+            needed = int(np.ceil(similarity * len(elements) - 1e-9))
+            order = np.lexsort((elements, shared.value[_slots(elements)]))
+            found.append(elements[order[:len(elements) - max(1, needed) + 1]].view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    first = checkpointed(members.select("doc_id", "class_id", "shingles", F.posexplode(rarest("text")).alias("at", "shingle")))
+    several = first.groupBy("shingle").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+    first = first.join(several.select("shingle"), "shingle", "left_semi")
+    a, b = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "class_id", "shingles", "at")))
+            for side in "ab")
+    common = F.least(F.col("shingles_a") - F.col("at_a"), F.col("shingles_b") - F.col("at_b"))
+    needed = similarity / (1 + similarity) * (F.col("shingles_a") + F.col("shingles_b")) - 1e-6
+    return (a.join(b, "shingle").where((F.col("class_id_a") < F.col("class_id_b")) & (common >= needed))
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "class_id_a", "class_id_b")
+            .withColumnsRenamed({"class_id_a": "class_a", "class_id_b": "class_b"}).distinct())
+
+
+def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The classes of those pairs whose texts are similar."""
+    one = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    both = one.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    return checkpointed(both.where(_jaccard("text_a", "text_b") >= similarity)
+                        .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+
+
+def _merged(links: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The tables with the classes that links join."""
+    merged = components(links).select(F.col("node").alias("class_id"), "label")
+    return [checkpointed(df.join(merged, "class_id", "left")
+                         .withColumn("class_id", F.coalesce("label", "class_id")).drop("label")) for df in tables]
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the least id among the documents that links lead to.
 
@@ -140,8 +206,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                          .withColumn("class_id", F.col("doc_id")))
     texts = checkpointed(docs.where("text is not null").join(bands.select("doc_id").distinct(), "doc_id", "left_semi"))
     early = F.col("band") < FIRST_BANDS
-    passes = 0
-    while True:
+    for passes in range(LEADER_PASSES):
         orders = ([F.xxhash64("class_id", F.lit(passes * LATER_LEADERS + i)) for i in range(LATER_LEADERS)]
                   if passes > 1 else [F.lit(0).cast("bigint")])
         compared = bands.where(early if passes == 0 else ~early) if passes < 2 else bands
@@ -156,28 +221,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         pairs = (members.join(leaders, ["band", "key"]).where(F.expr("class_id <> leader.class_id") & near_size)
                  .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"),
                          F.col("leader.class_id").alias("class_a"), F.col("class_id").alias("class_b")).distinct())
-        one = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        both = one.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        links = checkpointed(both.where(_jaccard("text_a", "text_b") >= similarity)
-                             .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-        bands = bands.withColumn("moved", F.lit(False))
+        links = _links(pairs, texts, similarity)
         if not links.isEmpty():
-            merged = components(links).select(F.col("node").alias("class_id"), "label")
-            bands, copies = (df.join(merged, "class_id", "left").withColumn("moved", F.col("label").isNotNull())
-                             .withColumn("class_id", F.coalesce("label", "class_id")).drop("label")
-                             for df in (bands, copies))
-            bands, copies = checkpointed(bands), checkpointed(copies.drop("moved"))
+            bands, copies = _merged(links, bands, copies)
         groups = bands.groupBy("band", "key").agg(
-            (F.min("class_id") < F.max("class_id")).alias("several"), F.count("*").alias("members"),
-            F.bool_or("moved").alias("moved"))
-        unsettled = F.col("moved") if passes >= SURE_PASSES else F.col("members") > 2
-        if passes == 0:
-            unsettled |= ~early
-        bands = checkpointed(bands.drop("moved").join(groups.where(F.col("several") & unsettled).select("band", "key"),
-                                                      ["band", "key"], "left_semi"))
+            (F.min("class_id") < F.max("class_id")).alias("several"), F.count("*").alias("members"))
+        unsettled = (F.col("members") > 2) | (~early if passes == 0 else F.lit(False))
+        bands = checkpointed(bands.join(groups.where(F.col("several") & unsettled).select("band", "key"),
+                                        ["band", "key"], "left_semi"))
         if bands.isEmpty():
             break
-        passes += 1
+    else:
+        members = bands.select("doc_id", "class_id", "shingles").distinct().join(texts, "doc_id")
+        links = _links(_exact_pairs(members, similarity), texts, similarity)
+        if not links.isEmpty():
+            copies, = _merged(links, copies)
     return (signed.select("doc_id", "copy").join(copies.select("copy", "class_id"), "copy", "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "doc_id")).alias("class_id")))
 

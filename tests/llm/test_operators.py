@@ -85,6 +85,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(_empty(spark)).count() == 0
 
 
+def test_the_one_similar_pair_among_many_unlike_texts_of_a_group_is_found(spark, monkeypatch):
+    # every text falls into the same groups, as pages made from one template can
+    monkeypatch.setattr(near_duplicates, "_signed", F.udf(
+        lambda text: (list(range(16)), max(1, len(set(zip(*(text.split()[i:] for i in range(5))))))),
+        "struct<bands: array<bigint>, shingles: bigint>"))
+    chance = random.Random(8)
+    template = " ".join(f"menu{i}" for i in range(40))
+    texts = [template + " " + " ".join(f"w{chance.randrange(10**6)}" for _ in range(60)) for _ in range(400)]
+    texts[301] = texts[107] + " end"
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(_docs(spark, texts)).collect()}
+    assert found == {i: 107 if i == 301 else i for i in range(400)}
+
+
 def test_signatures_estimate_probability_jaccard():
     left, right = np.arange(300, dtype=np.uint64), np.arange(60, 360, dtype=np.uint64)
     agree = []
