@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-Shingles of five words are weighted by how often the text repeats them. Each shingle is a
-Poisson process of arrivals whose rate is its weight, and each arrival falls on one of the
-signature's components; the first arrival on a component is its value. Two texts agree in a
-component with their probability Jaccard similarity. Arrivals after the time by which all
+Each distinct shingle of five words is a Poisson process of arrivals whose rate is its weight,
+and each arrival falls on one of the signature's components; the first arrival on a component
+is its value. Two texts agree in a component with their probability Jaccard similarity. All
+weights are one, whatever a text repeats, so this is the similarity that is verified. Arrivals after the time by which all
 components are taken are never drawn.
 
 Exact copies are first put together. Documents that agree in a whole band are candidates;
@@ -41,14 +41,13 @@ LEADER_PASSES = 4
 FREQUENCY_SLOTS = 1 << 16
 
 
-def weighted(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct elements, their texts, and how often the text repeats them."""
+def distinct(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct elements, and their texts."""
     order = np.lexsort((hashes, owners))
     hashes, owners = hashes[order], owners[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-    first = np.flatnonzero(new)
-    return hashes[first], owners[first], np.diff(np.append(first, len(hashes))).astype(float)
+    return hashes[new], owners[new]
 
 
 def prob_minhash(hashes: np.ndarray, owners: np.ndarray, weights: np.ndarray, texts: int,
@@ -90,9 +89,9 @@ def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         keys, sizes, counts = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)], [np.empty(0, np.int64)]
         for part in small_parts(texts):
             words = hash_words(part)
-            hashes, owners, weights = weighted(*shingles(words, SHINGLE_WORDS))
+            hashes, owners = distinct(*shingles(words, SHINGLE_WORDS))
             counts.append(np.bincount(owners, minlength=len(part)))
-            signature = prob_minhash(hashes, owners, weights, len(part))
+            signature = prob_minhash(hashes, owners, np.ones(len(hashes)), len(part))
             band = np.zeros((len(part), COMPONENTS // BAND_ROWS), np.uint64)
             for row in range(BAND_ROWS):
                 band = mix(band * np.uint64(31) + signature[:, row::BAND_ROWS])

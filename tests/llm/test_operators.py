@@ -98,6 +98,16 @@ def test_the_one_similar_pair_among_many_unlike_texts_of_a_group_is_found(spark,
     assert found == {i: 107 if i == 301 else i for i in range(400)}
 
 
+def test_texts_that_differ_only_in_repeats_are_near_duplicates(spark):
+    chance = random.Random(9)
+    texts = []
+    for _ in range(10):
+        prose = " ".join(f"w{chance.randrange(10**6)}" for _ in range(300))
+        texts += [prose + " back to top" * 3, prose + " back to top" * 100]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(_docs(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(20)}
+
+
 def test_signatures_estimate_probability_jaccard():
     left, right = np.arange(300, dtype=np.uint64), np.arange(60, 360, dtype=np.uint64)
     agree = []
