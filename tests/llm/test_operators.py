@@ -176,6 +176,15 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_parts_of_benchmark_items_and_shifted_words_are_found(spark):
+    item = [f"w{i}" for i in range(50)]
+    texts = ["so " + " ".join(item[25:]) + " end", " ".join(item[:25] + ["new"] + item[25:]),
+             " ".join(item[:25] + item[26:]), " ".join(item[:10]) + " and nothing more of it"]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    found = {r.doc_id: r.n_matched for r in decontamination.benchmark_overlaps(_docs(spark, texts), benchmark).collect()}
+    assert found == {0: 25, 1: 50, 2: 49}
+
+
 def test_backoff_scores_match_brute_force(spark):
     texts = _texts(6, 12)
     single, pairs = {}, {}
