@@ -28,9 +28,8 @@ TRAINING_DOCUMENTS = 1500
 MARGINS = (2.0, 2.5, 3.0, 3.5, 4.0)
 ADDED_WORDS = 100
 REJECT_AT = 0.7
-_WORD = re.compile(r"\w+")
+_WORD = re.compile(r"\w{1,64}")
 _MEMO_WORDS = 400_000
-_LONGEST_WORD = 64
 
 
 def held_out(doc_id: Column | str) -> Column:
@@ -55,7 +54,7 @@ def evidence(texts: pd.Series, model: ClassRatio, memo: dict[str, float],
             if ratio is None:
                 if len(memo) >= _MEMO_WORDS:
                     memo.clear()
-                ratio = memo[word] = model.of(word[:_LONGEST_WORD])
+                ratio = memo[word] = model.of(word)
             if ratio > lowest:
                 telling.append(ratio)
         found.append([100 * sum(math.log1p(ratio - margin) for ratio in telling if ratio > margin)

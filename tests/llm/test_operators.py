@@ -233,6 +233,14 @@ def test_held_out_toxicity(spark, corpus):
     assert {r.score for r in odd.collect()} == {0.0}
 
 
+def test_toxicity_reads_long_runs_of_letters_to_their_end():
+    class Model:
+        def of(self, word):
+            return 9.0 if "vile" in word else 0.0
+    (late,), (none,) = toxicity.evidence(["calm_" * 20 + "vile", "calm_" * 20], Model(), {}, (3.0,))
+    assert late > 0 == none
+
+
 def test_toxicity_counts_every_word_in_every_language(spark):
     tables = f"{data_root()}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
