@@ -5,31 +5,35 @@ both libraries report give the coarse cuts, where tokens of both end. Characters
 splits into bytes are refined with the bytes that their tokens decode to. Between two cuts lies
 a group, and every token of one side is linked to every token of the other.
 
-No token of either reaches over the start of white space, so each block of documents aligns
-its distinct words once. Link counts are summed over all blocks and joined back to each.
+No token of either reaches over the start of white space, so words met before are looked up.
+Links are counted per block of documents, summed over all blocks and joined back to each.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sheetlake.llm.blocks import documents, in_blocks
+from sheetlake.llm.words import small_parts
 
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 BLOCK_BYTES = 16_000_000
+PART_BYTES = 6_000_000
 _CHUNK_CHARACTERS = 1_000_000
+_MEMO_WORDS = 600_000
 #: White space opened by a blank or line break, and all up to where such white space opens again.
 _WORD = re.compile(r"[ \n]\s*+(?:\S++[^\S \n]\s*+)*+\S*+")
 _START = " x"
@@ -168,8 +172,7 @@ def _distinct(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _in_order(parts: list[tuple[list[int], Aligned]], count: int) -> Aligned:
     """One table of all words, in the order of their numbers."""
     if not parts:
-        none = np.zeros(0, np.int64)
-        return Aligned(np.zeros((0, 4), np.int64), [], np.zeros(1, np.int64), none, none)
+        return NOTHING
     numbers = np.concatenate([batch for batch, _ in parts])
     place = np.empty(count, np.int64)
     place[numbers] = np.arange(count)
@@ -182,6 +185,9 @@ def _in_order(parts: list[tuple[list[int], Aligned]], count: int) -> Aligned:
                    np.concatenate([x.copies for x in found])[order])
 
 
+NOTHING = Aligned(np.zeros((0, 4), np.int64), [], np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
 class _Numbers(dict):
     """Numbers keys from 0 in the order they are first met."""
 
@@ -190,82 +196,122 @@ class _Numbers(dict):
         return number
 
 
+class Lexicon:
+    """Words met so far, by number, with their groups."""
+
+    def __init__(self, aligner: Aligner):
+        self.aligner = aligner
+        self.numbers, self.known = _Numbers(), NOTHING
+
+    def read(self, texts: pa.Array) -> list[np.ndarray]:
+        """The word numbers of every text; a text that either tokenizer does not give back has none."""
+        if len(self.numbers) > _MEMO_WORDS:
+            self.numbers, self.known = _Numbers(), NOTHING
+        found = [np.array(list(map(self.numbers.__getitem__, self.aligner.words(text))) if text else [], np.int64)
+                 for text in (value.as_py() for value in texts)]
+        old, new = self.known, self.aligner.align(list(islice(self.numbers, len(self.known.text), None)))
+        self.known = Aligned(np.concatenate([old.sizes, new.sizes]), old.text + new.text,
+                             np.append(old.link_starts, new.link_starts[1:] + len(old.links)),
+                             np.append(old.links, new.links), np.append(old.copies, new.copies))
+        lost = self.known.sizes[:, 0] < 0
+        return [words[:0] if lost[words].any() else words for words in found] if lost.any() else found
+
+    def links(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct links of a text, in order, and how often it holds each."""
+        words, times = np.unique(words, return_counts=True)
+        starts = self.known.link_starts[words]
+        sizes = self.known.link_starts[words + 1] - starts
+        at = _fill(starts, sizes)
+        links, place = np.unique(self.known.links[at], return_inverse=True)
+        return links, np.bincount(place, self.known.copies[at] * np.repeat(times, sizes), len(links)).astype(np.int64)
+
+
 @lru_cache(1)
-def _aligner(tokenizer: str, model: bytes) -> Aligner:
-    return Aligner(tokenizer, model)
+def _lexicon(tokenizer: str, model: bytes) -> Lexicon:
+    """Kept for the next task of the same worker."""
+    return Lexicon(Aligner(tokenizer, model))
+
 
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(a) for a in arrays])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(arrays))
 
-def _read(block: pa.Table, aligner: Aligner) -> tuple[list[np.ndarray], Aligned]:
-    """The word numbers of every text, and the aligned words; a text that is not reproduced has no words."""
-    numbers = _Numbers()
-    texts = [np.array(list(map(numbers.__getitem__, aligner.words(text))) if text else [], np.int64)
-             for text in (value.as_py() for value in block["text"])]
-    aligned = aligner.align(list(numbers))
-    lost = aligned.sizes[:, 0] < 0
-    if lost.any():
-        texts = [words[:0] if lost[words].any() else words for words in texts]
-    return texts, aligned
 
+def _link_counts(block: pa.Table) -> pa.Table:
+    """How many documents of a block hold each link."""
+    links, docs = np.unique(block["links"].combine_chunks().flatten().to_numpy(), return_counts=True)
+    return pa.table({"block": np.full(len(links), block["block"][0].as_py()), "a": (links >> 32).astype(np.int32),
+                     "b": links.astype(np.int32), "docs": docs})
 
-def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str) -> DataFrame:
+
+def _link_sums(block: pa.Table, counts: pa.Table) -> pa.Table:
+    """Best links and summed counts of every document, from the counts over all documents."""
+    keys = counts["a"].to_numpy().astype(np.int64) << 32 | counts["b"].to_numpy()
+    order = np.argsort(keys)
+    links, copies = (block[name].combine_chunks() for name in ("links", "copies"))
+    at, copies = order[np.searchsorted(keys[order], links.flatten().to_numpy())], copies.flatten().to_numpy()
+    text = np.repeat(np.arange(len(links)), links.value_lengths().to_numpy())
+    sums = {}
+    for name, values in (("n_best", counts["best"].to_numpy()), ("count_sum", counts["docs"].to_numpy())):
+        sums[name] = np.zeros(len(links), np.int64)
+        np.add.at(sums[name], text, copies * values[at])
+    return pa.table({name: sums[name] if name in sums else block[name] for name in ("doc_id", *COUNTS, "groups")})
+
+
+def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str,
+                 keep: Callable[[Column], Column] = lambda groups: groups) -> DataFrame:
     """Groups of tokens in every document, and how common their links are over all documents.
 
     Returns ``doc_id``, ``n_a`` and ``n_b`` (tokens of the byte-level tokenizer and of the
     SentencePiece model), ``n_groups``, ``n_links``, ``n_best`` (links that are the most common
     one of their first token over all documents, ties included), ``count_sum`` (for every link,
     how many documents hold it, summed) and ``groups``, the token numbers written as
-    ``a1,a2|b1;a3|b2,b3``. The first tokenizer reads a text with a blank before it, as the
-    second adds one itself. Null and empty texts, and texts that decoding either encoding does
-    not give back, have zeros and empty groups. Rows that repeat an id count as documents of
-    their own; other columns are ignored. Both tokenizers' files, two megabytes, go to every executor.
+    ``a1,a2|b1;a3|b2,b3``. That text is longer than the document; ``keep`` turns it into what
+    is needed of it, a digest for example, before documents are shuffled.
+
+    The first tokenizer reads a text with a blank before it, as the second adds one itself. Null
+    and empty texts, and texts that decoding either encoding does not give back, have zeros and
+    empty groups. Rows that repeat an id count as documents of their own; other columns are
+    ignored. Both tokenizers' files, two megabytes, go to every executor.
     """
     with open(tokenizer_path, encoding="utf-8") as file, open(model_path, "rb") as other:
         files = docs.sparkSession.sparkContext.broadcast((file.read(), other.read()))
 
-    def links(block: pa.Table) -> pa.Table:
-        texts, words = _read(block, _aligner(*files.value))
-        known, link = np.unique(words.links, return_inverse=True)
-        held, sizes = np.zeros(len(known), np.int64), np.diff(words.link_starts)
-        for text in texts:
-            distinct = np.unique(text)
-            held[np.unique(link[_fill(words.link_starts[distinct], sizes[distinct])])] += 1
-        known, held = known[held > 0], held[held > 0]
-        return pa.table({"block": np.full(len(known), block["block"][0].as_py()),
-                         "a": (known >> 32).astype(np.int32), "b": known.astype(np.int32), "docs": held})
-
-    def scores(block: pa.Table, counts: pa.Table) -> pa.Table:
-        texts, words = _read(block, _aligner(*files.value))
-        keys = counts["a"].to_numpy().astype(np.int64) << 32 | counts["b"].to_numpy()
-        order = np.argsort(keys)
-        keys, docs_with = keys[order], counts["docs"].to_numpy()[order]
-        best = counts["best"].to_numpy(zero_copy_only=False)[order]
-        if len(keys):
-            # links of texts that are not reproduced were not counted; no text reads them
-            at = np.minimum(np.searchsorted(keys, words.links), len(keys) - 1)
-            word = np.repeat(np.arange(len(words.sizes)), np.diff(words.link_starts))
-            sums = [np.bincount(word, words.copies * found[at], len(words.sizes)) for found in (best, docs_with)]
-        else:
-            sums = [np.zeros(len(words.sizes))] * 2
-        measures = np.column_stack([words.sizes, *(s.astype(np.int64) for s in sums)])
-        found = np.array([measures[text].sum(0) for text in texts]).reshape(-1, len(COUNTS))
-        columns = {name: found[:, i] for i, name in enumerate(COUNTS)}
-        groups = [";".join(map(words.text.__getitem__, text.tolist())) for text in texts]
-        return pa.table({"doc_id": block["doc_id"], **columns, "groups": pa.array(groups, pa.string())})
-
-    blocks = in_blocks(docs, BLOCK_BYTES)
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = _lexicon(*files.value)
+        for batch in batches:
+            row = 0
+            for part in small_parts(batch["text"], PART_BYTES):
+                texts = lexicon.read(part)
+                sizes = np.array([lexicon.known.sizes[words].sum(0) for words in texts])
+                links = [lexicon.links(words) for words in texts]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch["doc_id"].slice(row, len(part)), "block": batch["block"].slice(row, len(part)),
+                    **{name: sizes[:, i] for i, name in enumerate(COUNTS[:4])},
+                    "groups": [";".join(map(lexicon.known.text.__getitem__, words.tolist())) for words in texts],
+                    "links": _lists([link for link, _ in links]), "copies": _lists([times for _, times in links])})
+                row += len(part)
+
     kind = dict(docs.dtypes)["doc_id"]
-    counted = (blocks.groupBy("block").applyInArrow(links, "block bigint, a int, b int, docs bigint")
+    sizes = ", ".join(f"{name} bigint" for name in COUNTS[:4])
+    aligned = (in_blocks(docs, BLOCK_BYTES)
+               .mapInArrow(align, f"doc_id {kind}, block bigint, {sizes}, groups string, links array<bigint>, copies array<bigint>")
+               .withColumn("groups", keep(F.col("groups"))))
+    kept = dict(aligned.dtypes)["groups"]
+    counted = (aligned.groupBy("block").applyInArrow(_link_counts, "block bigint, a int, b int, docs bigint")
                .withColumn("docs", F.sum("docs").over(Window.partitionBy("a", "b"))))
     # at most one row for every token of the vocabulary; reading "block" too lets both branches share one exchange
     most = counted.groupBy("a").agg(F.max("docs").alias("most"), F.count("block").alias("blocks")).where("blocks > 0")
-    known = counted.join(F.broadcast(most), "a").select("block", "a", "b", "docs", (F.col("docs") == F.col("most")).alias("best"))
-    return (blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        scores, f"doc_id {kind}, " + ", ".join(f"{name} bigint" for name in COUNTS) + ", groups string"))
+    known = (counted.join(F.broadcast(most), "a")
+             .select("block", "a", "b", "docs", (F.col("docs") == F.col("most")).cast("bigint").alias("best")))
+    return aligned.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        _link_sums, f"doc_id {kind}, " + ", ".join(f"{name} bigint" for name in COUNTS) + f", groups {kept}")
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every document's groups and links, and the digest of its groups."""
     folder = os.environ["TOKENIZER_DIR"]
     found = align_tokens(documents(spark, tables_dir), os.path.join(folder, BYTE_TOKENIZER_FILE),
-                         os.path.join(folder, PIECE_MODEL_FILE))
-    return found.select("doc_id", *COUNTS, F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+                         os.path.join(folder, PIECE_MODEL_FILE),
+                         keep=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return found.withColumnRenamed("groups", "groups_sha256")
