@@ -31,9 +31,9 @@ from sheetlake.llm.words import small_parts
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 BLOCK_BYTES = 16_000_000
-PART_BYTES = 6_000_000
-_CHUNK_CHARACTERS = 1_000_000
-_MEMO_WORDS = 600_000
+PART_BYTES = 2_000_000
+_CHUNK_CHARACTERS = 200_000
+_MEMO_WORDS = 350_000
 #: White space opened by a blank or line break, and all up to where such white space opens again.
 _WORD = re.compile(r"[ \n]\s*+(?:\S++[^\S \n]\s*+)*+\S*+")
 _START = " x"
