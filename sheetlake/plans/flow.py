@@ -23,9 +23,9 @@ from sheetlake.plans import warehouse as W
 from sheetlake.plans.extraction import RAW_TEXT_SCHEMA, raw_text_frame
 from sheetlake.plans.lake import (BANKS_FOLDER, CURATED, FACT_FOLDER, FUNCTIONAL, LANDING,
                                   PERIODS_FOLDER, RAW, Lake, close_run, open_run, path_exists,
-                                  read_delimited, read_parquet, touch, write_delimited,
-                                  write_parquet)
-from sheetlake.sources import delimited as D
+                                  read_delimited, read_parquet, touch, write_by_product,
+                                  write_delimited, write_parquet)
+from sheetlake.plans.landing import delivered_records
 from sheetlake.sources import tables as T
 
 STAGES = ("raw", "landing", "curated", "functional", "publish")
@@ -45,27 +45,22 @@ def _raw(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
     files = T.report_files(spark, tables_dir)
     layouts = T.report_layouts(spark, tables_dir)
     records = grid.extract_sections(grid.with_layout(grid.report_sheet_rows(sheets, files), layouts))
-    write_delimited(raw_text_frame(records, "product"),
-                    lake.path(RAW, WORKBOOK_TEXT), partition_by="product")
+    write_delimited(raw_text_frame(records, F.col("product").alias("PRODUCT")),
+                    lake.path(RAW, WORKBOOK_TEXT), folder_by="PRODUCT")
     write_parquet(grid.sheet_problems(sheets, files, layouts), lake.path(RAW, "rejected"))
 
 
 def _landing(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
     extracted = read_delimited(spark, lake.path(RAW, WORKBOOK_TEXT),
                                RAW_TEXT_SCHEMA + ", product string").select(*T.LINE_COLUMNS)
-    products = (T.report_files(spark, tables_dir).groupBy("file_id")
-                .agg(F.max("product").alias("product")))
-    delivered = (D.delimited_scan(T.delimited_texts(spark, tables_dir))
-                 .join(products, "file_id", "left").select(*T.LINE_COLUMNS))
-    landed = T.ranking_lines(spark, tables_dir)
-    records = extracted.unionByName(delivered).unionByName(landed)
-    records.write.mode("overwrite").partitionBy("product").parquet(lake.path(LANDING, "lines"))
+    records = (extracted.unionByName(delivered_records(spark, tables_dir))
+               .unionByName(T.ranking_lines(spark, tables_dir)))
+    write_by_product(records, lake.path(LANDING, "lines"))
 
 
 def _curated(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
-    landed = read_parquet(spark, lake.path(LANDING, "lines"))
-    (star.curate(landed).write.mode("overwrite").partitionBy("product")
-     .parquet(lake.path(CURATED, "lines")))
+    landed = read_parquet(spark, lake.path(LANDING, "lines")).select(*T.LINE_COLUMNS)
+    write_by_product(star.curate(landed), lake.path(CURATED, "lines"))
 
 
 def _functional(spark: SparkSession, tables_dir: str, lake: Lake) -> None:

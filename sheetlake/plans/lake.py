@@ -73,6 +73,16 @@ def write_parquet(df: DataFrame, path: str, *partition_by: str) -> None:
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
+# Names the folders of datasets kept apart by product. The product itself stays in the files:
+# read back from a folder name, ``007`` would become 7 and an empty text NULL.
+PRODUCT_FOLDER = "product_folder"
+
+
+def write_by_product(df: DataFrame, path: str) -> None:
+    """Replace a dataset of report lines whole, in one folder per product."""
+    write_parquet(df.withColumn(PRODUCT_FOLDER, F.col("product")), path, PRODUCT_FOLDER)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -135,18 +145,24 @@ def close_run(spark: SparkSession, path: str, run_id: str) -> None:
     fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{run_id}"), False)
 
 
-# Stands for a quoted empty field between parsing and the mapping back to an empty string.
+# Stands for a quoted empty field between parsing and the mapping back to an empty string. A
+# value made of nothing but this character is written with one more of it, so that it differs.
 _EMPTY = "\u0001"
+_LONGEST_TEXT = (1 << 31) - 1
 
 
 def write_delimited(df: DataFrame, path: str, header: bool = True,
-                    partition_by: str | None = None) -> None:
-    """Write pipe-delimited text that reads back unchanged.
+                    folder_by: str | None = None) -> None:
+    """Write pipe-delimited text that reads back unchanged, in a folder per value of ``folder_by`` if given.
 
     Values holding the separator, quotes or line breaks are quoted and inner quotes are
     doubled; white space around values is kept; NULL is an empty field and an empty string
     is written as ``""``.
     """
+    df = df.select(*(F.when(F.col(f"`{c}`").rlike(f"^{_EMPTY}+$"), F.concat(F.col(f"`{c}`"), F.lit(_EMPTY)))
+                     .otherwise(F.col(f"`{c}`")).alias(c) if kind == "string" else F.col(f"`{c}`") for c, kind in df.dtypes))
+    if folder_by:
+        df = df.withColumn(PRODUCT_FOLDER, F.col(folder_by))
     writer = (df.write.mode("overwrite")
               .option("header", header)
               .option("sep", "|")
@@ -157,8 +173,8 @@ def write_delimited(df: DataFrame, path: str, header: bool = True,
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("encoding", "UTF-8"))
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+    if folder_by:
+        writer = writer.partitionBy(PRODUCT_FOLDER)
     writer.csv(path)
 
 
@@ -184,5 +200,6 @@ def read_delimited(spark: SparkSession, path: str, schema: str, header: bool = T
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
-    return read.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c))
+    read = read.drop(PRODUCT_FOLDER)
+    return read.withColumns({c: F.when(F.col(c).rlike(f"^{_EMPTY}+$"), F.substring(c, 2, _LONGEST_TEXT)).otherwise(F.col(c))
                              for c, kind in read.dtypes if kind == "string"})

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sheetlake.operators import star
 from sheetlake.plans.lake import (BANKS_FOLDER, CURATED, FACT_FOLDER, FUNCTIONAL, PERIODS_FOLDER,
-                                  Lake, path_exists, read_parquet, write_parquet)
+                                  Lake, path_exists, read_parquet, write_by_product,
+                                  write_parquet)
 from sheetlake.sources import tables as T
 
 
@@ -17,8 +18,7 @@ def curate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the missing-value marker and store the curated zone, one folder per product."""
     lake = Lake.of(spark, source=tables_dir)
     path = lake.path(CURATED, "lines")
-    (star.curate(T.ranking_lines(spark, tables_dir))
-     .write.mode("overwrite").partitionBy("product").parquet(path))
+    write_by_product(star.curate(T.ranking_lines(spark, tables_dir)), path)
     return read_parquet(spark, path).select(*T.LINE_COLUMNS)
 
 

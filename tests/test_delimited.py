@@ -69,7 +69,7 @@ def test_write_read_roundtrip_keeps_values(spark, tmp_path_factory):
             (2, None, "1.0", None, "L" * 5000, "p\r\nq", None, "colocaciones")]
     df = spark.createDataFrame(rows, "file_id bigint, " + T.RAW_SCHEMA + ", product string")
     path = str(tmp_path_factory.mktemp("rt") / "text")
-    write_delimited(df.select(*T.RAW_COLUMNS, "file_id", "product"), path, partition_by="product")
+    write_delimited(df.select(*T.RAW_COLUMNS, "file_id", "product"), path, folder_by="product")
     back = read_delimited(spark, path, T.RAW_SCHEMA + ", file_id bigint, product string")
     assert_same_rows(back.select(*T.LINE_COLUMNS), [(r[0], *r[1:]) for r in rows])
 

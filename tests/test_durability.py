@@ -35,7 +35,7 @@ def test_two_processes_publish_over_one_lake_root(spark, tmp_path):
     root = str(tmp_path / "lake")
     for _ in range(2):
         done = subprocess.run([sys.executable, "-c", textwrap.dedent(PUBLISH), root], capture_output=True, text=True,
-                              env=os.environ | {"PYTHONPATH": os.getcwd()})
+                              env=os.environ | {"PYTHONPATH": os.pathsep.join([os.getcwd(), *sys.path])})
         assert "PUBLISHED True 2" in done.stdout, done.stderr[-2000:]
     specs = W.table_specs(spark.createDataFrame(TARGETS, TARGET_SCHEMA))
     W.create_tables(spark, specs, root)
@@ -117,7 +117,7 @@ def test_row_lost_between_zones_shows_in_the_counts(spark, tmp_path):
     count = lambda: {(r.zone, r.product): r.rows for r in star.zone_row_counts(spark, folder).collect()}
     before = count()
     assert before["landing", "depositos"] == before["curated", "depositos"]
-    path = Lake.of(spark, source=folder).path(CURATED, "lines") + "/product=depositos"
+    path = Lake.of(spark, source=folder).path(CURATED, "lines") + "/product_folder=depositos"
     spark.read.parquet(path).limit(before["curated", "depositos"] - 1).write.parquet(str(tmp_path / "fewer"))
     shutil.rmtree(path)
     shutil.copytree(tmp_path / "fewer", path)
