@@ -15,6 +15,8 @@ with the same zones and tables as one uninterrupted run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from sheetlake.plans.lake import (BANKS_FOLDER, CURATED, FACT_FOLDER, FUNCTIONAL
 from sheetlake.plans.landing import delivered_records
 from sheetlake.sources import tables as T
 
+log = logging.getLogger(__name__)
+
 STAGES = ("raw", "landing", "curated", "functional", "publish")
 FUNCTIONAL_FOLDERS = (FACT_FOLDER, BANKS_FOLDER, PERIODS_FOLDER)
 
@@ -168,3 +172,30 @@ def publish_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     sources = _star_sources(spark, tables_dir, lake)
     specs = W.table_specs(T.target_columns(spark, tables_dir))
     return W.publish(spark, specs, sources, lake.root)
+
+
+WAREHOUSE_COLUMNS = ("table_name", "banco", "tipo_entidad", "monto", "participacion", "ranking", "periodo", "tipoproducto")
+
+
+def durable_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all complete rows of the star, and return the tables as a later process finds them.
+
+    Rows with a NULL in a required column don't stop the load: they are kept per table in
+    ``set_aside/<table>`` of the functional zone. ``load_report`` beside it says how many rows
+    each table holds and lacks.
+    """
+    lake = Lake.of(spark, system="warehouse", source=tables_dir)
+    specs = W.table_specs(T.target_columns(spark, tables_dir))
+    stored = _star_sources(spark, tables_dir, lake)
+    complete = {}
+    for spec in specs:
+        complete[spec.source_folder], incomplete = W.complete_rows(spec, stored[spec.source_folder])
+        write_parquet(incomplete, lake.path(FUNCTIONAL, f"set_aside/{spec.name}"))
+    loaded = W.load_tables(spark, specs, complete, lake.root)
+    report = [(spec.name, loaded[spec.name], read_parquet(spark, lake.path(FUNCTIONAL, f"set_aside/{spec.name}")).count())
+              for spec in specs]
+    for name, rows, aside in report:
+        log.info("%s: %d rows loaded, %d set aside", name, rows, aside)
+    write_parquet(spark.createDataFrame(report, "table_name string, loaded_rows bigint, set_aside_rows bigint"),
+                  lake.path(FUNCTIONAL, "load_report"))
+    return W.table_rows(spark, specs, lake.root).select(*WAREHOUSE_COLUMNS)

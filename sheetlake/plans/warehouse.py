@@ -15,8 +15,9 @@ way is never read.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -84,11 +85,20 @@ def _versions(location_root: str) -> str:
     return f"{location_root}/warehouse"
 
 
-def create_tables(spark: SparkSession, specs: list[TableSpec], location_root: str) -> None:
+def _lies_in(spark: SparkSession, table: str, folder: str) -> bool:
+    """Whether a table's files are in ``folder``."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(r.data_type.startswith(files.makeQualified(base).toString() + "/") for r in details)
+
+
+def create_tables(spark: SparkSession, specs: list[TableSpec], location_root: str, loaded: bool = False) -> None:
     """Create each declared table if absent, over the newest complete version's files.
 
     Fails, naming the table, if an existing table or existing files have other columns than
-    declared. Without any complete version, an empty one is written first.
+    declared. Without any complete version, an empty one is written first. A table that was
+    made elsewhere keeps its files and rows until a load replaces them (``loaded``).
     """
     versions = _versions(location_root)
     complete = numbered(spark, versions, "version")
@@ -104,10 +114,10 @@ def create_tables(spark: SparkSession, specs: list[TableSpec], location_root: st
             actual = [(f.name, f.dataType.simpleString()) for f in found.schema]
             if actual != declared:
                 raise SchemaMismatch(f"table {table} has columns {actual}, declared {declared}")
-        if known:
+        if known and (loaded or _lies_in(spark, table, versions)):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
             spark.catalog.refreshTable(table)
-        else:
+        elif not known:
             spark.sql(f"CREATE TABLE {table} ({spec.ddl()}) USING parquet LOCATION '{folder}'")
 
 
@@ -146,22 +156,45 @@ PUBLISH_SCHEMA = StructType([
 ])
 
 
-def publish(spark: SparkSession, specs: list[TableSpec], sources: dict[str, DataFrame],
-            location_root: str) -> DataFrame:
-    """Check, then create and load every table in load order; report per table.
+def load_tables(spark: SparkSession, specs: list[TableSpec], sources: dict[str, DataFrame],
+                location_root: str) -> dict[str, int]:
+    """Replace the rows of every table, in load order, and count them as the catalog finds them.
 
     Tables that exist with other columns than declared refuse the load before anything is
     written.
     """
+    create_tables(spark, specs, location_root)
+    write_version(spark, specs, sources, location_root)
+    create_tables(spark, specs, location_root, loaded=True)
+    database = warehouse_database(spark, location_root)
+    return {s.name: spark.table(f"{database}.{s.name}").count() for s in specs}
+
+
+def complete_rows(spec: TableSpec, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A table's rows without a NULL in any required column, each once, and the rows set aside."""
+    rows = source.select(*spec.column_names)
+    if set(spec.column_names) != set(source.columns):
+        rows = rows.distinct()
+    missing = reduce(Column.__or__, [F.col(c).isNull() for c in spec.required], F.lit(False))
+    return rows.where(~missing), rows.where(missing)
+
+
+def table_rows(spark: SparkSession, specs: list[TableSpec], location_root: str) -> DataFrame:
+    """Rows of all tables under ``table_name``, also in a process that did not load them."""
+    create_tables(spark, specs, location_root)
+    database = warehouse_database(spark, location_root)
+    tables = [spark.table(f"{database}.{s.name}").select(F.lit(s.name).alias("table_name"), "*") for s in specs]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def publish(spark: SparkSession, specs: list[TableSpec], sources: dict[str, DataFrame],
+            location_root: str) -> DataFrame:
+    """Check, then create and load every table in load order; report per table."""
     nulls = {r.table_name: r.n for r in required_null_counts(specs, sources)
              .groupBy("table_name").agg(F.sum("null_values").alias("n")).collect()}
     ok = all((nulls.get(s.name) or 0) == 0 for s in specs)
     loaded: dict[str, int | None] = {s.name: None for s in specs}
     if ok:
-        create_tables(spark, specs, location_root)
-        write_version(spark, specs, sources, location_root)
-        create_tables(spark, specs, location_root)
-        database = warehouse_database(spark, location_root)
-        loaded = {s.name: spark.table(f"{database}.{s.name}").count() for s in specs}
+        loaded |= load_tables(spark, specs, sources, location_root)
     rows = [(s.name, int(nulls.get(s.name) or 0), ok, loaded[s.name]) for s in specs]
     return spark.createDataFrame(rows, PUBLISH_SCHEMA)

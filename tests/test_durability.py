@@ -43,6 +43,51 @@ def test_two_processes_publish_over_one_lake_root(spark, tmp_path):
     assert [r.banco for r in spark.table(f"{database}.tbl_colocaciones_depositos").collect()] == ["Gamma"]
 
 
+LOAD = """
+    import sys
+    from pyspark.sql import SparkSession
+    from sheetlake.plans import flow, warehouse as W
+    from sheetlake.plans.lake import Lake
+    from sheetlake.sources import tables as T
+    job, root, folder, result = sys.argv[1:]
+    spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+             .config("spark.sql.warehouse.dir", root + "/own").getOrCreate())
+    spark.conf.set("sheetlake.lake.root", root)
+    lake = Lake.of(spark, source=folder)
+    rows = (flow.durable_warehouse(spark, folder) if job == "load" else
+            W.table_rows(spark, W.table_specs(T.target_columns(spark, folder)), lake.root).select(*flow.WAREHOUSE_COLUMNS))
+    rows.write.parquet(result)
+"""
+
+
+def test_later_processes_read_and_replace_what_was_loaded(spark, tmp_path):
+    def in_new_process(job, folder):
+        result = str(tmp_path / uuid.uuid4().hex)
+        done = subprocess.run([sys.executable, "-c", textwrap.dedent(LOAD), job, str(tmp_path / "lake"), folder, result],
+                              capture_output=True, text=True, env=os.environ | {"PYTHONPATH": os.pathsep.join([os.getcwd(), *sys.path])})
+        assert done.returncode == 0, done.stderr[-2000:]
+        return [tuple(r) for r in spark.read.parquet(result).collect()]
+
+    def lines(*names):
+        rows = [(1, "depositos", n, "1.5", "2", "3", "P", kind) for n in names for kind in ("", "T", None)]
+        return spark.createDataFrame(rows, "file_id bigint, product string, banco string, cartera string, "
+                                     "participacion string, ranking string, periodo string, tipo_entidad string")
+
+    def expected(*names):
+        found = [("tbl_periodo", None, None, None, None, None, "P", None)]
+        for name in names:
+            found += [("tbl_bancos", name, kind, None, None, None, None, None) for kind in ("", "T")]
+            found.append(("tbl_colocaciones_depositos", name, None, Decimal("1.50"), Decimal("2.0000"), Decimal("3.00"), "P", "depositos"))
+        return sorted(found, key=str)
+
+    folder = _delivery(spark, tmp_path, ranking_lines=lines("Alfa", "Beta", None))
+    for job in ("load", "read", "load"):
+        assert sorted(in_new_process(job, folder), key=str) == expected("Alfa", "Beta")
+    lines("Gamma").write.mode("overwrite").parquet(f"{folder}/ranking_lines.parquet")
+    for job in ("load", "read"):
+        assert sorted(in_new_process(job, folder), key=str) == expected("Gamma")
+
+
 def test_load_stopped_between_two_tables_is_never_read(spark, tmp_path):
     root = str(tmp_path / "lake")
     specs = W.table_specs(spark.createDataFrame(TARGETS, TARGET_SCHEMA))

@@ -80,6 +80,20 @@ def test_existing_table_with_other_columns_fails_by_name(spark, isolated_db):
         W.create_tables(spark, specs, Lake.of(spark).root)
 
 
+def test_table_made_elsewhere_keeps_its_rows_until_a_load(spark, isolated_db):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {isolated_db}")
+    spark.sql(f"CREATE TABLE {isolated_db}.tbl_periodo (periodo string) USING parquet")
+    spark.sql(f"INSERT INTO {isolated_db}.tbl_periodo VALUES ('P0')")
+    specs = W.table_specs(spark.createDataFrame(TARGETS, TARGET_SCHEMA))
+    root = Lake.of(spark).root
+    for _ in range(2):
+        W.create_tables(spark, specs, root)
+        assert [r.periodo for r in spark.table(f"{isolated_db}.tbl_periodo").collect()] == ["P0"]
+    W.publish(spark, specs, _sources(spark, []), root)
+    W.create_tables(spark, specs, root)
+    assert [r.periodo for r in spark.table(f"{isolated_db}.tbl_periodo").collect()] == ["P1"]
+
+
 @pytest.mark.parametrize("folder", dataset_dirs())
 def test_create_tables_twice_matches_declarations(spark, isolated_db, folder):
     first = flow.create_tables(spark, folder).collect()
