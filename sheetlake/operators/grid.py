@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetlake.functions.labels import name_key, name_key_sql
 from sheetlake.functions.measures import empty_to_null
 
 PERIODS = (1, 2, 3, 4)
@@ -223,6 +224,27 @@ def sheet_problems(sheet_rows: DataFrame, report_files: DataFrame,
     ))).alias("problem"))
 
 
+def shifted_sections(sheet_rows: DataFrame, report_files: DataFrame, report_layouts: DataFrame) -> DataFrame:
+    """Sections whose title does not stand where the layout says: (file_id, section_no, title_row, found_row).
+
+    ``found_row`` is the nearest row that holds the title, the upper one of two equally near,
+    or NULL. Titles are compared by name key, which is computed once per distinct text and
+    then matched to the few titles of the layouts, so sheet rows only meet a small table.
+    """
+    rows = report_sheet_rows(sheet_rows, report_files).select(
+        "file_id", "layout", "row_no", F.get("cells", F.lit(NAME_CELL)).alias("text"))
+    sections = report_layouts.select("layout", "section_no", "section_title", "title_row").distinct()
+    titles = sections.withColumn("key", name_key("section_title"))
+    texts = rows.select("text").where("text is not null").distinct().withColumn("key", name_key("text"))
+    wanted = texts.join(titles, "key").select("layout", "text", "section_no", "title_row")
+    nearest = F.min(F.struct(F.abs(F.col("row_no") - F.col("title_row")), "row_no"))["row_no"]
+    found = (rows.join(wanted, ["layout", "text"]).groupBy("file_id", "section_no").agg(nearest.alias("found_row")))
+    return (rows.select("file_id", "layout").distinct().join(sections, "layout")
+            .join(found, ["file_id", "section_no"], "left")
+            .where(~F.col("found_row").eqNullSafe(F.col("title_row")))
+            .select("file_id", "section_no", "title_row", "found_row"))
+
+
 def layout_problems(report_layouts: DataFrame) -> DataFrame:
     """Sections that overlap another section of their layout, or start at or before the header.
 
@@ -449,3 +471,16 @@ FROM notices n JOIN report_layouts l ON l.layout = n.layout
 LEFT JOIN present p ON p.file_id = n.file_id AND p.section_no = l.section_no
 LEFT JOIN ttl t ON t.file_id = n.file_id AND t.section_no = l.section_no
 """
+
+SHIFTED_SECTIONS_SQL = f"""
+WITH books AS (SELECT DISTINCT file_id, sheet_name, layout FROM report_files WHERE format = 'xls'),
+sheets AS (SELECT file_id, layout, row_no, {name_key_sql('cells[2]')} AS name FROM sheet_rows JOIN books USING (file_id, sheet_name)),
+sections AS (SELECT DISTINCT layout, section_no, title_row, {name_key_sql('section_title')} AS name FROM report_layouts),
+found AS (SELECT file_id, section_no, row_no,
+                 row_number() OVER (PARTITION BY file_id, section_no ORDER BY abs(row_no - title_row), row_no) AS place
+          FROM sheets JOIN sections USING (layout, name))
+SELECT s.file_id, section_no, title_row, row_no AS found_row
+FROM (SELECT DISTINCT file_id, layout FROM sheets) s JOIN sections USING (layout)
+LEFT JOIN (SELECT * FROM found WHERE place = 1) f USING (file_id, section_no)
+WHERE row_no IS DISTINCT FROM title_row
+"""

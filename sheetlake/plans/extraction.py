@@ -77,6 +77,12 @@ def layout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.layout_problems(T.report_layouts(spark, tables_dir))
 
 
+def shifted_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections that fixed offsets would misread, with the row where each really starts."""
+    return grid.shifted_sections(T.sheet_rows(spark, tables_dir), T.report_files(spark, tables_dir),
+                                 T.report_layouts(spark, tables_dir))
+
+
 def workbook_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.workbook_profile(T.sheet_rows(spark, tables_dir), T.report_files(spark, tables_dir))
 
