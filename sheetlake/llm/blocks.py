@@ -20,13 +20,14 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id``, ``text`` and a block number; equal ids share a block.
+def block_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
+    """How many blocks hold all texts; it follows their size, so blocks stay equally small."""
+    return max(1, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes)
 
-    The number of blocks follows the size of all texts, so blocks stay equally small.
-    """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(1, size // block_bytes)
+
+def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, count: int | None = None) -> DataFrame:
+    """``doc_id``, ``text`` and a block number; equal ids share a block."""
+    count = count or block_count(docs, block_bytes)
     return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block"))
 
 

@@ -1,52 +1,98 @@
 """Language-model scores of documents from the corpus' own n-gram counts, by stupid backoff.
 
-The count table is partitioned by n-gram hash. Documents are dealt into blocks; each block
-lists its distinct words and word pairs once, the counts are summed over all blocks, joined
-back to the block's n-grams, and summed per document.
+The count table is partitioned by n-gram hash. Documents are dealt into blocks. Each block sends
+its distinct n-grams to the partitions that count them, one packed row for each, and gets the
+counts over the whole corpus back in the same order, so no hash travels twice. The counts are
+then joined to the n-grams of every document and summed.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from sheetlake.llm.blocks import documents, in_blocks
-from sheetlake.llm.words import hash_words, inside_text, window_hashes
+from sheetlake.llm.blocks import block_count, documents, in_blocks
+from sheetlake.llm.words import Words, hash_words, inside_text, small_parts, window_hashes
 
+ORDER = 3
 BACKOFF = 0.4
-BLOCK_BYTES = 12_000_000
-_ALL_WORDS = 0
+BLOCK_BYTES = 24_000_000
+_ALL_WORDS = np.uint64(0)
 
 
-def _ngrams(block: pa.Table) -> pa.Table:
-    words = hash_words(block["text"])
-    pairs = window_hashes(words.hashes, 2)[inside_text(words, 2)]
-    hashes, copies = np.unique(np.concatenate([words.hashes, pairs]), return_counts=True)
-    hashes = np.append(hashes.view(np.int64), _ALL_WORDS)
-    return pa.table({"hash": hashes, "copies": np.append(copies, len(words.hashes)),
-                     "block": np.full(len(hashes), block["block"][0].as_py())})
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, all lowest bytes first: what is zero throughout takes no room once compressed."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+
+
+def _words(texts: pa.ChunkedArray) -> Words:
+    """Words of a whole block, read in small parts."""
+    parts = [hash_words(part) for part in small_parts(texts)]
+    ends = np.cumsum([0] + [len(part.hashes) for part in parts])
+    return Words(np.concatenate([part.hashes for part in parts]),
+                 np.concatenate([[0], *(part.starts[1:] + end for part, end in zip(parts, ends))]))
+
+
+def _ngrams(words: Words, length: int) -> np.ndarray:
+    return window_hashes(words.hashes, length)[inside_text(words, length)]
+
+
+def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of a block in order, with the count of all words under a number of its own."""
+    found = [np.unique(_ngrams(words, length), return_counts=True) for length in range(1, ORDER + 1)]
+    hashes = np.concatenate([[_ALL_WORDS], *(hashes for hashes, _ in found)])
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], np.concatenate([[len(words.hashes)], *(copies for _, copies in found)])[order]
+
+
+def _sent(block: pa.Table, partitions: int) -> pa.Table:
+    """One row for each counting partition that the block's n-grams belong to."""
+    hashes, copies = _distinct(_words(block["text"]))
+    bounds = np.array([(i << 64) // partitions for i in range(1, partitions)], np.uint64)
+    cuts = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
+    filled = [i for i in range(partitions) if cuts[i] < cuts[i + 1]]
+    steps = [np.diff(hashes[cuts[i]:cuts[i + 1]], prepend=np.uint64(0)) for i in filled]
+    return pa.table({"block": pa.array([block["block"][0].as_py()] * len(filled), pa.int64()),
+                     "part": pa.array(filled, pa.int64()), "hashes": pa.array(map(_packed, steps), pa.binary()),
+                     "copies": pa.array([_packed(copies[cuts[i]:cuts[i + 1]]) for i in filled], pa.binary())})
+
+
+def _counted(sent: pa.Table) -> pa.Table:
+    """Counts over all blocks, for each block in the order of its own n-grams."""
+    hashes = [np.cumsum(_unpacked(row.as_py()), dtype=np.uint64) for row in sent["hashes"]]
+    copies = np.concatenate([_unpacked(row.as_py()) for row in sent["copies"]])
+    every = np.concatenate(hashes)
+    order = np.argsort(every, kind="stable")
+    fresh = np.append(True, np.diff(every[order]) != 0)
+    totals = np.empty(len(every), np.uint64)
+    totals[order] = np.add.reduceat(copies[order], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
+    ends = np.cumsum([len(h) for h in hashes])[:-1]
+    return pa.table({"block": sent["block"], "part": sent["part"],
+                     "totals": pa.array(map(_packed, np.split(totals, ends)), pa.binary())})
 
 
 def _scores(block: pa.Table, counts: pa.Table) -> pa.Table:
-    words = hash_words(block["text"])
-    order = np.argsort(counts["hash"].to_numpy())
-    known, totals = counts["hash"].to_numpy()[order], counts["total"].to_numpy()[order]
-
-    def count(hashes: np.ndarray, unseen: int) -> np.ndarray:
-        if not len(known):
-            return np.full(len(hashes), unseen)
-        at = np.minimum(np.searchsorted(known, hashes.view(np.int64)), len(known) - 1)
-        return np.where(known[at] == hashes.view(np.int64), totals[at], unseen)
-
-    single = count(words.hashes, 1)
-    corpus = max(1, int(count(np.array([_ALL_WORDS], np.uint64), 1)[0]))
-    likelihood = np.log(single / corpus)
-    follows = np.flatnonzero(inside_text(words, 2))
-    pairs = count(window_hashes(words.hashes, 2)[follows], 0)
-    likelihood[follows + 1] = np.where(pairs > 0, np.log(np.maximum(pairs, 1) / single[follows]),
-                                       np.log(BACKOFF) + likelihood[follows + 1])
+    words = _words(block["text"])
+    hashes = _distinct(words)[0]
+    counts = counts.sort_by("part")
+    totals = np.concatenate([_unpacked(row.as_py()) for row in counts["totals"]]).astype(np.int64)
+    likelihood = shorter = np.zeros(0)
+    for length in range(1, ORDER + 1):
+        found = totals[np.searchsorted(hashes, _ngrams(words, length))]
+        if length == 1:
+            likelihood = np.log(found / totals[0])
+        else:
+            first = np.flatnonzero(inside_text(words, length))
+            last = first + length - 1
+            # the words before the last are the shorter n-gram that starts at the same place
+            likelihood[last] = np.where(found > 1, np.log(found / shorter[first]), np.log(BACKOFF) + likelihood[last])
+            found = np.bincount(first, found, len(words.hashes))
+        shorter = found
     sums = np.append(0.0, np.cumsum(likelihood))[words.starts]
     size = np.diff(words.starts)
     mean = np.divide(np.diff(sums), size, out=np.zeros(len(size)), where=size > 0)
@@ -57,16 +103,20 @@ def _scores(block: pa.Table, counts: pa.Table) -> pa.Table:
 def score_fluency(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words`` and ``log_likelihood``, the mean natural logarithm per word.
 
-    A word after another scores count(pair) / count(first); where the corpus has the pair only
-    once, which is the place being scored, it scores 0.4 * count(word) / all words. The first
-    word of a text always scores by its own count. Texts without words have no likelihood
-    (null). All documents count, copies included; other columns are ignored.
+    A word after two others scores count(three words) / count(first two). Where the corpus has
+    the three words only once, which is the place being scored, they tell nothing, and the word
+    scores 0.4 times what it does after one word; that backs off to count(word) / all words in
+    the same way. The first words of a text have fewer words before them and lose nothing by it.
+    Texts without words have no likelihood (null). All documents count, copies included; other
+    columns are ignored.
     """
-    blocks = in_blocks(docs, BLOCK_BYTES)
+    # as many counting partitions as blocks, so both stay equally small
+    count = block_count(docs, BLOCK_BYTES)
+    blocks = in_blocks(docs, count=count)
     kind = dict(docs.dtypes)["doc_id"]
-    grams = blocks.groupBy("block").applyInArrow(_ngrams, "hash bigint, copies bigint, block bigint")
-    counts = (grams.withColumn("total", F.sum("copies").over(Window.partitionBy("hash")))
-              .where("total > 1").select("hash", "total", "block"))
+    sent = blocks.groupBy("block").applyInArrow(lambda block: _sent(block, count),
+                                                "block bigint, part bigint, hashes binary, copies binary")
+    counts = sent.groupBy("part").applyInArrow(_counted, "block bigint, part bigint, totals binary")
     return (blocks.groupBy("block").cogroup(counts.groupBy("block"))
             .applyInArrow(_scores, f"doc_id {kind}, n_words bigint, log_likelihood double"))
 

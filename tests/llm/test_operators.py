@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -185,25 +186,32 @@ def test_parts_of_benchmark_items_and_shifted_words_are_found(spark):
     assert found == {0: 25, 1: 50, 2: 49}
 
 
-def test_backoff_scores_match_brute_force(spark):
+def test_backoff_scores_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
     texts = _texts(6, 12)
-    single, pairs = {}, {}
+    counts = Counter()
     split = [WORD.findall(text or "") for text in texts]
     for words in split:
-        for word in words:
-            single[word] = single.get(word, 0) + 1
-        for pair in zip(words, words[1:]):
-            pairs[pair] = pairs.get(pair, 0) + 1
-    total = sum(single.values())
-    for row in language_model.score_fluency(_docs(spark, texts)).collect():
+        for n in (1, 2, 3):
+            counts.update(zip(*(words[i:] for i in range(n))))
+    total = sum(map(len, split))
+
+    def score(words):
+        if len(words) == 1:
+            return counts[words] / total
+        return counts[words] / counts[words[:-1]] if counts[words] > 1 else 0.4 * score(words[1:])
+
+    rows = language_model.score_fluency(_docs(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
         words = split[row.doc_id]
-        if not words:
+        assert row.n_words == len(words)
+        if words:
+            want = np.mean([np.log(score(tuple(words[max(0, i - 2):i + 1]))) for i in range(len(words))])
+            assert row.log_likelihood == pytest.approx(want)
+        else:
             assert row.log_likelihood is None
-            continue
-        score = np.log(single[words[0]] / total)
-        for a, b in zip(words, words[1:]):
-            score += np.log(pairs[a, b] / single[a] if pairs[a, b] > 1 else 0.4 * single[b] / total)
-        assert row.log_likelihood == pytest.approx(score / len(words))
+    assert language_model.score_fluency(_empty(spark)).count() == 0
 
 
 def test_section_tokens_add_up_to_the_whole_text(spark):
