@@ -2,22 +2,23 @@
 
 The count table is partitioned by n-gram hash. Documents are dealt into blocks. Each block sends
 its distinct n-grams to the partitions that count them, one packed row for each, and gets the
-counts over the whole corpus back in the same order, so no hash travels twice. The counts are
-then joined to the n-grams of every document and summed.
+counts over the whole corpus back in the same order, so no hash travels twice. Words and pairs
+are counted first; three words can only recur where both their pairs do, so only those are
+counted then. The counts are joined to the n-grams of every document and summed.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetlake.llm.blocks import block_count, documents, in_blocks
 from sheetlake.llm.words import Words, hash_words, inside_text, small_parts, window_hashes
 
-ORDER = 3
 BACKOFF = 0.4
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 12_000_000
 _ALL_WORDS = np.uint64(0)
 
 
@@ -38,27 +39,43 @@ def _words(texts: pa.ChunkedArray) -> Words:
                  np.concatenate([[0], *(part.starts[1:] + end for part, end in zip(parts, ends))]))
 
 
-def _ngrams(words: Words, length: int) -> np.ndarray:
-    return window_hashes(words.hashes, length)[inside_text(words, length)]
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where two words follow each other in a text, and their hash."""
+    at = np.flatnonzero(inside_text(words, 2))
+    return at, window_hashes(words.hashes, 2)[at]
 
 
-def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of a block in order, with the count of all words under a number of its own."""
-    found = [np.unique(_ngrams(words, length), return_counts=True) for length in range(1, ORDER + 1)]
-    hashes = np.concatenate([[_ALL_WORDS], *(hashes for hashes, _ in found)])
+def _short(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words and pairs in order, and the count of all words under a number of its own, with their copies."""
+    (single, copies), (pairs, pair_copies) = (np.unique(h, return_counts=True) for h in (words.hashes, _pairs(words)[1]))
+    hashes = np.concatenate([[_ALL_WORDS], single, pairs])
     order = np.argsort(hashes, kind="stable")
-    return hashes[order], np.concatenate([[len(words.hashes)], *(copies for _, copies in found)])[order]
+    return hashes[order], np.concatenate([[len(words.hashes)], copies, pair_copies])[order]
 
 
-def _sent(block: pa.Table, partitions: int) -> pa.Table:
-    """One row for each counting partition that the block's n-grams belong to."""
-    hashes, copies = _distinct(_words(block["text"]))
+def _short_counts(words: Words, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Corpus count of each word, and of the pair that starts with it (0 at the end of a text)."""
+    hashes, (at, pairs) = _short(words)[0], _pairs(words)
+    found = np.zeros(len(words.hashes), np.int64)
+    found[at] = totals[np.searchsorted(hashes, pairs)]
+    return totals[np.searchsorted(hashes, words.hashes)], found
+
+
+def _triples(words: Words, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where three words stand whose pairs both recur in the corpus, and their hash."""
+    at = np.flatnonzero(inside_text(words, 3))
+    at = at[(pairs[at] > 1) & (pairs[at + 1] > 1)]
+    return at, window_hashes(words.hashes, 3)[at]
+
+
+def _sent(block: pa.Table, hashes: np.ndarray, copies: np.ndarray, partitions: int, first: int = 0) -> pa.Table:
+    """Sorted n-grams, in one row for each counting partition; partitions are numbered from ``first``."""
     bounds = np.array([(i << 64) // partitions for i in range(1, partitions)], np.uint64)
     cuts = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
     filled = [i for i in range(partitions) if cuts[i] < cuts[i + 1]]
     steps = [np.diff(hashes[cuts[i]:cuts[i + 1]], prepend=np.uint64(0)) for i in filled]
     return pa.table({"block": pa.array([block["block"][0].as_py()] * len(filled), pa.int64()),
-                     "part": pa.array(filled, pa.int64()), "hashes": pa.array(map(_packed, steps), pa.binary()),
+                     "part": pa.array([first + i for i in filled], pa.int64()), "hashes": pa.array(map(_packed, steps), pa.binary()),
                      "copies": pa.array([_packed(copies[cuts[i]:cuts[i + 1]]) for i in filled], pa.binary())})
 
 
@@ -76,23 +93,28 @@ def _counted(sent: pa.Table) -> pa.Table:
                      "totals": pa.array(map(_packed, np.split(totals, ends)), pa.binary())})
 
 
-def _scores(block: pa.Table, counts: pa.Table) -> pa.Table:
+def _totals(counts: pa.Table) -> np.ndarray:
+    rows = [_unpacked(row.as_py()) for row in counts.sort_by("part")["totals"]]
+    return np.concatenate([np.zeros(0, np.uint64), *rows]).astype(np.int64)
+
+
+def _scores(block: pa.Table, counts: pa.Table, partitions: int) -> pa.Table:
     words = _words(block["text"])
-    hashes = _distinct(words)[0]
-    counts = counts.sort_by("part")
-    totals = np.concatenate([_unpacked(row.as_py()) for row in counts["totals"]]).astype(np.int64)
-    likelihood = shorter = np.zeros(0)
-    for length in range(1, ORDER + 1):
-        found = totals[np.searchsorted(hashes, _ngrams(words, length))]
-        if length == 1:
-            likelihood = np.log(found / totals[0])
-        else:
-            first = np.flatnonzero(inside_text(words, length))
-            last = first + length - 1
-            # the words before the last are the shorter n-gram that starts at the same place
-            likelihood[last] = np.where(found > 1, np.log(found / shorter[first]), np.log(BACKOFF) + likelihood[last])
-            found = np.bincount(first, found, len(words.hashes))
-        shorter = found
+    short = _totals(counts.filter(pc.field("part") < partitions))
+    single, pairs = _short_counts(words, short)
+    likelihood = np.log(single / short[0])
+
+    def improve(first: np.ndarray, length: int, found: np.ndarray, before: np.ndarray) -> None:
+        """Words that follow others which they follow elsewhere too score by that, all others back off."""
+        last = np.flatnonzero(inside_text(words, length)) + length - 1
+        better = np.full(len(likelihood), np.nan)
+        better[first + length - 1] = np.where(found > 1, np.log(found / before[first]), np.nan)
+        likelihood[last] = np.where(np.isnan(better[last]), np.log(BACKOFF) + likelihood[last], better[last])
+
+    first = np.flatnonzero(pairs)
+    improve(first, 2, pairs[first], single)
+    first, triples = _triples(words, pairs)
+    improve(first, 3, _totals(counts.filter(pc.field("part") >= partitions))[np.searchsorted(np.unique(triples), triples)], pairs)
     sums = np.append(0.0, np.cumsum(likelihood))[words.starts]
     size = np.diff(words.starts)
     mean = np.divide(np.diff(sums), size, out=np.zeros(len(size)), where=size > 0)
@@ -111,14 +133,24 @@ def score_fluency(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     # as many counting partitions as blocks, so both stay equally small
-    count = block_count(docs, BLOCK_BYTES)
-    blocks = in_blocks(docs, count=count)
+    size = block_count(docs, BLOCK_BYTES)
+    blocks = in_blocks(docs, count=size)
     kind = dict(docs.dtypes)["doc_id"]
-    sent = blocks.groupBy("block").applyInArrow(lambda block: _sent(block, count),
-                                                "block bigint, part bigint, hashes binary, copies binary")
-    counts = sent.groupBy("part").applyInArrow(_counted, "block bigint, part bigint, totals binary")
-    return (blocks.groupBy("block").cogroup(counts.groupBy("block"))
-            .applyInArrow(_scores, f"doc_id {kind}, n_words bigint, log_likelihood double"))
+    sent, counted = "block bigint, part bigint, hashes binary, copies binary", "block bigint, part bigint, totals binary"
+
+    def send_short(block: pa.Table) -> pa.Table:
+        return _sent(block, *_short(_words(block["text"])), size)
+
+    def send_triples(block: pa.Table, counts: pa.Table) -> pa.Table:
+        words = _words(block["text"])
+        triples = _triples(words, _short_counts(words, _totals(counts))[1])[1]
+        return _sent(block, *np.unique(triples, return_counts=True), size, first=size)
+
+    short = blocks.groupBy("block").applyInArrow(send_short, sent).groupBy("part").applyInArrow(_counted, counted)
+    triples = (blocks.groupBy("block").cogroup(short.groupBy("block")).applyInArrow(send_triples, sent)
+               .groupBy("part").applyInArrow(_counted, counted))
+    return (blocks.groupBy("block").cogroup(short.union(triples).groupBy("block"))
+            .applyInArrow(lambda block, counts: _scores(block, counts, size), f"doc_id {kind}, n_words bigint, log_likelihood double"))
 
 
 def fluency_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
