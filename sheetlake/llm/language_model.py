@@ -23,12 +23,14 @@ _ALL_WORDS = np.uint64(0)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers byte by byte, all lowest bytes first: what is zero throughout takes no room once compressed."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers byte by byte, all lowest bytes first and compressed, after their count: zeros take no room."""
+    planes = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
 
 
 def _words(texts: pa.ChunkedArray) -> Words:
@@ -55,10 +57,13 @@ def _short(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _short_counts(words: Words, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Corpus count of each word, and of the pair that starts with it (0 at the end of a text)."""
-    hashes, (at, pairs) = _short(words)[0], _pairs(words)
+    at, pairs = _pairs(words)
+    (single, of_word), (pairs, of_pair) = (np.unique(h, return_inverse=True) for h in (words.hashes, pairs))
+    counts = np.empty(len(totals), np.int64)
+    counts[np.argsort(np.concatenate([[_ALL_WORDS], single, pairs]), kind="stable")] = totals
     found = np.zeros(len(words.hashes), np.int64)
-    found[at] = totals[np.searchsorted(hashes, pairs)]
-    return totals[np.searchsorted(hashes, words.hashes)], found
+    found[at] = counts[1 + len(single):][of_pair]
+    return counts[1:][of_word], found
 
 
 def _triples(words: Words, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +119,8 @@ def _scores(block: pa.Table, counts: pa.Table, partitions: int) -> pa.Table:
     first = np.flatnonzero(pairs)
     improve(first, 2, pairs[first], single)
     first, triples = _triples(words, pairs)
-    improve(first, 3, _totals(counts.filter(pc.field("part") >= partitions))[np.searchsorted(np.unique(triples), triples)], pairs)
+    found = _totals(counts.filter(pc.field("part") >= partitions))[np.unique(triples, return_inverse=True)[1]]
+    improve(first, 3, found, pairs)
     sums = np.append(0.0, np.cumsum(likelihood))[words.starts]
     size = np.diff(words.starts)
     mean = np.divide(np.diff(sums), size, out=np.zeros(len(size)), where=size > 0)
