@@ -2,19 +2,22 @@
 
 from collections import defaultdict
 from datetime import date, datetime
+from statistics import median
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sheetlake.functions import measures as M
 from sheetlake.functions.labels import label_month, name_key_text
 from sheetlake.operators import institutions as I
+from sheetlake.operators.star import star_fact
 from sheetlake.plans import institutions, landing
 from sheetlake.plans.extraction import extract_sections
 from sheetlake.plans.lake import read_delimited, read_parquet, write_by_product, write_delimited
 from sheetlake.sources import tables as T
 from tests.compare import assert_same_rows
-from tests.conftest import dataset_dirs
+from tests.conftest import data_root, dataset_dirs
 
 
 def _changes(records, notices):
@@ -48,6 +51,34 @@ def test_report_changes_match_plain_python(spark, folder):
     assert_same_rows(institutions.report_changes(spark, folder), _changes(rows, notices))
 
 
+@pytest.mark.parametrize("folder", dataset_dirs())
+def test_records_of_replaced_reports_are_withdrawn(spark, folder):
+    records, arrivals, reports = institutions.all_records(spark, folder).persist(), {}, defaultdict(set)
+    given = {r.file_id for r in records.select("file_id").distinct().collect()}
+    for r in T.report_files(spark, folder).collect():
+        arrivals[r.file_id] = min(r.arrived_at, arrivals.get(r.file_id, r.arrived_at))
+        if r.market is not None and r.file_id in given:
+            reports[r.market, r.product, r.report_month].add(r.file_id)
+    standing = {max(files, key=lambda f: (arrivals[f], f)) for files in reports.values()}
+    withdrawn = set().union(*reports.values()) - standing
+    assert withdrawn or not folder.endswith("odd")
+    kept = records.where(~F.col("file_id").isin(withdrawn))
+    assert_same_rows(institutions.withdraw_replaced_reports(spark, folder), [tuple(r) for r in star_fact(kept).collect()])
+    records.unpersist()
+
+
+def test_forecasts_beat_the_last_known_balance_and_backtests_ignore_the_latest(spark):
+    current = institutions._current_balances(spark, f"{data_root()}/sf0.1").persist()
+    rows = I.balance_forecast(current).collect()
+    error = lambda name: median(abs(float(r[name]) - float(r.last_monto)) / float(r.last_monto) for r in rows)
+    assert len(rows) > 500 and error("backtest") < 0.85 * error("previous_monto")
+    latest = F.max("month").over(Window.partitionBy("market", "product"))
+    doubled = current.withColumn("monto", F.when(F.col("month") == latest, F.col("monto") * 2).otherwise(F.col("monto")).cast("decimal(20,2)"))
+    key = lambda r: (r.market, r.product, r.institution)
+    assert {key(r): pytest.approx(r.backtest) for r in I.balance_forecast(doubled).collect()} == {key(r): r.backtest for r in rows}
+    current.unpersist()
+
+
 def test_a_report_redone_twice_is_compared_with_its_neighbour(spark):
     lines = [(1, "Alfa", "5", "Jun-2023"), (2, "ALFA ", "7", "Jun-2023"), (2, "Beta", "1", "Jun-2023"),
              (3, "alfa", "7", "Junio 2023"), (3, None, "1", "Jun-2023"), (4, "Alfa", "n.d.", "Jun-2023")]
