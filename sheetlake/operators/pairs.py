@@ -13,6 +13,9 @@ Inserts and queries are counted per (group, level, block) and distinct x. The ru
 of inserts at smaller x, times the queries at x, summed over all blocks, is the number of
 dominated pairs. The work is O(n log n) rows, and both running totals are taken in bounded
 steps (see ``total_before``), so no task holds a whole group or block.
+
+Nearly all groups are small. Up to ``SMALL_GROUP`` rows, a group is gathered into one array and
+its pairs are counted there, in a single aggregation.
 """
 
 from __future__ import annotations
@@ -22,6 +25,17 @@ from pyspark.sql import functions as F
 
 from sheetlake.operators.running import null_safe_join, total_before
 
+SMALL_GROUP = 1000
+
+
+def _in_small_groups(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Pairs of groups whose rows fit into one array."""
+    points = F.collect_list(F.struct("_x", "_y"))
+    above = lambda all_points, p: F.size(F.filter(all_points, lambda q: (q["_x"] > p["_x"]) & (q["_y"] > p["_y"])))
+    return (rows.groupBy(*group_cols).agg(points.alias("_points"))
+            .select(*group_cols, F.aggregate("_points", F.lit(0), lambda n, p: n + above(F.col("_points"), p))
+                    .cast("bigint").alias("pairs")).where("pairs > 0"))
+
 
 def dominated_pair_counts(df: DataFrame, group_cols: list[str], x: str, y: str) -> DataFrame:
     """Per group, the number of unordered pairs where one row exceeds the other in x and y.
@@ -31,6 +45,14 @@ def dominated_pair_counts(df: DataFrame, group_cols: list[str], x: str, y: str)
     """
     keyed = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
              .select(*[F.col(c) for c in group_cols], F.col(x).alias("_x"), F.col(y).alias("_y")))
+    sizes = keyed.groupBy(*group_cols).count().where(F.col("count") > SMALL_GROUP)
+    large = [keyed[c].eqNullSafe(sizes[c]) for c in group_cols]
+    return (_in_small_groups(keyed.join(sizes, large, "left_anti"), group_cols)
+            .union(_in_large_groups(keyed.join(sizes, large, "left_semi"), group_cols)))
+
+
+def _in_large_groups(keyed: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Pairs of groups of any size, counted in blocks of ranks."""
     values = keyed.select(*group_cols, "_y").distinct().withColumn("_one", F.lit(1))
     ranks = total_before(values, group_cols, "_y", "_one", "_r").drop("_one")
     tops = values.groupBy(*group_cols).agg((F.count(F.lit(1)) - 1).alias("_top"))

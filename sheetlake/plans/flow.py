@@ -25,7 +25,7 @@ from sheetlake.plans import warehouse as W
 from sheetlake.plans.extraction import RAW_TEXT_SCHEMA, raw_text_frame
 from sheetlake.plans.lake import (BANKS_FOLDER, CURATED, FACT_FOLDER, FUNCTIONAL, LANDING,
                                   PERIODS_FOLDER, RAW, Lake, close_run, open_run, path_exists,
-                                  read_delimited, read_parquet, touch, write_by_product,
+                                  read_delimited, read_parquet, state_of, touch, write_by_product,
                                   write_delimited, write_parquet)
 from sheetlake.plans.landing import delivered_records
 from sheetlake.sources import tables as T
@@ -115,7 +115,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     A run that stopped, in this process or another, is taken up after its last whole stage.
     """
     lake = Lake.of(spark, system="refresh", source=tables_dir)
-    run_id = open_run(spark, lake.scratch("open"))
+    run_id = open_run(spark, lake.scratch("open"), state_of(spark, tables_dir))
     run_flow(spark, tables_dir, lake, run_id)
     close_run(spark, lake.scratch("open"), run_id)
     return read_parquet(spark, lake.path(FUNCTIONAL, FACT_FOLDER))
@@ -124,12 +124,12 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rerun_after_stop(spark: SparkSession, tables_dir: str, stop_after: str = "landing") -> DataFrame:
     """Stop a run after ``stop_after``, resume it, and count the functional datasets."""
     lake = Lake.of(spark, system="restart", source=tables_dir)
-    run_id = open_run(spark, lake.scratch("open"))
+    run_id = open_run(spark, lake.scratch("open"), state_of(spark, tables_dir))
     try:
         run_flow(spark, tables_dir, lake, run_id, stop_after=stop_after)
     except FlowStopped:
         pass
-    run_id = open_run(spark, lake.scratch("open"))
+    run_id = open_run(spark, lake.scratch("open"), state_of(spark, tables_dir))
     run_flow(spark, tables_dir, lake, run_id)
     close_run(spark, lake.scratch("open"), run_id)
     counts = None

@@ -128,13 +128,27 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return numbered(spark, path, "version")
 
 
-def open_run(spark: SparkSession, path: str) -> str:
-    """The id of the run left open under ``path`` by a process that stopped, else of a new one."""
+def state_of(spark: SparkSession, folder: str) -> str:
+    """Changes when a table in ``folder`` does: a digest of all tables' names, sizes, file counts and times."""
+    fs, tables = _children(spark, folder)
+    found = []
+    for table in tables:
+        size = fs.getContentSummary(table.getPath())
+        changed = fs.getFileStatus(table.getPath()).getModificationTime()
+        found.append((table.getPath().getName(), size.getLength(), size.getFileCount(), changed))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
+
+
+def open_run(spark: SparkSession, path: str, state: str = "") -> str:
+    """The id of the run left open under ``path`` by a process that stopped, else of a new one.
+
+    ``state`` describes the run's input; a run that began with other input is not taken up.
+    """
     _, children = _children(spark, path)
-    names = sorted(c.getPath().getName() for c in children if not c.getPath().getName().startswith("."))
+    names = sorted(c.getPath().getName() for c in children if c.getPath().getName().startswith(f"run{state}-"))
     if names:
         return names[0]
-    run_id = uuid.uuid4().hex
+    run_id = f"run{state}-{uuid.uuid4().hex}"
     touch(spark, f"{path}/{run_id}")
     return run_id
 

@@ -9,7 +9,7 @@ from sheetlake.operators import deliveries as V
 from sheetlake.operators import history as H
 from sheetlake.operators import star
 from sheetlake.plans.lake import (CURATED, FUNCTIONAL, Lake, close_run, open_run, path_exists,
-                                  read_parquet, write_parquet)
+                                  read_parquet, state_of, write_parquet)
 from sheetlake.sources import tables as T
 from sheetlake.streaming.notices import (batch_path, latest_version, notice_stream, read_before,
                                          run_available, table_glob)
@@ -152,7 +152,7 @@ def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     A stream that stopped goes on from its saved progress, in this process or another.
     """
     lake = Lake.of(spark, system="stream", source=tables_dir)
-    run = open_run(spark, lake.scratch("ingest_open"))
+    run = open_run(spark, lake.scratch("ingest_open"), state_of(spark, tables_dir))
     lines = _staged_lines(spark, tables_dir, lake.scratch(f"ingest/{run}/lines"))
     out = lake.path(CURATED, f"ingested/{run}")
     ingest_files(spark, table_glob(tables_dir, "report_files"), lines, out, lake.scratch(f"ingest/{run}"))
@@ -163,7 +163,7 @@ def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latest_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the notice log and maintain the current figures table; resumes like the ingest."""
     lake = Lake.of(spark, system="stream", source=tables_dir)
-    run = open_run(spark, lake.scratch("latest_open"))
+    run = open_run(spark, lake.scratch("latest_open"), state_of(spark, tables_dir))
     lines = _staged_lines(spark, tables_dir, lake.scratch(f"latest/{run}/lines"))
     out = lake.path(FUNCTIONAL, f"latest_figures/{run}")
     track_latest(spark, table_glob(tables_dir, "report_files"), lines, out, lake.scratch(f"latest/{run}"))
@@ -174,7 +174,7 @@ def stream_latest_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the notice log and count files per product and UTC day of first arrival."""
     lake = Lake.of(spark, system="stream", source=tables_dir)
-    run = open_run(spark, lake.scratch("arrivals_open"))
+    run = open_run(spark, lake.scratch("arrivals_open"), state_of(spark, tables_dir))
     state = lake.scratch(f"arrivals/{run}")
     record_arrivals(spark, table_glob(tables_dir, "report_files"), state)
     close_run(spark, lake.scratch("arrivals_open"), run)

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from sheetlake.plans import extraction, flow, sql_views, star
 from sheetlake.plans import warehouse as W
-from sheetlake.plans.lake import CURATED, Lake, close_run, open_run, read_delimited, write_delimited
+from sheetlake.plans.lake import CURATED, Lake, close_run, open_run, read_delimited, state_of, write_delimited
 from sheetlake.streaming import notices
 from tests.conftest import data_root
 from tests.test_publishing import TARGET_SCHEMA, TARGETS, _sources
@@ -172,7 +172,7 @@ def test_row_lost_between_zones_shows_in_the_counts(spark, tmp_path):
 def test_flow_stopped_in_one_call_is_finished_by_the_next(spark, tmp_path):
     folder = _delivery(spark, tmp_path)
     lake = Lake.of(spark, system="refresh", source=folder)
-    run = open_run(spark, lake.scratch("open"))
+    run = open_run(spark, lake.scratch("open"), state_of(spark, folder))
     try:
         flow.run_flow(spark, folder, lake, run, stop_after="curated")
     except flow.FlowStopped:
@@ -180,3 +180,17 @@ def test_flow_stopped_in_one_call_is_finished_by_the_next(spark, tmp_path):
     landed = os.path.getmtime(lake.path("LANDING", "lines") + "/_SUCCESS")
     assert flow.full_refresh(spark, folder).count() > 0
     assert os.path.getmtime(lake.path("LANDING", "lines") + "/_SUCCESS") == landed
+
+
+def test_run_stopped_before_new_lines_came_is_not_taken_up(spark, tmp_path):
+    lines = lambda *names: spark.createDataFrame([(1, n, "1", "2", "3", "P", "T", "depositos") for n in names], "file_id bigint, "
+                                                 "banco string, cartera string, participacion string, ranking string, periodo string, "
+                                                 "tipo_entidad string, product string")
+    folder = _delivery(spark, tmp_path, ranking_lines=lines("Alfa"))
+    lake = Lake.of(spark, system="refresh", source=folder)
+    try:
+        flow.run_flow(spark, folder, lake, open_run(spark, lake.scratch("open"), state_of(spark, folder)), stop_after="landing")
+    except flow.FlowStopped:
+        pass
+    lines("Alfa", "Nueva").write.mode("overwrite").parquet(f"{folder}/ranking_lines.parquet")
+    assert flow.full_refresh(spark, folder).where("banco = 'Nueva'").count() == 1

@@ -1,6 +1,7 @@
 """Small built inputs with the awkward cases: rounding, duplicates, markers, NULL keys."""
 
 from decimal import Decimal
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions import labels as L
 from sheetlake.operators import grid
 from sheetlake.operators import star
+from sheetlake.operators import pairs
 from sheetlake.operators.pairs import dominated_pair_counts
 from sheetlake.operators.running import total_before
 from sheetlake.sources import tables as T
@@ -135,10 +137,12 @@ def _brute_pairs(rows):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["g1", "g2", None]),
-                          st.integers(0, 6), st.integers(0, 6)), min_size=0, max_size=40))
-def test_dominated_pairs_match_brute_force(spark, rows):
+                          st.integers(0, 6), st.integers(0, 6)), min_size=0, max_size=40),
+       st.sampled_from([0, 8, 1000]))
+def test_dominated_pairs_match_brute_force(spark, rows, small_group):
     df = spark.createDataFrame(rows, "g string, x int, y int")
-    got = {r.g: r.pairs for r in dominated_pair_counts(df, ["g"], "x", "y").collect()}
+    with mock.patch.object(pairs, "SMALL_GROUP", small_group):
+        got = {r.g: r.pairs for r in dominated_pair_counts(df, ["g"], "x", "y").collect()}
     assert got == {k: v for k, v in _brute_pairs(rows).items() if v > 0}
 
 
