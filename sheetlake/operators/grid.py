@@ -224,27 +224,66 @@ def sheet_problems(sheet_rows: DataFrame, report_files: DataFrame,
     ))).alias("problem"))
 
 
-def shifted_sections(sheet_rows: DataFrame, report_files: DataFrame, report_layouts: DataFrame) -> DataFrame:
-    """Sections whose title does not stand where the layout says: (file_id, section_no, title_row, found_row).
+def _keyed_texts(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct texts of a column with their name key, so that Python sees each once."""
+    return rows.select(F.col(column).alias("text")).where("text is not null").distinct().withColumn("key", name_key("text"))
 
-    ``found_row`` is the nearest row that holds the title, the upper one of two equally near,
-    or NULL. Titles are compared by name key, which is computed once per distinct text and
-    then matched to the few titles of the layouts, so sheet rows only meet a small table.
+
+def section_places(report_rows: DataFrame, report_layouts: DataFrame) -> DataFrame:
+    """Every section of every report sheet with the row that holds its title: ``found_row``.
+
+    It is the nearest such row to the layout's ``title_row``, the upper one of two equally near,
+    or NULL. Titles are compared by name key; sheet rows only meet the few texts that match one.
     """
-    rows = report_sheet_rows(sheet_rows, report_files).select(
-        "file_id", "layout", "row_no", F.get("cells", F.lit(NAME_CELL)).alias("text"))
+    rows = report_rows.select("file_id", "layout", "row_no", F.get("cells", F.lit(NAME_CELL)).alias("text"))
     sections = report_layouts.select("layout", "section_no", "section_title", "title_row").distinct()
     titles = sections.withColumn("key", name_key("section_title"))
-    texts = rows.select("text").where("text is not null").distinct().withColumn("key", name_key("text"))
-    wanted = texts.join(titles, "key").select("layout", "text", "section_no", "title_row")
+    wanted = _keyed_texts(rows, "text").join(titles, "key").select("layout", "text", "section_no", "title_row")
     nearest = F.min(F.struct(F.abs(F.col("row_no") - F.col("title_row")), "row_no"))["row_no"]
-    found = (rows.join(wanted, ["layout", "text"]).groupBy("file_id", "section_no").agg(nearest.alias("found_row")))
+    found = rows.join(wanted, ["layout", "text"]).groupBy("file_id", "section_no").agg(nearest.alias("found_row"))
     return (rows.select("file_id", "layout").distinct().join(sections, "layout")
-            .join(found, ["file_id", "section_no"], "left")
-            .where(~F.col("found_row").eqNullSafe(F.col("title_row")))
+            .join(found, ["file_id", "section_no"], "left"))
+
+
+def shifted_sections(places: DataFrame) -> DataFrame:
+    """Sections whose title does not stand where the layout says: (file_id, section_no, title_row, found_row)."""
+    return (places.where(~F.col("found_row").eqNullSafe(F.col("title_row")))
             .select("file_id", "section_no", "title_row", "found_row"))
 
 
+def rescued_records(report_rows: DataFrame, report_layouts: DataFrame) -> DataFrame:
+    """Long records of workbooks with shifted sections, read from where the sections really stand.
+
+    A section without its title is taken to be shifted like the nearest one before it that has
+    one, else like the nearest after it. Each row belongs to the last section that starts above
+    it, however long that is. Starts, rows without any measure and subtotals give no records.
+    """
+    places = section_places(report_rows, report_layouts)
+    before = Window.partitionBy("file_id").orderBy("section_no")
+    after = before.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    shift = F.col("found_row") - F.col("title_row")
+    starts = places.withColumn("shift", F.coalesce(
+        shift, F.last(shift, ignorenulls=True).over(before), F.first(shift, ignorenulls=True).over(after), F.lit(0)))
+    books = starts.groupBy("file_id").agg(
+        F.collect_list(F.struct((F.col("title_row") + F.col("shift")).alias("start"), "section_no", "section_title")).alias("sections"),
+        F.min(F.struct("section_no", "shift"))["shift"].alias("shift"),
+        F.bool_or(~F.col("found_row").eqNullSafe(F.col("title_row"))).alias("shifted")).where("shifted")
+    sheet = Window.partitionBy("file_id")
+    is_header = F.col("row_no") == F.col("header_row") + F.col("shift")
+    rows = (report_rows.join(books, "file_id").join(layout_info(report_layouts).select("layout", "header_row"), "layout")
+            .withColumns({"width": F.max(F.size("cells")).over(sheet),
+                          "labels": F.first(F.when(is_header, F.col("cells")), ignorenulls=True).over(sheet),
+                          "section": F.array_max(F.filter("sections", lambda s: s["start"] < F.col("row_no")))})
+            .where((F.col("width") >= MIN_WIDTH) & F.col("section").isNotNull()
+                   & ~F.exists("sections", lambda s: s["start"] == F.col("row_no"))
+                   & F.exists(F.slice("cells", 3, MIN_WIDTH - 2), lambda c: F.trim(c) != "")))
+    records = rows.select("file_id", "row_no", "section.section_no", "product", "layout", cell(NAME_CELL).alias("banco"),
+                          F.col("section.section_title").alias("tipo_entidad"), F.inline(_period_structs(True)))
+    totals = report_layouts.select("layout", name_key(F.concat(F.lit("Total "), "section_title")).alias("key"))
+    subtotals = _keyed_texts(records, "banco").join(totals, "key").select("layout", F.col("text").alias("banco"))
+    return records.join(subtotals, ["layout", "banco"], "left_anti").select(*EXTRACT_COLUMNS)
+
+
 def layout_problems(report_layouts: DataFrame) -> DataFrame:
     """Sections that overlap another section of their layout, or start at or before the header.
 

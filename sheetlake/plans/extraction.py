@@ -15,6 +15,9 @@ from sheetlake.sources import tables as T
 
 log = logging.getLogger(__name__)
 
+RAW_FILE_COLUMN = "FILE_ID"
+RAW_TEXT_SCHEMA = T.RAW_SCHEMA + ", file_id bigint, row_no int, period_no int"
+
 
 def _annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = grid.report_sheet_rows(T.sheet_rows(spark, tables_dir), T.report_files(spark, tables_dir))
@@ -77,18 +80,29 @@ def layout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.layout_problems(T.report_layouts(spark, tables_dir))
 
 
+def _report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return grid.report_sheet_rows(T.sheet_rows(spark, tables_dir), T.report_files(spark, tables_dir))
+
+
 def shifted_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sections that fixed offsets would misread, with the row where each really starts."""
-    return grid.shifted_sections(T.sheet_rows(spark, tables_dir), T.report_files(spark, tables_dir),
-                                 T.report_layouts(spark, tables_dir))
+    return grid.shifted_sections(grid.section_places(_report_rows(spark, tables_dir), T.report_layouts(spark, tables_dir)))
 
 
-def workbook_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return grid.workbook_profile(T.sheet_rows(spark, tables_dir), T.report_files(spark, tables_dir))
+RESCUED_SCHEMA = RAW_TEXT_SCHEMA + ", section_no int, product string"
 
 
-RAW_FILE_COLUMN = "FILE_ID"
-RAW_TEXT_SCHEMA = T.RAW_SCHEMA + ", file_id bigint, row_no int, period_no int"
+def rescue_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of workbooks whose sections moved, written to the raw zone like all extracted text."""
+    path = Lake.of(spark, source=tables_dir).path(RAW, "rescued")
+    records = grid.rescued_records(_report_rows(spark, tables_dir), T.report_layouts(spark, tables_dir))
+    write_delimited(raw_text_frame(records, F.col("section_no").alias("SECTION_NO"), F.col("product").alias("PRODUCT")),
+                    path, folder_by="PRODUCT")
+    return read_delimited(spark, path, RESCUED_SCHEMA).select(*grid.EXTRACT_COLUMNS)
+
+
+def workbook_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return grid.workbook_profile(T.sheet_rows(spark, tables_dir), T.report_files(spark, tables_dir))
 
 
 def raw_text_frame(records: DataFrame, *keep: str) -> DataFrame:
