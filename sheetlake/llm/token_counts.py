@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +18,11 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetlake.llm.blocks import documents
+from sheetlake.llm.byte_encoding import encoder_of
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: The library gives up on much longer runs of white space; texts with such runs are encoded here.
+LONG_BLANKS = re.compile(r"\s{1000}")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -59,7 +63,8 @@ def count_section_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
                 text = value.as_py() or ""
                 data = text.encode()
                 starts = section_spans(data)
-                found = attribute(sizes[np.asarray(encoding.encode_ordinary(text), np.int64)], starts, len(data))
+                encode = encoder_of(lines.value).encode if LONG_BLANKS.search(text) else encoding.encode_ordinary
+                found = attribute(sizes[np.asarray(encode(text), np.int64)], starts, len(data))
                 rows.append(np.full(len(starts), row))
                 sections.append(np.arange(len(starts)))
                 tokens.append(found[0])

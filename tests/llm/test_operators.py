@@ -227,6 +227,15 @@ def test_section_tokens_add_up_to_the_whole_text(spark):
         assert len(own) == max(1, len((text or "").splitlines()))
 
 
+def test_sections_of_a_million_line_breaks_are_counted(spark):
+    path = f"{TOKENIZERS}/{token_counts.RANKS_FILE}"
+    docs = _docs(spark, ["\n" * 1_000_000 + "end", " " * 1_000_000])
+    counted = token_counts.count_section_tokens(docs, path).groupBy("doc_id").agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens"))
+    found = {r.doc_id: (r.n, r.tokens) for r in counted.collect()}
+    # two breaks are one token, but the last break is encoded apart; every blank is a token
+    assert found == {0: (1_000_001, 500_002), 1: (1, 1_000_000)}
+
+
 @pytest.fixture(scope="module")
 def corpus():
     return f"{data_root()}/sf0.01"
