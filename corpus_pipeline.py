@@ -22,10 +22,15 @@ from sheetlake.session import lake_root
 from sheetlake.sources.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with the whole row beside them, so that no column of it can clash with new ones."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that are likely toxic."""
-    scored = score_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return scored.where(F.col("score") < REJECT_AT).select(*docs.columns)
+    scored = score_toxicity(_packed(docs), read_table(spark, tables_dir, "labels"))
+    return scored.where(F.col("score") < REJECT_AT).select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +45,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace passwords, keys and tokens; the count of characters follows the new text."""
-    hidden = redact_secrets(docs)
+    hidden = redact_secrets(_packed(docs)).select(*(
+        "text" if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns))
     if "n_chars" in docs.columns:
         hidden = hidden.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
     return hidden

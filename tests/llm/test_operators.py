@@ -282,11 +282,13 @@ def test_held_out_languages(spark, corpus):
 
 
 def test_pipeline_keeps_columns_and_acts_on_each_stage(spark, corpus):
-    docs = spark.read.parquet(f"{corpus}/documents.parquet").limit(300)
+    own = {name: F.concat(F.lit(f"{name} "), F.col("doc_id").cast("string")) for name in ("evidence", "score", "secrets")}
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").limit(300).withColumns(own)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, corpus)
         assert kept.columns == docs.columns, name
         assert 200 < kept.count() <= 300
+        assert kept.where("score <> concat('score ', doc_id) or secrets <> concat('secrets ', doc_id)").count() == 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, corpus).where("decoded = text").count() == 300
 
 
