@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,9 +70,32 @@ class Lake:
         return f"{self.root}/work/{self.system}/{name}"
 
 
+# Folders that one task fills side by side. Only rows of further folders are sorted first.
+OPEN_FOLDERS = 8
+
+
+@contextmanager
+def folders_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Writes within fill several folders at once.
+
+    Otherwise each task sorts all its rows by folder before it writes the first one, which takes
+    memory and disk for whole rows of text. A number that the session sets itself is kept.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(setting)) > 0:
+        yield
+        return
+    spark.conf.set(setting, OPEN_FOLDERS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def write_parquet(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace a zone dataset whole, in one folder per value of the partition columns."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    with folders_side_by_side(df.sparkSession):
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 # Names the folders of datasets kept apart by product. The product itself stays in the files:
