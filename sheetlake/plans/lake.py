@@ -214,7 +214,8 @@ def write_delimited(df: DataFrame, path: str, header: bool = True,
               .option("encoding", "UTF-8"))
     if folder_by:
         writer = writer.partitionBy(PRODUCT_FOLDER)
-    writer.csv(path)
+    with folders_side_by_side(df.sparkSession):
+        writer.csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, header: bool = True,

@@ -47,7 +47,7 @@ def test_jobs_resolve_by_module_path():
         resolve("star_fact")
 
 
-@pytest.mark.parametrize("as_text", [False])
+@pytest.mark.parametrize("as_text", [False, True])
 def test_rows_go_to_their_product_folder_as_they_come(spark, as_text):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lines"
 
