@@ -49,23 +49,24 @@ def recomputed_ranks(typed: DataFrame) -> DataFrame:
     """Ranks recomputed from balances within report, period and category.
 
     computed = 1 + rows with a strictly larger balance, for positive balances; ties share
-    a rank; NULL for NULL or non-positive balances. Rows are counted per distinct positive
-    balance, the counts of larger balances are added up in two bounded steps, and the ranks
-    are joined back, so no task ever holds all rows of a large group.
+    a rank; NULL for NULL or non-positive balances. Rows are ranked among the balances of their
+    own size, up to twice the smallest, and the number of rows of larger sizes is added, so a
+    large group is spread over many tasks. Lines move twice, and only counts are joined to them.
     """
-    rows = typed.distinct()
     group = ["file_id", "periodo", "tipo_entidad"]
-    counts = (rows.where(F.col("monto") > 0)
-              .groupBy(*group, "monto").agg(F.count(F.lit(1)).alias("_n")))
-    ranks = total_before(counts, group, "monto", "_n", "_larger", descending=True).select(
-        *[F.col(c).alias(f"_k_{c}") for c in group], F.col("monto").alias("_k_monto"),
-        (F.col("_larger") + 1).cast("int").alias("computed"))
-    cond = ([F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in group]
-            + [F.col("monto") == F.col("_k_monto")])
-    return (rows.where(F.col("banco").isNotNull())
-            .join(ranks, cond, "left")
-            .select("file_id", "banco", "periodo", "tipo_entidad", "monto",
-                    F.col("ranking").alias("reported"), "computed"))
+    size = F.when(F.col("monto") > 0, F.floor(F.log2(F.col("monto").cast("double"))))
+    # unranked rows need no company: their name spreads them. A struct matches NULLs in group keys.
+    sized = (typed.distinct().withColumn("_size", size)
+             .withColumn("_part", F.struct(*group, "_size", F.when(F.col("_size").isNull(), F.hash("banco")).alias("_spread")))
+             .select("_part", "banco", "monto", "ranking"))
+    larger_sizes = (Window.partitionBy(*(f"_part.{c}" for c in group)).orderBy(F.desc("_part._size"))
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    sizes = (sized.groupBy("_part").agg(F.count_if(F.col("monto") > 0).alias("_n"))
+             .select("_part", F.coalesce(F.sum("_n").over(larger_sizes), F.lit(0)).alias("_larger")))
+    place = F.rank().over(Window.partitionBy("_part").orderBy(F.desc("monto")))
+    return (sized.withColumn("_place", place).join(sizes, "_part").where(F.col("banco").isNotNull())
+            .select("_part.file_id", "banco", "_part.periodo", "_part.tipo_entidad", "monto", F.col("ranking").alias("reported"),
+                    F.when(F.col("monto") > 0, F.col("_place") + F.col("_larger")).cast("int").alias("computed")))
 
 
 def top_institutions(fact: DataFrame, k: int = 10) -> DataFrame:
