@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions import labels as L
 from sheetlake.functions import measures as M
 from sheetlake.operators.pairs import dominated_pair_counts
+from sheetlake.operators.parts import in_small_parts
 from sheetlake.sources.tables import LINE_COLUMNS
 
 
@@ -35,7 +36,7 @@ def flag_unreadable(lines: DataFrame) -> DataFrame:
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Lines identical in every column that occur twice or more, with their copy count."""
-    return (lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return (in_small_parts(lines, *LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 
