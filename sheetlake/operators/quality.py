@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions import labels as L
 from sheetlake.functions import measures as M
 from sheetlake.operators.pairs import dominated_pair_counts
-from sheetlake.operators.parts import in_small_parts
+from sheetlake.operators.parts import distinct_rows, in_small_parts
 from sheetlake.sources.tables import LINE_COLUMNS
 
 
@@ -79,7 +79,7 @@ def bank_category_conflicts(banks: DataFrame) -> DataFrame:
 
 def share_total_check(typed: DataFrame, tolerance: str = "0.05") -> DataFrame:
     """Per report and period, the sum of reported shares and whether it is off 100."""
-    rows = typed.distinct()
+    rows = distinct_rows(typed)
     totals = rows.groupBy("file_id", "periodo").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("participacion").cast("decimal(20,4)").alias("share_total"))
@@ -94,7 +94,7 @@ def rank_order_check(typed: DataFrame) -> DataFrame:
     A pair is inverted when one row has a strictly larger balance and a strictly larger
     (worse) rank. Counted without pairing rows (see ``dominated_pair_counts``).
     """
-    rows = typed.distinct().where(F.col("monto").isNotNull() & (F.col("ranking") > 0))
+    rows = distinct_rows(typed).where(F.col("monto").isNotNull() & (F.col("ranking") > 0))
     return (dominated_pair_counts(rows, ["file_id", "periodo", "tipo_entidad"], "monto", "ranking")
             .withColumnRenamed("pairs", "inverted_pairs"))
 
