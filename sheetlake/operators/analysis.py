@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetlake.operators.parts import distinct_rows
 from sheetlake.operators.running import null_safe_join, total_before
 
 PRODUCT_LOANS = "colocaciones"
@@ -19,7 +20,7 @@ def recomputed_shares(typed: DataFrame) -> DataFrame:
     in exact integer arithmetic -- 10^6 * cents / total cents, rounded half away from
     zero -- so no intermediate decimal rounding can shift the fourth place.
     """
-    rows = typed.distinct()
+    rows = distinct_rows(typed)
     totals = (rows.groupBy("file_id", "periodo")
               .agg(F.sum("monto").alias("_total")))
     wanted = rows.where(F.col("banco").isNotNull() & F.col("monto").isNotNull())
@@ -56,7 +57,7 @@ def recomputed_ranks(typed: DataFrame) -> DataFrame:
     group = ["file_id", "periodo", "tipo_entidad"]
     size = F.when(F.col("monto") > 0, F.floor(F.log2(F.col("monto").cast("double"))))
     # unranked rows need no company: their name spreads them. A struct matches NULLs in group keys.
-    sized = (typed.distinct().withColumn("_size", size)
+    sized = (distinct_rows(typed).withColumn("_size", size)
              .withColumn("_part", F.struct(*group, "_size", F.when(F.col("_size").isNull(), F.hash("banco")).alias("_spread")))
              .select("_part", "banco", "monto", "ranking"))
     larger_sizes = (Window.partitionBy(*(f"_part.{c}" for c in group)).orderBy(F.desc("_part._size"))
@@ -85,7 +86,7 @@ def top_institutions(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def category_totals(typed: DataFrame) -> DataFrame:
     """Institution count and total balance per report, period and category."""
-    rows = typed.distinct()
+    rows = distinct_rows(typed)
     return rows.groupBy("file_id", "periodo", "tipo_entidad").agg(
         F.count_distinct("banco").alias("institutions"),
         F.sum("monto").cast("decimal(20,2)").alias("total_monto"))
