@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions import measures as M
+from sheetlake.operators.parts import in_small_parts
 from sheetlake.operators.star import FACT_COLUMNS
 
 LATEST_KEY = ("banco", "periodo", "tipoproducto")
@@ -98,12 +99,15 @@ def monthly_balances(candidates: DataFrame, month: F.Column) -> DataFrame:
     is part of the key (files without a market form their own series). ``month`` maps a
     row to the month its period label denotes; rows whose label denotes no month, or
     without a name, are left out. Ties go to the larger file_id, then the largest balance
-    (NULLs last). An aggregate over an ordering struct, so hot keys are combined map-side.
+    (NULLs last). The largest ordering struct is found by sorting, so rows are dealt into
+    small parts first.
     """
+    key = ("market", "banco", "tipoproducto", "month")
     order = F.struct("first_arrival", "file_id", "monto")
-    return (candidates.withColumn("month", month)
+    dated = candidates.withColumn("month", month).select(*key, "first_arrival", "file_id", "monto")
+    return (in_small_parts(dated, *key)
             .where(F.col("banco").isNotNull() & F.col("month").isNotNull())
-            .groupBy("market", "banco", "tipoproducto", "month").agg(F.max(order).alias("_best"))
+            .groupBy(*key).agg(F.max(order).alias("_best"))
             .select("market", "banco", "tipoproducto", "month", "_best.monto", "_best.file_id"))
 
 _MAPPED_WITH_MARKET_SQL = """
